@@ -128,11 +128,13 @@ def accepted(files: DataFrame) -> DataFrame:
     return files.where(F.col("reason").isNull())
 
 
-def box_rows(files: DataFrame, with_derived: bool = True, extra: Sequence[str] = ()) -> DataFrame:
+def box_rows(files: DataFrame, with_derived: bool = True, extra: Sequence[str] = (), with_club: bool = False) -> DataFrame:
     """Team row and player rows of every accepted file, in one table.
 
     Columns: source_file, match_id, team_key, row_kind, row_ord, team, name,
-    shirt, stats, then possessions, off_efficiency and player_impact."""
+    shirt, stats, then possessions, off_efficiency and player_impact.  With
+    ``with_club`` every row also carries ``club``, its team's name, so
+    per-club rankings need no join back to the team row."""
     rows = F.flatten(
         F.transform(
             F.col("teams"),
@@ -146,6 +148,7 @@ def box_rows(files: DataFrame, with_derived: bool = True, extra: Sequence[str] =
                         F.lit(None).cast("string").alias("name"),
                         F.lit(None).cast("string").alias("shirt"),
                         t["stats"].alias("stats"),
+                        t["team"].alias("club"),
                     )
                 ),
                 F.transform(
@@ -158,6 +161,7 @@ def box_rows(files: DataFrame, with_derived: bool = True, extra: Sequence[str] =
                         p["name"].alias("name"),
                         p["shirt"].alias("shirt"),
                         p["stats"].alias("stats"),
+                        t["team"].alias("club"),
                     ),
                 ),
             ),
@@ -167,7 +171,7 @@ def box_rows(files: DataFrame, with_derived: bool = True, extra: Sequence[str] =
         accepted(files)
         .select("source_file", *extra, F.inline(rows))
         .withColumn("match_id", names.match_id(F.col("source_file")))
-        .select(BOX_COLUMNS[:1] + list(extra) + BOX_COLUMNS[1:])
+        .select(BOX_COLUMNS[:1] + list(extra) + BOX_COLUMNS[1:] + (["club"] if with_club else []))
     )
     return metrics.with_metrics(out) if with_derived else out
 
@@ -210,3 +214,33 @@ def player_filter(rows: DataFrame) -> DataFrame:
 def match_filter(rows: DataFrame, match_ref: str | None) -> DataFrame:
     """Rows whose text ``match_id`` equals ``match_ref`` exactly."""
     return rows.where(F.col("match_id") == F.lit(match_ref).cast("string"))
+
+
+def stat_key_catalog(accepted_bodies: DataFrame) -> DataFrame:
+    """Statistic keys of team ``"1"`` and its players across accepted
+    documents: how many rows hold each key, as a number/boolean, as text or
+    as null, and whether another key of the same kind equals it ignoring
+    case.  ``accepted_bodies`` has ``source_file`` and ``body``."""
+    v = F.try_parse_json(F.col("body"))
+    team = values.as_object(F.try_variant_get(v, '$.tm["1"]', "variant"))
+    players = F.map_values(values.as_object(F.try_variant_get(v, '$.tm["1"].pl', "variant")))
+    objs = F.concat(
+        F.array(F.struct(F.lit("team").alias("row_kind"), team.alias("obj"))),
+        F.transform(players, lambda p: F.struct(F.lit("player").alias("row_kind"), values.as_object(p).alias("obj"))),
+    )
+    entries = (
+        accepted_bodies.select(F.inline(objs))
+        .select("row_kind", F.explode("obj").alias("key", "v"))
+        .where(F.when(F.col("row_kind") == "team", F.col("key").startswith("tot_s")).otherwise(F.col("key").startswith("s")))
+        .select("row_kind", "key", values.variant_type(F.col("v")).alias("t"), values.is_numeric(F.col("v")).alias("num"))
+    )
+    counts = entries.groupBy("row_kind", "key").agg(
+        F.count(F.lit(1)).alias("rows_present"),
+        F.count_if(F.col("num")).alias("rows_numeric"),
+        F.count_if(F.col("t") == "STRING").alias("rows_text"),
+        F.count_if(F.col("t") == "VOID").alias("rows_null"),
+    )
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("row_kind", F.lower("key"))
+    return counts.withColumn("case_clash", F.count(F.lit(1)).over(w) > 1)
