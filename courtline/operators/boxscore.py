@@ -34,12 +34,8 @@ BOX_COLUMNS = ["source_file", "match_id", "team_key", "row_kind", "row_ord", "te
 METRIC_COLUMNS = ["possessions", "off_efficiency", "player_impact"]
 
 
-def _players(team_obj: Column, ordered_pl: Column) -> Column:
-    """Ordered player structs of one team."""
-    sorted_pl = values.as_object(F.try_element_at(team_obj, F.lit("pl")))
-    # The ordered parse is authoritative; the sorted map is only a fallback
-    # for documents whose other parts defeat the typed parse.
-    pl = F.when(sorted_pl.isNotNull(), F.coalesce(ordered_pl, sorted_pl))
+def _players(pl: Column) -> Column:
+    """Ordered player structs from a ``map<string, variant>`` of players."""
     entries = F.transform(F.map_entries(pl), lambda e, i: F.struct(i.alias("row_ord"), values.as_object(e["value"]).alias("p")))
     return F.transform(
         entries,
@@ -53,27 +49,31 @@ def _players(team_obj: Column, ordered_pl: Column) -> Column:
     )
 
 
-def _team(tm: Column, ordered_tm: Column, key: Column) -> Column:
-    team_obj = values.as_object(F.try_element_at(tm, key))
-    ordered_pl = F.try_element_at(ordered_tm, key)["pl"]
+def _team(team_v: Column, ordered_pl: Column, key: Column) -> Column:
+    """Team struct from its variant value and its document-order players.
+    The ordered parse is authoritative; the key-sorted variant map is only
+    a fallback for documents whose other parts defeat the typed parse."""
+    team_obj = values.as_object(team_v)
+    sorted_pl = values.as_object(F.try_element_at(team_obj, F.lit("pl")))
+    pl = F.when(sorted_pl.isNotNull(), F.coalesce(ordered_pl, sorted_pl))
     return F.struct(
         key.alias("team_key"),
-        F.try_element_at(tm, key).isNotNull().alias("present"),
+        team_v.isNotNull().alias("present"),
         F.coalesce(F.map_contains_key(team_obj, "name"), F.lit(False)).alias("has_name"),
         values.as_string(F.try_element_at(team_obj, F.lit("name"))).alias("team"),
-        values.as_object(F.try_element_at(team_obj, F.lit("pl"))).isNotNull().alias("has_pl"),
+        sorted_pl.isNotNull().alias("has_pl"),
         values.numeric_stats(team_obj, "tot_s").alias("stats"),
-        _players(team_obj, ordered_pl).alias("players"),
+        _players(pl).alias("players"),
     )
 
 
-def _reason(team1: Column, top: Column) -> Column:
+def _reason(bad: Column, team1: Column) -> Column:
     players = team1["players"]
     player_keys = F.array_distinct(F.flatten(F.transform(players, lambda p: F.map_keys(p["stats"]))))
     team_ok = F.forall(F.array(*[F.lit(k) for k in metrics.TEAM_REQUIRED]), lambda k: F.map_contains_key(team1["stats"], k))
     players_ok = F.size(F.array_except(F.array(*[F.lit(k) for k in metrics.PLAYER_REQUIRED]), player_keys)) == 0
     return (
-        F.when(top.isNull(), F.lit("malformed"))
+        F.when(bad, F.lit("malformed"))
         .when(~team1["present"], F.lit("no_team"))
         .when(F.coalesce(F.size(players), F.lit(0)) <= 0, F.lit("no_players"))
         .when(F.exists(players, lambda p: ~p["has_name"]), F.lit("no_name"))
@@ -86,37 +86,52 @@ def parse_documents(files: DataFrame, team_keys: Sequence[str] | None = DEFAULT_
 
     ``team_keys`` lists the team keys to extract (default team ``"1"``);
     ``None`` extracts every team of the document.  Acceptance is always
-    decided on team ``"1"``.  Columns named in ``keep`` are carried along."""
+    decided on team ``"1"``.  Columns named in ``keep`` are carried along.
+
+    The work is staged in successive projections so that each expensive
+    value (the two text parses, the team object) is computed once per row
+    and then referenced as a column."""
+    keep = list(keep)
     body = F.col("body")
-    top = values.as_object(F.try_parse_json(body))
-    tm = values.as_object(F.try_element_at(top, F.lit("tm")))
-    ordered_tm = F.from_json(body, ORDERED_PLAYERS_SCHEMA)["tm"]
-    cols = [top.isNull().alias("_bad"), _team(tm, ordered_tm, F.lit("1")).alias("_t1")]
+    step1 = files.select("source_file", *keep, F.try_parse_json(body).alias("_v"), F.from_json(body, ORDERED_PLAYERS_SCHEMA)["tm"].alias("_otm"))
+    step2 = step1.select("source_file", *keep, values.as_object(F.col("_v")).alias("_top"), "_otm")
+    step3 = step2.select(
+        "source_file", *keep, F.col("_top").isNull().alias("_bad"), values.as_object(F.try_element_at(F.col("_top"), F.lit("tm"))).alias("_tm"), "_otm"
+    )
+    tm, otm = F.col("_tm"), F.col("_otm")
+    step4 = step3.select(
+        "source_file", *keep, "_bad", "_tm", "_otm", F.try_element_at(tm, F.lit("1")).alias("_t1v"), F.try_element_at(otm, F.lit("1"))["pl"].alias("_t1pl")
+    )
+    step5 = step4.select("source_file", *keep, "_bad", "_tm", "_otm", _team(F.col("_t1v"), F.col("_t1pl"), F.lit("1")).alias("_t1"))
     if team_keys is None:
-        cols.append(F.transform(F.array_sort(F.map_keys(tm)), lambda k: _team(tm, ordered_tm, k)).alias("_teams"))
+        extra = F.transform(F.array_sort(F.map_keys(tm)), lambda k: _team(F.try_element_at(tm, k), F.try_element_at(otm, k)["pl"], k))
     elif tuple(team_keys) != ("1",):
-        cols.append(F.array(*[_team(tm, ordered_tm, F.lit(k)) for k in team_keys]).alias("_teams"))
-    parsed = files.select("source_file", *keep, *cols)
-    teams = F.array(F.col("_t1")) if "_teams" not in parsed.columns else F.col("_teams")
+        extra = F.array(*[_team(F.try_element_at(tm, F.lit(k)), F.try_element_at(otm, F.lit(k))["pl"], F.lit(k)) for k in team_keys])
+    else:
+        extra = None
+    cols = ["source_file", *keep, _reason(F.col("_bad"), F.col("_t1")).alias("reason"), "_t1"]
+    if extra is not None:
+        cols.append(extra.alias("_teams"))
+    step6 = step5.select(*cols)
+    teams = F.col("_teams") if extra is not None else F.array(F.col("_t1"))
     # A team other than "1" yields rows only when it has a name and a pl object.
     teams = F.filter(teams, lambda t: t["present"] & ((t["team_key"] == F.lit("1")) | (t["has_name"] & t["has_pl"])))
-    return parsed.select(
-        "source_file",
-        *keep,
-        _reason(F.col("_t1"), F.when(~F.col("_bad"), F.lit(True))).alias("reason"),
-        teams.alias("teams"),
-    )
+    return step6.select("source_file", *keep, "reason", F.when(F.col("reason").isNull(), teams).alias("teams"))
 
 
-def resolve_files(match_docs: DataFrame, team_keys: Sequence[str] | None = DEFAULT_TEAM_KEYS) -> DataFrame:
+def resolve_files(match_docs: DataFrame, team_keys: Sequence[str] | None = DEFAULT_TEAM_KEYS, keep_body: bool = False) -> DataFrame:
     """Current version of every admissible file, parsed.
 
-    Parsing happens before the per-file aggregation, so the shuffle moves
-    the compact parsed document rather than the raw body (play-by-play and
-    text fields are dropped map-side).  Columns: source_file, landed_at,
-    landings, reason, teams."""
-    parsed = parse_documents(landing.admissible_landings(match_docs), team_keys, keep=["landed_at"])
-    return landing.latest_per_file(parsed, ["reason", "teams"])
+    Landings are hash-partitioned by ``source_file`` once, parsed in
+    parallel on every partition, and reduced to the newest landing per file
+    by an aggregation that reuses that partitioning (no second exchange).
+    The aggregation also keeps filters on ``reason`` from being pushed into
+    the parse.  ``teams`` is null for rejected files.
+    Columns: source_file, landed_at, landings, reason, teams (and body)."""
+    adm = landing.admissible_landings(match_docs).select("source_file", "landed_at", "body").repartition("source_file")
+    keep = ["landed_at", "body"] if keep_body else ["landed_at"]
+    parsed = parse_documents(adm, team_keys, keep=keep)
+    return landing.latest_per_file(parsed, ["reason", "teams"] + (["body"] if keep_body else []))
 
 
 def rejects(files: DataFrame) -> DataFrame:

@@ -99,9 +99,8 @@ def match_filter(spark: SparkSession, d: str, match_ref: str = DEFAULT_MATCH_REF
 
 
 def stat_key_catalog(spark: SparkSession, d: str) -> DataFrame:
-    current = landing.latest_per_file(landing.admissible_landings(_docs(spark, d)), ["body"])
-    parsed = boxscore.parse_documents(current, keep=["body"])
-    return boxscore.stat_key_catalog(parsed.where(F.col("reason").isNull()))
+    files = boxscore.resolve_files(_docs(spark, d), keep_body=True)
+    return boxscore.stat_key_catalog(boxscore.accepted(files))
 
 
 def all_team_rows(spark: SparkSession, d: str) -> DataFrame:
