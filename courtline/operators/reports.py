@@ -94,7 +94,7 @@ def resolve_requests(requests: DataFrame, insights: DataFrame, no_data_template:
     (compared exactly, untrimmed) names no match id with insights."""
     ins = insights.select(F.col("match_id").alias("_mid"), F.col("key_stats").alias("_ks"), F.col("insight").alias("_ins"))
     j = requests.join(ins, requests["match_ref"] == ins["_mid"], "left")
-    found = F.col("_mid").isNotNull()
+    found = F.col("_mid").isNotNull() & (F.col("match_ref") != F.lit(""))
     return j.select(
         "request_id",
         "match_ref",
