@@ -33,6 +33,10 @@ N_TREES = 100
 MAX_DEPTH = 10
 FOREST_SEED = 42
 MAX_FEATURES = 10_000
+# Per-task memory for split statistics of one pass over the data.  Lower
+# values mean more passes, not a different forest; it keeps many concurrent
+# tasks within a modest executor heap.
+SPLIT_STATS_MB = 64
 
 
 def feature_columns(rows: DataFrame) -> list[str]:
@@ -127,7 +131,7 @@ def ensure_both_sides(rows: DataFrame) -> tuple[int, int]:
     return n_train, n_test
 
 
-def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = FOREST_SEED) -> RandomForestRegressor:
+def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = FOREST_SEED, memory_mb: int = SPLIT_STATS_MB) -> RandomForestRegressor:
     """Bootstrapped regression forest trying every feature at each split."""
     return RandomForestRegressor(
         featuresCol="vec",
@@ -139,6 +143,8 @@ def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = FORES
         featureSubsetStrategy="all",
         bootstrap=True,
         subsamplingRate=1.0,
+        maxMemoryInMB=memory_mb,
+        cacheNodeIds=True,
     )
 
 

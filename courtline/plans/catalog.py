@@ -310,8 +310,12 @@ def top3_predicted(spark: SparkSession, d: str) -> DataFrame:
     return reports.top3_predicted(scored)
 
 
+def _insights(spark: SparkSession, d: str) -> DataFrame:
+    return jobs.insights(_rows(spark, d), work=workspace.run_folder(spark, "insights"))
+
+
 def match_insights(spark: SparkSession, d: str) -> DataFrame:
-    return jobs.insights(_rows(spark, d))
+    return _insights(spark, d)
 
 
 def _requests(spark: SparkSession, d: str) -> DataFrame:
@@ -319,7 +323,7 @@ def _requests(spark: SparkSession, d: str) -> DataFrame:
 
 
 def report_request_resolution(spark: SparkSession, d: str) -> DataFrame:
-    return reports.resolve_requests(_requests(spark, d), jobs.insights(_rows(spark, d)))
+    return reports.resolve_requests(_requests(spark, d), _insights(spark, d))
 
 
 def report_inputs(spark: SparkSession, d: str) -> DataFrame:
@@ -475,7 +479,7 @@ def stream_report_requests(spark: SparkSession, d: str) -> DataFrame:
     from ..streaming import landing_log, requests
 
     folder = workspace.run_folder(spark, "request_stream")
-    jobs.insights(_rows(spark, d)).write.mode("overwrite").parquet(f"{folder}/insights")
+    _insights(spark, d).write.mode("overwrite").parquet(f"{folder}/insights")
     insights = spark.read.parquet(f"{folder}/insights")
     stream = landing_log.landing_stream(spark, d, table="report_requests")
     q = requests.run_request_stream(spark, stream, insights, folder, f"{folder}/checkpoint")

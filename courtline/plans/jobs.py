@@ -119,15 +119,23 @@ def score_matches(spark: SparkSession, rows: DataFrame, bundle: model.ModelBundl
     return spark.read.parquet(out)
 
 
-def insights(rows: DataFrame, bundle: model.ModelBundle | None = None) -> DataFrame:
+def insights(rows: DataFrame, bundle: model.ModelBundle | None = None, work: str | None = None) -> DataFrame:
     """Match insights of team 1 for every match id; predictions from the
-    bundle, or the deterministic stand-in when none is given."""
+    bundle, or the deterministic stand-in when none is given.
+
+    Top-3 and key statistics both start from the scored, de-duplicated
+    players; with ``work`` those rows are written once and both branches
+    read the stored table instead of re-deriving them from the documents."""
     deduped = rankings.dedupe_players(rows).where(F.col("team_key") == "1")
     if bundle is None:
         scored = deduped.withColumn("impact_pred", reports.stand_in_prediction(F.col("player_impact"), F.col("row_ord")))
     else:
         scored = bundle.score(deduped)
-    return reports.match_insights(reports.top3_predicted(scored), rankings.match_key_stats(deduped))
+    if work is not None:
+        keep = ["match_id", "team_key", "name", "source_file", "row_ord", "stats", "off_efficiency", "player_impact", "impact_pred"]
+        scored.select(*keep).write.mode("overwrite").parquet(f"{work}/scored_players")
+        scored = rows.sparkSession.read.parquet(f"{work}/scored_players")
+    return reports.match_insights(reports.top3_predicted(scored), rankings.match_key_stats(scored))
 
 
 def report_prompts(requests: DataFrame, match_insights: DataFrame) -> DataFrame:
@@ -147,7 +155,7 @@ def report_batch(
     """For every report request: score, build insight and prompt, generate
     the report once and store it under the request's run name."""
     verdicts = runs.request_run_validation(requests, runs.run_history(train_runs))
-    prompts = report_prompts(requests, insights(rows, bundle))
+    prompts = report_prompts(requests, insights(rows, bundle, f"{out}/insights"))
     generated = reports.generate_reports(prompts, complete)
     generated.write.mode("overwrite").parquet(f"{out}/generated")
     generated = spark.read.parquet(f"{out}/generated")
@@ -190,7 +198,7 @@ def daily_run(
     result = ingest(spark, match_docs, f"{work}/ingest", selector=cfg.selected_match)
     counts = result.files.agg(F.count_if(F.col("reason").isNull()).alias("a"), F.count_if(F.col("reason").isNotNull()).alias("r")).collect()[0]
     trained = train(spark, result.rows, f"{work}/train", model_root, history)
-    ins = insights(result.rows, trained.bundle)
+    ins = insights(result.rows, trained.bundle, f"{work}/insights")
     per_match = reports.prompts(
         ins.select(
             F.lit(0).cast("bigint").alias("request_id"),
