@@ -44,6 +44,18 @@ def run_log(train_runs: DataFrame) -> DataFrame:
     return run_history(train_runs).select(*RUN_LOG_COLUMNS)
 
 
+def append_new_runs(spark, records: DataFrame, path: str) -> DataFrame:
+    """Append to the stored run history at ``path`` the records whose
+    run_id it does not hold yet (a left anti join on run_id), so a run id is
+    never stored twice; returns the stored history."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    new = records.join(spark.read.parquet(path).select("run_id"), "run_id", "left_anti") if exists else records
+    new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def newest_first(partition: str = "experiment") -> Window:
     return Window.partitionBy(partition).orderBy(F.col("start_time").desc(), F.col("run_id").desc())
 

@@ -374,7 +374,11 @@ def end_to_end_daily_run(spark: SparkSession, d: str, config_id: int = DEFAULT_C
 # ---- run monitoring --------------------------------------------------------
 
 def run_log(spark: SparkSession, d: str) -> DataFrame:
-    return runs.run_log(tables.read_table(spark, d, "train_runs"))
+    """Normalized run records, appended to the stored run history without
+    duplicating a run id."""
+    records = runs.run_log(tables.read_table(spark, d, "train_runs"))
+    runs.append_new_runs(spark, records, f"{workspace.run_folder(spark, 'run_log')}/history")
+    return records
 
 
 def latest_runs(spark: SparkSession, d: str) -> DataFrame:

@@ -81,3 +81,48 @@ def test_upsert_in_batches_equals_batch(spark, odd):
     got = catalog.box_rows_upsert(spark, odd).drop("landed_at")
     want = catalog.match_ingest_batch(spark, odd).select(got.columns)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_stat_key_catalog_matches_brute_force(spark, odd):
+    from courtline.sources import tables as t
+
+    md = t.read_table(spark, odd, "match_docs")
+    cur = brute.current([(r.source_file, r.folder, r.landed_at, r.body) for r in md.collect()])
+    want = {}
+    for _, body in cur.values():
+        reason, doc = brute.reason(body)
+        if reason:
+            continue
+        team = doc["tm"]["1"]
+        objs = [("team", team)] + [("player", p) for p in team["pl"].values() if isinstance(p, dict)]
+        for kind, obj in objs:
+            for k, v in obj.items():
+                if not k.startswith("tot_s" if kind == "team" else "s"):
+                    continue
+                c = want.setdefault((kind, k), [0, 0, 0, 0])
+                c[0] += 1
+                c[1] += brute.is_num(v)
+                c[2] += isinstance(v, str)
+                c[3] += v is None
+    got = {(r.row_kind, r.key): r for r in catalog.stat_key_catalog(spark, odd).collect()}
+    assert set(got) == set(want)
+    for k, c in want.items():
+        g = got[k]
+        assert [g.rows_present, g.rows_numeric, g.rows_text, g.rows_null] == c
+        clash = any(o[0] == k[0] and o[1] != k[1] and o[1].lower() == k[1].lower() for o in want)
+        assert g.case_clash == clash
+
+
+def test_ingest_by_config_applies_each_selector(spark, odd):
+    from courtline.sources import tables as t
+
+    rows = [r for r in brute.ingest(_landings(spark, odd))[0]]
+    configs = t.read_table(spark, odd, "job_configs").collect()
+    want = set()
+    for c in configs:
+        sel = c.selected_match
+        for r in rows:
+            if not sel or sel in r["source_file"]:
+                want.add((c.config_id, r["source_file"], r["team_key"], r["row_ord"]))
+    got = {(r.config_id, r.source_file, r.team_key, r.row_ord) for r in catalog.ingest_by_config(spark, odd).collect()}
+    assert got == want

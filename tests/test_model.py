@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtline.operators import boxscore, model
+from courtline.operators import model
 from courtline.plans import catalog, jobs
 
 
@@ -86,4 +86,3 @@ def test_r2_edge_cases(spark):
     )
     got = {r.split: r.r2 for r in model.quality(df).collect()}
     assert got == {"a": 1.0, "b": 0.0, "c": None}
-    assert boxscore  # module import is part of the public surface
