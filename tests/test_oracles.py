@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtline.operators import runs_sql
+from courtline.operators import boxscore_sql, runs_sql
 from courtline.plans import catalog
 from courtline.sources import landing_sql
 
@@ -40,3 +40,34 @@ def test_query_matches_sql(spark, request, name, which):
     got = rows_of(getattr(catalog, name)(spark, folder))
     want = duck(folder, CASES[name])
     assert got == want
+
+
+BOX_CASES = {
+    "reject_bad_files": boxscore_sql.REJECT_BAD_FILES_SQL,
+    "team_totals": boxscore_sql.TEAM_TOTALS_SQL,
+    "player_rows": boxscore_sql.PLAYER_ROWS_SQL,
+    "box_score_union": boxscore_sql.BOX_SCORE_UNION_SQL,
+    "possessions": boxscore_sql.POSSESSIONS_SQL,
+    "off_efficiency": boxscore_sql.OFF_EFFICIENCY_SQL,
+    "player_impact": boxscore_sql.PLAYER_IMPACT_SQL,
+    "player_filter": boxscore_sql.PLAYER_FILTER_SQL,
+    "match_filter": boxscore_sql.MATCH_FILTER_SQL,
+    "top5_impact": boxscore_sql.TOP5_IMPACT_SQL,
+    "dedupe_players": boxscore_sql.DEDUPE_PLAYERS_SQL,
+    "match_key_stats": boxscore_sql.MATCH_KEY_STATS_SQL,
+    "player_impact_by_club": boxscore_sql.PLAYER_IMPACT_BY_CLUB_SQL,
+    "club_top_players": boxscore_sql.CLUB_TOP_PLAYERS_SQL,
+    "team_efficiency_by_club": boxscore_sql.TEAM_EFFICIENCY_BY_CLUB_SQL,
+    "rejects_summary": boxscore_sql.REJECTS_SUMMARY_SQL,
+    "match_id_collisions": boxscore_sql.MATCH_ID_COLLISIONS_SQL,
+    "dataset_summary": boxscore_sql.DATASET_SUMMARY_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(BOX_CASES))
+@pytest.mark.parametrize("which", ["odd", "sf001"])
+def test_box_query_matches_sql(spark, request, name, which):
+    folder = request.getfixturevalue(which)
+    got = rows_of(getattr(catalog, name)(spark, folder))
+    want = duck(folder, BOX_CASES[name])
+    assert got == want
