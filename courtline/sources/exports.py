@@ -74,6 +74,8 @@ def write_match_csv(spark: SparkSession, rows: DataFrame, path: str) -> None:
                 out.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .option("header", True)
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
                 .partitionBy(PARTITION_COLUMN)
                 .csv(path)
             )
@@ -117,7 +119,14 @@ def read_match_csv(spark: SparkSession, path: str) -> DataFrame:
         tables = []
         for header, files in groups.items():
             schema = ", ".join(f"`{c}` string" for c in header)
-            raw = spark.read.schema(schema).option("header", True).option("enforceSchema", True).csv(files)
+            raw = (
+                spark.read.schema(schema)
+                .option("header", True)
+                .option("enforceSchema", True)
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
+                .csv(files)
+            )
             typed = []
             for c in header:
                 if c in TEXT_COLUMNS:
