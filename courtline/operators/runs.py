@@ -88,20 +88,43 @@ def relative_drift(runs: DataFrame, drop: float = RELATIVE_DROP) -> DataFrame:
     )
 
 
-def drift_history(runs: DataFrame, drop: float = RELATIVE_DROP) -> DataFrame:
-    """Every run against the run just before it in its experiment."""
-    w = Window.partitionBy("experiment").orderBy(F.col("start_time").asc(), F.col("run_id").asc())
-    return (
-        runs.select(
-            "run_id",
-            "experiment",
-            "start_time",
-            "test_r2",
-            F.lag("run_id").over(w).alias("previous_run_id"),
-            F.lag("test_r2").over(w).alias("previous_r2"),
-        )
-        .withColumn("drift", is_drift(F.col("test_r2"), F.col("previous_r2"), drop))
+def drift_history(runs: DataFrame, drop: float = RELATIVE_DROP, bucket: str = "month") -> DataFrame:
+    """Every run against the run just before it in its experiment, ordered
+    by (start_time, run_id).
+
+    A plain ``lag`` over ``partitionBy(experiment)`` would put a whole
+    experiment in one task.  Runs are instead split by (experiment, time
+    bucket): ``lag`` runs inside each bucket, and the first run of a bucket
+    takes the last run of the closest earlier non-empty bucket, found in a
+    table of one row per (experiment, bucket).  The result is exact."""
+    b = F.date_trunc(bucket, F.col("start_time"))
+    base = runs.select("run_id", "experiment", "start_time", "test_r2", b.alias("_b"))
+    w = Window.partitionBy("experiment", "_b").orderBy(F.col("start_time").asc(), F.col("run_id").asc())
+    local = base.select(
+        "*",
+        F.lag("run_id").over(w).alias("_prev_id"),
+        F.lag("test_r2").over(w).alias("_prev_r2"),
+        (F.row_number().over(w) == 1).alias("_first"),
+    )
+    order = F.struct("start_time", "run_id")
+    last = base.groupBy("experiment", "_b").agg(F.max_by(F.struct("run_id", "test_r2"), order).alias("_last"))
+    wb = Window.partitionBy("experiment").orderBy("_b")
+    carry = last.select(
+        F.col("experiment").alias("_e"),
+        F.col("_b").alias("_bb"),
+        F.lag("_last").over(wb).alias("_before"),
     )
+    joined = local.join(carry, local["experiment"].eqNullSafe(carry["_e"]) & (local["_b"] == carry["_bb"]), "left")
+    prev_id = F.when(F.col("_first"), F.col("_before")["run_id"]).otherwise(F.col("_prev_id"))
+    prev_r2 = F.when(F.col("_first"), F.col("_before")["test_r2"]).otherwise(F.col("_prev_r2"))
+    return joined.select(
+        "run_id",
+        "experiment",
+        "start_time",
+        "test_r2",
+        prev_id.alias("previous_run_id"),
+        prev_r2.alias("previous_r2"),
+    ).withColumn("drift", is_drift(F.col("test_r2"), F.col("previous_r2"), drop))
 
 
 def promotion_status(r2: Column, threshold: Column | float = MIN_R2) -> Column:
