@@ -7,10 +7,10 @@ list and label column.
 
 Scale notes: the feature list is schema metadata (distinct statistic keys,
 a few dozen) and the scaling moments are one value pair per feature, so
-both are small, size-checked driver values.  Rows never pass through the
-driver: the split is a hash of the row key, moments are one aggregation,
+both are small, size-checked values on the Spark driver.  Rows never pass through the
+Spark driver: the split is a hash of the row key, moments are one aggregation,
 and the forest is MLlib's distributed trainer (executors aggregate split
-statistics per tree level; the driver only grows the trees).
+statistics per tree level; the Spark driver only grows the trees).
 """
 
 from __future__ import annotations

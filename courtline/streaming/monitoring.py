@@ -43,11 +43,11 @@ def _top2(experiment_key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
     prev = top[1] if len(top) > 1 else None
     yield pd.DataFrame(
         {
-            "experiment": [experiment_key[0]],
-            "latest_run_id": [latest[1]],
-            "latest_r2": [latest[2]],
-            "previous_r2": [prev[2] if prev else None],
-            "seq": [seq],
+            "experiment": pd.Series([experiment_key[0]], dtype="object"),
+            "latest_run_id": pd.Series([latest[1]], dtype="object"),
+            "latest_r2": pd.Series([latest[2]], dtype="float64"),
+            "previous_r2": pd.Series([prev[2] if prev else None], dtype="float64"),
+            "seq": pd.Series([seq], dtype="int64"),
         }
     )
 

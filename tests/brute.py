@@ -89,7 +89,9 @@ def metrics(stats):
     if g("sPoints") is None:
         imp = None
     else:
-        z = lambda k: g(k) if g(k) is not None else 0.0
+        def z(k):
+            return g(k) if g(k) is not None else 0.0
+
         imp = (((z("sPlusMinusPoints") + 0.5 * g("sPoints")) + z("sReboundsTotal")) + z("sAssists")) - z("sTurnovers")
     return poss, eff, imp
 
