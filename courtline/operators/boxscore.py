@@ -93,10 +93,19 @@ def parse_documents(files: DataFrame, team_keys: Sequence[str] | None = DEFAULT_
     and then referenced as a column."""
     keep = list(keep)
     body = F.col("body")
-    step1 = files.select("source_file", *keep, F.try_parse_json(body).alias("_v"), F.from_json(body, ORDERED_PLAYERS_SCHEMA)["tm"].alias("_otm"))
-    step2 = step1.select("source_file", *keep, values.as_object(F.col("_v")).alias("_top"), "_otm")
+    # Text after the closing brace, which the VARIANT parser tolerates, also
+    # makes a body something other than one JSON object.
+    step1 = files.select(
+        "source_file",
+        *keep,
+        F.try_parse_json(body).alias("_v"),
+        F.from_json(body, ORDERED_PLAYERS_SCHEMA)["tm"].alias("_otm"),
+        body.rlike(r"\}\s*$").alias("_closed"),
+    )
+    step2 = step1.select("source_file", *keep, "_closed", values.as_object(F.col("_v")).alias("_top"), "_otm")
+    bad = F.col("_top").isNull() | ~F.col("_closed")
     step3 = step2.select(
-        "source_file", *keep, F.col("_top").isNull().alias("_bad"), values.as_object(F.try_element_at(F.col("_top"), F.lit("tm"))).alias("_tm"), "_otm"
+        "source_file", *keep, bad.alias("_bad"), values.as_object(F.try_element_at(F.col("_top"), F.lit("tm"))).alias("_tm"), "_otm"
     )
     tm, otm = F.col("_tm"), F.col("_otm")
     step4 = step3.select(

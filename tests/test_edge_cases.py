@@ -65,6 +65,7 @@ LANDINGS = [
     ("empty.json", "raw", T0, ""),
     ("html.json", "raw", T0, "<html><body>502</body></html>"),
     ("cut.json", "raw", T0, GOOD[:200]),
+    ("trailing.json", "raw", T0, GOOD + " xyz"),
     ("noteam.json", "raw", T0, json.dumps({"tm": {"2": {"name": "x", "pl": {}}}})),
     ("noplayers.json", "raw", T0, doc({})),
     ("noname.json", "raw", T0, doc({"1": player(..., **FULL)})),
@@ -88,6 +89,7 @@ def test_reasons(files):
         "empty.json": "malformed",
         "html.json": "malformed",
         "cut.json": "malformed",
+        "trailing.json": "malformed",
         "noteam.json": "no_team",
         "noplayers.json": "no_players",
         "noname.json": "no_name",
