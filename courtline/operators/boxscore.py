@@ -152,13 +152,18 @@ def accepted(files: DataFrame) -> DataFrame:
     return files.where(F.col("reason").isNull())
 
 
-def box_rows(files: DataFrame, with_derived: bool = True, extra: Sequence[str] = (), with_club: bool = False) -> DataFrame:
+def box_rows(
+    files: DataFrame, with_derived: bool = True, extra: Sequence[str] = (), with_club: bool = False, id_token: int = 1
+) -> DataFrame:
     """Team row and player rows of every accepted file, in one table.
 
     Columns: source_file, match_id, team_key, row_kind, row_ord, team, name,
     shirt, stats, then possessions, off_efficiency and player_impact.  With
     ``with_club`` every row also carries ``club``, its team's name, so
-    per-club rankings need no join back to the team row."""
+    per-club rankings need no join back to the team row.  ``id_token``
+    picks the name token used as match id, counted from the end (1, the
+    default, is the last token; 2 gives the match number of
+    ``data_<match>_<season>.json``)."""
     rows = F.flatten(
         F.transform(
             F.col("teams"),
@@ -194,7 +199,7 @@ def box_rows(files: DataFrame, with_derived: bool = True, extra: Sequence[str] =
     out = (
         accepted(files)
         .select("source_file", *extra, F.inline(rows))
-        .withColumn("match_id", names.match_id(F.col("source_file")))
+        .withColumn("match_id", names.match_id(F.col("source_file"), id_token))
         .select(BOX_COLUMNS[:1] + list(extra) + BOX_COLUMNS[1:] + (["club"] if with_club else []))
     )
     return metrics.with_metrics(out) if with_derived else out

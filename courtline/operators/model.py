@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from ..functions import metrics
 
 DERIVED_FEATURES = ("off_efficiency", "possessions")
+SHIRT_FEATURE = "shirt"
 SPLIT_SEED = 42
 TEST_BOUNDARY = "33333333"  # 0x33333333 / 0x100000000 = 20% of the MD5 range
 N_TREES = 100
@@ -39,14 +40,15 @@ MAX_FEATURES = 10_000
 SPLIT_STATS_MB = 64
 
 
-def feature_columns(rows: DataFrame) -> list[str]:
+def feature_columns(rows: DataFrame, include_shirt: bool = False) -> list[str]:
     """Distinct statistic keys of all box-score rows in code point order,
-    then ``off_efficiency`` and ``possessions``."""
+    then ``off_efficiency`` and ``possessions``.  Text fields are never
+    features; ``include_shirt`` adds the shirt number read as a number."""
     keys = rows.select(F.explode(F.map_keys("stats")).alias("k")).distinct()
     found = [r.k for r in keys.limit(MAX_FEATURES + 1).collect()]
     if len(found) > MAX_FEATURES:
         raise ValueError(f"more than {MAX_FEATURES} distinct statistic keys; not a feature schema")
-    return sorted(found) + list(DERIVED_FEATURES)
+    return sorted(found) + list(DERIVED_FEATURES) + ([SHIRT_FEATURE] if include_shirt else [])
 
 
 def feature_frame(spark: SparkSession, features: Sequence[str]) -> DataFrame:
@@ -60,6 +62,8 @@ def feature_vector(features: Sequence[str]) -> Column:
     for f in features:
         if f in DERIVED_FEATURES:
             cols.append(F.coalesce(F.col(f), zero))
+        elif f == SHIRT_FEATURE:
+            cols.append(F.coalesce(F.col("shirt").try_cast("double"), zero))
         else:
             cols.append(F.coalesce(metrics.stat(F.col("stats"), f), zero))
     return F.array(*cols)

@@ -157,3 +157,30 @@ def dataset_summary(files: DataFrame, rows: DataFrame, sample: int = 3) -> DataF
         F.count_distinct("mid").alias("matches"),
         F.sort_array(F.collect_list("s")).alias("sample_match_ids"),
     )
+
+
+def team_pair_results(rows: DataFrame) -> DataFrame:
+    """Team ``"1"`` and team ``"2"`` of every accepted file side by side:
+    names, points, possessions, offensive efficiency and the efficiency
+    margin (team 1 minus team 2).  ``rows`` are box rows of all team keys.
+
+    One conditional aggregation per file pairs the two team rows, so no
+    self-join is needed; a file whose team ``"2"`` yields no rows gets
+    nulls on that side."""
+    teams = rows.where(F.col("row_kind") == "team")
+    pts = metrics.stat(F.col("stats"), "tot_sPoints")
+
+    def side(key: str, c):
+        return F.max(F.when(F.col("team_key") == key, c))
+
+    out = teams.groupBy("source_file", "match_id").agg(
+        side("1", F.col("team")).alias("home_team"),
+        side("2", F.col("team")).alias("away_team"),
+        side("1", pts).alias("home_points"),
+        side("2", pts).alias("away_points"),
+        side("1", F.col("possessions")).alias("home_possessions"),
+        side("2", F.col("possessions")).alias("away_possessions"),
+        side("1", F.col("off_efficiency")).alias("home_off_efficiency"),
+        side("2", F.col("off_efficiency")).alias("away_off_efficiency"),
+    )
+    return out.withColumn("efficiency_margin", F.col("home_off_efficiency") - F.col("away_off_efficiency"))

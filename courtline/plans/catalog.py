@@ -108,6 +108,10 @@ def all_team_rows(spark: SparkSession, d: str) -> DataFrame:
     return rows.select("source_file", "match_id", "team_key", "row_kind", "row_ord", "team", "name", "possessions", "off_efficiency", "player_impact")
 
 
+def team_pair_results(spark: SparkSession, d: str) -> DataFrame:
+    return rankings.team_pair_results(boxscore.box_rows(_files(spark, d, team_keys=None)))
+
+
 def match_ingest_batch(spark: SparkSession, d: str) -> DataFrame:
     return jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest")).rows
 

@@ -137,3 +137,15 @@ def test_rankings_on_repeated_and_null_names(files):
     kept = {(r.match_id, r.name): (r.source_file, r.row_ord) for r in rankings.dedupe_players(rows).collect()}
     assert kept[("2024", "Ana")] == ("data_1_2024.json", 0)
     assert kept[("2024", None)] == ("data_1_2024.json", 4)
+
+
+def test_match_number_as_id_and_shirt_feature(spark, files):
+    from courtline.operators import model
+
+    rows = boxscore.box_rows(files, id_token=2)
+    ids = {r.source_file: r.match_id for r in rows.where(F.col("row_kind") == "team").collect()}
+    assert ids["data_1_2024.json"] == "1" and ids["Data_6.json"] == "Data"
+    feats = model.feature_columns(boxscore.box_rows(files), include_shirt=True)
+    assert feats[-3:] == ["off_efficiency", "possessions", "shirt"]
+    vec = boxscore.box_rows(files).where((F.col("source_file") == "data_1_2024.json") & (F.col("row_ord") == 0))
+    assert vec.select(model.feature_vector(feats).alias("v")).collect()[0].v[-1] == 7.0

@@ -102,3 +102,17 @@ def test_summary_collisions_and_rejects(spark, odd, truth):
     for f in files:
         want[brute.match_id(f)].add(f)
     assert col == {k: sorted(v) for k, v in want.items()}
+
+
+def test_team_pair_results(spark, odd):
+    md = tables.read_table(spark, odd, "match_docs")
+    rows, _ = brute.ingest([(r.source_file, r.folder, r.landed_at, r.body) for r in md.collect()], all_teams=True)
+    teams = {(r["source_file"], r["team_key"]): r for r in rows if r["row_kind"] == "team"}
+    got = {r.source_file: r for r in catalog.team_pair_results(spark, odd).collect()}
+    assert set(got) == {f for f, _ in teams}
+    for f, g in got.items():
+        h, a = teams.get((f, "1")), teams.get((f, "2"))
+        assert g.home_team == h["team"] and g.home_points == h["stats"].get("tot_sPoints")
+        assert g.away_team == (a["team"] if a else None)
+        if a and h["off_efficiency"] is not None and a["off_efficiency"] is not None:
+            assert g.efficiency_margin == pytest.approx(h["off_efficiency"] - a["off_efficiency"])
