@@ -32,11 +32,11 @@ def test_no_python_udf_and_partitioned_windows(spark, odd, name):
     for op in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert op not in plan
     for line in plan.splitlines():
-        op = line.strip().lstrip("+-: ")
-        if op.startswith("Window ") or op.startswith("WindowGroupLimit "):
-            # Window [expressions], [partition keys], [order]: the partition
-            # list must not be empty.
-            assert "], [], [" not in op and not op.startswith("WindowGroupLimit [], "), line
+        if "windowspecdefinition(" in line:
+            # The specification lists partition keys first; an unpartitioned
+            # window starts directly with a sort order.
+            first = line.split("windowspecdefinition(", 1)[1].split(",", 1)[0]
+            assert " ASC" not in first and " DESC" not in first, line
 
 
 def test_each_document_is_parsed_once(spark, odd):
