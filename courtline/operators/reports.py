@@ -150,10 +150,13 @@ def generate_reports(
     complete: Completion = echo_completion,
     temperature: float = TEMPERATURE,
     max_tokens: int = MAX_TOKENS,
+    max_parallel_calls: int | None = None,
 ) -> DataFrame:
     """Report text per prompt through ``complete(prompt, temperature,
     max_tokens)``, called on executors in Arrow batches.  A failed call
-    yields a null report and the error text instead of failing the job."""
+    yields a null report and the error text instead of failing the job.
+    ``max_parallel_calls`` bounds how many tasks call the service at once
+    (the prompts are spread over that many partitions)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -167,7 +170,10 @@ def generate_reports(
                     errors.append(f"{type(e).__name__}: {e}")
             yield pd.DataFrame({"request_id": b["request_id"], "match_ref": b["match_ref"], "prompt": b["prompt"], "report": reports, "error": errors})
 
-    return prompt_rows.select("request_id", "match_ref", "prompt").mapInPandas(
+    rows = prompt_rows.select("request_id", "match_ref", "prompt")
+    if max_parallel_calls is not None:
+        rows = rows.repartition(max_parallel_calls)
+    return rows.mapInPandas(
         run, "request_id bigint, match_ref string, prompt string, report string, error string"
     )
 
