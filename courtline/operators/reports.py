@@ -91,11 +91,21 @@ def match_insights(top3: DataFrame, key_stats: DataFrame) -> DataFrame:
 
 def resolve_requests(requests: DataFrame, insights: DataFrame, no_data_template: str = NO_DATA_TEMPLATE) -> DataFrame:
     """Each request's insight line, or a no-data message when its match_ref
-    (compared exactly, untrimmed) names no match id with insights."""
+    (compared exactly, untrimmed) names no match id with insights.
+
+    Null and empty references cannot match and skip the join, so they never
+    gather in one partition of its exchange; hot references (season tokens)
+    are left to adaptive execution, which broadcasts the per-match side when
+    it is small and splits skewed partitions otherwise."""
     ins = insights.select(F.col("match_id").alias("_mid"), F.col("key_stats").alias("_ks"), F.col("insight").alias("_ins"))
-    j = requests.join(ins, requests["match_ref"] == ins["_mid"], "left")
-    found = F.col("_mid").isNotNull() & (F.col("match_ref") != F.lit(""))
-    return j.select(
+    usable = F.coalesce(F.col("match_ref") != F.lit(""), F.lit(False))
+    j = requests.where(usable).join(ins, F.col("match_ref") == ins["_mid"], "left")
+    rest = requests.where(~usable).select(
+        "*", F.lit(None).cast("string").alias("_mid"), F.lit(None).cast("string").alias("_ks"), F.lit(None).cast("string").alias("_ins")
+    )
+    both = j.unionByName(rest)
+    found = F.col("_mid").isNotNull()
+    return both.select(
         "request_id",
         "match_ref",
         found.alias("found"),

@@ -283,13 +283,18 @@ def experiment_leaderboard(runs: DataFrame) -> DataFrame:
 
 
 def request_run_validation(requests: DataFrame, runs: DataFrame) -> DataFrame:
-    """Verdict per report request on the run it names."""
+    """Verdict per report request on the run it names.
+
+    Requests without a run id cannot match and are answered without the
+    join, so a large share of null ids never piles up in one partition of
+    the join's exchange."""
     r = runs.select(F.col("run_id").alias("_rid"), "lifecycle", "model_path")
-    j = requests.join(r, requests["run_id"] == r["_rid"], "left")
+    named = requests.where(F.col("run_id").isNotNull())
+    j = named.join(r, named["run_id"] == r["_rid"], "left")
     verdict = (
-        F.when(F.col("run_id").isNull(), F.lit("no_run"))
-        .when(F.col("_rid").isNull(), F.lit("unknown_run"))
+        F.when(F.col("_rid").isNull(), F.lit("unknown_run"))
         .when(F.coalesce(F.col("lifecycle") != "FINISHED", F.lit(True)) | F.col("model_path").isNull(), F.lit("not_finished"))
         .otherwise(F.lit("ok"))
     )
-    return j.select("request_id", "run_id", verdict.alias("verdict"))
+    unnamed = requests.where(F.col("run_id").isNull()).select("request_id", "run_id", F.lit("no_run").alias("verdict"))
+    return j.select("request_id", "run_id", verdict.alias("verdict")).unionByName(unnamed)
