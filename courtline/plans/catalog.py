@@ -247,6 +247,7 @@ def feature_matrix(spark: SparkSession, d: str) -> DataFrame:
 def train_test_split(spark: SparkSession, d: str) -> DataFrame:
     usable = boxscore.player_filter(_rows(spark, d))
     out = usable.select("source_file", "team_key", "row_ord", model.split_side().alias("split"))
+    model.ensure_both_sides(out)
     return out
 
 
