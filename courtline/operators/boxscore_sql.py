@@ -38,7 +38,18 @@ _IMPACT = (
 _TEAM_KEYS = ["tot_sFieldGoalsAttempted", "tot_sFreeThrowsAttempted", "tot_sReboundsOffensive", "tot_sTurnovers", "tot_sPoints"]
 _PLAYER_KEYS = ["sFieldGoalsAttempted", "sFreeThrowsAttempted", "sReboundsOffensive", "sTurnovers", "sPoints", "sPlusMinusPoints", "sReboundsTotal", "sAssists"]
 
-BOX_CTE = f"""
+_TEAM_ONE = "SELECT source_file, '1' AS team_key, team AS tobj FROM accepted"
+_ALL_TEAMS = (
+    "SELECT source_file, tk AS team_key, j->'tm'->tk AS tobj "
+    "FROM (SELECT source_file, j, unnest(json_keys(j->'tm')) AS tk FROM accepted) "
+    "WHERE tk = '1' OR (json_type(j->'tm'->tk) = 'OBJECT' AND json_exists(j->'tm'->tk, '$.name') "
+    "AND json_type(j->'tm'->tk->'pl') = 'OBJECT')"
+)
+
+
+def _box_cte(all_teams: bool) -> str:
+    """The ingest as SQL; team "1" only, or every team key of the document."""
+    return f"""
 WITH cur AS (
   SELECT source_file, arg_max(body, landed_at) AS body
   FROM match_docs WHERE folder = 'raw' AND ends_with(source_file, '.json')
@@ -73,17 +84,21 @@ checked AS (
   FROM t3
 ),
 accepted AS (SELECT * FROM checked WHERE reason IS NULL),
+teams AS ({_ALL_TEAMS if all_teams else _TEAM_ONE}),
 team_rows AS (
-  SELECT source_file, '1' AS team_key, 'team' AS row_kind, -1 AS row_ord,
-         team->>'name' AS team, CAST(NULL AS VARCHAR) AS name, CAST(NULL AS VARCHAR) AS shirt,
-         team_stats AS stats, team->>'name' AS club
-  FROM accepted
+  SELECT source_file, team_key, 'team' AS row_kind, -1 AS row_ord,
+         tobj->>'name' AS team, CAST(NULL AS VARCHAR) AS name, CAST(NULL AS VARCHAR) AS shirt,
+         {_stats('tobj', 'tot_s')} AS stats, tobj->>'name' AS club
+  FROM teams
 ),
 player_keys AS (
-  SELECT source_file, team, pl, unnest(pkeys) AS k, unnest(range(len(pkeys))) AS row_ord FROM accepted
+  SELECT source_file, team_key, tobj AS team, tobj->'pl' AS pl,
+         unnest(coalesce(json_keys(tobj->'pl'), [])) AS k,
+         unnest(range(len(coalesce(json_keys(tobj->'pl'), [])))) AS row_ord
+  FROM teams
 ),
 player_rows AS (
-  SELECT source_file, '1' AS team_key, 'player' AS row_kind, CAST(row_ord AS INTEGER) AS row_ord,
+  SELECT source_file, team_key, 'player' AS row_kind, CAST(row_ord AS INTEGER) AS row_ord,
          CAST(NULL AS VARCHAR) AS team,
          CASE WHEN json_type(pl->k->'name') = 'VARCHAR' THEN pl->k->>'name' END AS name,
          CASE WHEN NOT json_exists(pl->k, '$.shirtNumber') THEN 'N/A'
@@ -116,6 +131,10 @@ deduped AS (
 )
 """
 
+
+BOX_CTE = _box_cte(False)
+ALL_TEAMS_CTE = _box_cte(True)
+
 REJECT_BAD_FILES_SQL = BOX_CTE + "SELECT source_file, reason FROM checked WHERE reason IS NOT NULL"
 
 TEAM_TOTALS_SQL = BOX_CTE + "SELECT source_file, match_id, team, stats FROM metrics WHERE row_kind = 'team'"
@@ -184,3 +203,21 @@ SELECT (SELECT count(*) FROM checked WHERE reason IS NULL) AS files_accepted,
        (SELECT count(DISTINCT match_id) FROM metrics) AS matches,
        (SELECT list_sort(list(match_id)) FROM (SELECT DISTINCT match_id FROM metrics ORDER BY match_id LIMIT 3)) AS sample_match_ids
 """
+
+ALL_TEAM_ROWS_SQL = ALL_TEAMS_CTE + """
+SELECT source_file, match_id, team_key, row_kind, row_ord, team, name, possessions, off_efficiency, player_impact FROM metrics
+"""
+
+TEAM_PAIR_RESULTS_SQL = ALL_TEAMS_CTE + """
+SELECT source_file, match_id,
+       max(team) FILTER (WHERE team_key = '1') AS home_team,
+       max(team) FILTER (WHERE team_key = '2') AS away_team,
+       max(stats['tot_sPoints']) FILTER (WHERE team_key = '1') AS home_points,
+       max(stats['tot_sPoints']) FILTER (WHERE team_key = '2') AS away_points,
+       max(possessions) FILTER (WHERE team_key = '1') AS home_possessions,
+       max(possessions) FILTER (WHERE team_key = '2') AS away_possessions,
+       max(off_efficiency) FILTER (WHERE team_key = '1') AS home_off_efficiency,
+       max(off_efficiency) FILTER (WHERE team_key = '2') AS away_off_efficiency,
+       max(off_efficiency) FILTER (WHERE team_key = '1') - max(off_efficiency) FILTER (WHERE team_key = '2') AS efficiency_margin
+FROM metrics WHERE row_kind = 'team' GROUP BY source_file, match_id
+"""

@@ -61,6 +61,8 @@ BOX_CASES = {
     "rejects_summary": boxscore_sql.REJECTS_SUMMARY_SQL,
     "match_id_collisions": boxscore_sql.MATCH_ID_COLLISIONS_SQL,
     "dataset_summary": boxscore_sql.DATASET_SUMMARY_SQL,
+    "all_team_rows": boxscore_sql.ALL_TEAM_ROWS_SQL,
+    "team_pair_results": boxscore_sql.TEAM_PAIR_RESULTS_SQL,
 }
 
 
