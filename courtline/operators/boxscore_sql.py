@@ -221,3 +221,31 @@ SELECT source_file, match_id,
        max(off_efficiency) FILTER (WHERE team_key = '1') - max(off_efficiency) FILTER (WHERE team_key = '2') AS efficiency_margin
 FROM metrics WHERE row_kind = 'team' GROUP BY source_file, match_id
 """
+
+MATCH_INGEST_BATCH_SQL = BOX_CTE + """
+SELECT source_file, match_id, team_key, row_kind, row_ord, team, name, shirt, stats, possessions, off_efficiency, player_impact
+FROM metrics
+"""
+
+# The stream's final table is the batch table over all landings.
+MATCH_INGEST_STREAM_SQL = MATCH_INGEST_BATCH_SQL
+
+SINK_MERGED_TABLE_SQL = BOX_CTE + """
+SELECT source_file, match_id, team_key, row_ord, name, possessions, off_efficiency, player_impact FROM metrics
+"""
+
+BOX_ROWS_UPSERT_SQL = BOX_CTE + """
+SELECT m.source_file, c.landed_at, m.match_id, m.team_key, m.row_kind, m.row_ord, m.name,
+       m.possessions, m.off_efficiency, m.player_impact
+FROM metrics m
+JOIN (SELECT source_file, max(landed_at) AS landed_at FROM match_docs
+      WHERE folder = 'raw' AND ends_with(source_file, '.json') GROUP BY source_file) c
+  ON m.source_file = c.source_file
+"""
+
+INGEST_BY_CONFIG_SQL = BOX_CTE + """
+SELECT c.config_id, m.source_file, m.match_id, m.team_key, m.row_kind, m.row_ord, m.name,
+       m.possessions, m.off_efficiency, m.player_impact
+FROM metrics m
+JOIN job_configs c ON coalesce(c.selected_match, '') = '' OR contains(m.source_file, c.selected_match)
+"""

@@ -63,6 +63,11 @@ BOX_CASES = {
     "dataset_summary": boxscore_sql.DATASET_SUMMARY_SQL,
     "all_team_rows": boxscore_sql.ALL_TEAM_ROWS_SQL,
     "team_pair_results": boxscore_sql.TEAM_PAIR_RESULTS_SQL,
+    "match_ingest_batch": boxscore_sql.MATCH_INGEST_BATCH_SQL,
+    "match_ingest_stream": boxscore_sql.MATCH_INGEST_STREAM_SQL,
+    "sink_merged_table": boxscore_sql.SINK_MERGED_TABLE_SQL,
+    "box_rows_upsert": boxscore_sql.BOX_ROWS_UPSERT_SQL,
+    "ingest_by_config": boxscore_sql.INGEST_BY_CONFIG_SQL,
 }
 
 
