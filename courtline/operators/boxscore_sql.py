@@ -249,3 +249,27 @@ SELECT c.config_id, m.source_file, m.match_id, m.team_key, m.row_kind, m.row_ord
 FROM metrics m
 JOIN job_configs c ON coalesce(c.selected_match, '') = '' OR contains(m.source_file, c.selected_match)
 """
+
+STAT_KEY_CATALOG_SQL = BOX_CTE + """,
+entries AS (
+  SELECT 'team' AS row_kind, k AS key, json_type(team->k) AS t
+  FROM (SELECT team, unnest(json_keys(team)) AS k FROM accepted)
+  WHERE starts_with(k, 'tot_s')
+  UNION ALL
+  SELECT 'player' AS row_kind, k2 AS key, json_type(pl->pk->k2) AS t
+  FROM (
+    SELECT pl, pk, unnest(json_keys(pl->pk)) AS k2
+    FROM (SELECT pl, unnest(pkeys) AS pk FROM accepted)
+    WHERE json_type(pl->pk) = 'OBJECT'
+  )
+  WHERE starts_with(k2, 's')
+),
+counted AS (
+  SELECT row_kind, key, count(*) AS rows_present,
+         count(*) FILTER (WHERE t IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN')) AS rows_numeric,
+         count(*) FILTER (WHERE t = 'VARCHAR') AS rows_text,
+         count(*) FILTER (WHERE t = 'NULL') AS rows_null
+  FROM entries GROUP BY row_kind, key
+)
+SELECT *, count(*) OVER (PARTITION BY row_kind, lower(key)) > 1 AS case_clash FROM counted
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtline.operators import boxscore_sql, runs_sql
+from courtline.operators import boxscore_sql, model_sql, runs_sql
 from courtline.plans import catalog
 from courtline.sources import landing_sql
 
@@ -68,6 +68,13 @@ BOX_CASES = {
     "sink_merged_table": boxscore_sql.SINK_MERGED_TABLE_SQL,
     "box_rows_upsert": boxscore_sql.BOX_ROWS_UPSERT_SQL,
     "ingest_by_config": boxscore_sql.INGEST_BY_CONFIG_SQL,
+    "stat_key_catalog": boxscore_sql.STAT_KEY_CATALOG_SQL,
+    "train_test_split": model_sql.TRAIN_TEST_SPLIT_SQL,
+    "feature_columns": model_sql.FEATURE_COLUMNS_SQL,
+    "feature_matrix": model_sql.FEATURE_MATRIX_SQL,
+    "standard_scale": model_sql.STANDARD_SCALE_SQL,
+    "r2_score": model_sql.R2_SCORE_SQL,
+    "mean_abs_error": model_sql.MEAN_ABS_ERROR_SQL,
 }
 
 
