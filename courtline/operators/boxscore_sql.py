@@ -273,3 +273,5 @@ counted AS (
 )
 SELECT *, count(*) OVER (PARTITION BY row_kind, lower(key)) > 1 AS case_clash FROM counted
 """
+
+SINK_MATCH_CSV_SQL = BOX_CTE + "SELECT match_id, source_file, team_key, row_ord FROM metrics"

@@ -62,3 +62,19 @@ FROM (
 MEAN_ABS_ERROR_SQL = MODEL_CTE + """
 SELECT count(*) AS n, avg(abs(label - pred)) AS mae FROM split_rows WHERE split = 'test'
 """
+
+TRAINING_SET_BUILD_SQL = MODEL_CTE + """,
+moments AS (
+  SELECT list(scale_mean ORDER BY i) AS means, list(scale_sd ORDER BY i) AS sds
+  FROM (
+    SELECT i, avg(v.features[i]) AS scale_mean,
+           CASE WHEN stddev_pop(v.features[i]) = 0 THEN 1.0 ELSE stddev_pop(v.features[i]) END AS scale_sd
+    FROM vectors v, feature_keys fk, range(1, len(fk.features) + 1) AS r(i)
+    WHERE v.split = 'train'
+    GROUP BY i
+  )
+)
+SELECT source_file, team_key, row_ord, split, label, features AS raw,
+       [(features[i] - means[i]) / sds[i] for i in range(1, len(features) + 1)] AS scaled
+FROM vectors, moments
+"""

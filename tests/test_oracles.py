@@ -2,7 +2,7 @@
 
 import pytest
 
-from courtline.operators import boxscore_sql, model_sql, runs_sql
+from courtline.operators import boxscore_sql, model_sql, reports_sql, runs_sql
 from courtline.plans import catalog
 from courtline.sources import landing_sql
 
@@ -75,6 +75,9 @@ BOX_CASES = {
     "standard_scale": model_sql.STANDARD_SCALE_SQL,
     "r2_score": model_sql.R2_SCORE_SQL,
     "mean_abs_error": model_sql.MEAN_ABS_ERROR_SQL,
+    "training_set_build": model_sql.TRAINING_SET_BUILD_SQL,
+    "sink_match_csv": boxscore_sql.SINK_MATCH_CSV_SQL,
+    "sink_reports": reports_sql.SINK_REPORTS_SQL,
 }
 
 
