@@ -38,81 +38,99 @@ def _rows(spark: SparkSession, d: str, with_club: bool = False) -> DataFrame:
 # ---- landing files ---------------------------------------------------------
 
 def scan_match_json(spark: SparkSession, d: str) -> DataFrame:
+    """Admissible match files with the body and time of their newest landing; fails when there is none."""
     return landing.scan_match_json(_docs(spark, d))
 
 
 def select_match_files(spark: SparkSession, d: str, selector: str | None = None) -> DataFrame:
+    """Admissible files whose name contains the selector (all files when it is null or empty)."""
     files = landing.scan_match_json(_docs(spark, d), require_nonempty=False)
     return landing.select_match_files(files, selector).select("source_file")
 
 
 def reject_bad_files(spark: SparkSession, d: str) -> DataFrame:
+    """Files that cannot be used, each with the first rule it breaks."""
     return boxscore.rejects(_files(spark, d))
 
 
 def match_id_from_name(spark: SparkSession, d: str) -> DataFrame:
+    """Match id (last name token) and match number (the token before it) of every admissible file."""
     names = landing.admissible_landings(_docs(spark, d)).select("source_file").distinct()
     return boxscore.match_ids(names)
 
 
 def current_file_versions(spark: SparkSession, d: str) -> DataFrame:
+    """Newest landing of every delivered name over all folders, with version and repeat counts."""
     return landing.current_file_versions(_docs(spark, d))
 
 
 def duplicate_delivery_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Names delivered more than once, separating identical repeats from corrected bodies."""
     return landing.duplicate_delivery_audit(_docs(spark, d))
 
 
 # ---- box-score rows --------------------------------------------------------
 
 def team_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Team 1's numeric feed totals, one row per accepted file."""
     return boxscore.team_totals(_files(spark, d))
 
 
 def player_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Team 1's players in document order with their numeric statistics."""
     return boxscore.player_rows(_files(spark, d))
 
 
 def box_score_union(spark: SparkSession, d: str) -> DataFrame:
+    """Team row followed by its player rows for every accepted file."""
     return boxscore.box_rows(_files(spark, d), with_derived=False)
 
 
 def possessions(spark: SparkSession, d: str) -> DataFrame:
+    """Estimated possessions of every box-score row."""
     return _rows(spark, d).select("source_file", "team_key", "row_ord", "possessions")
 
 
 def off_efficiency(spark: SparkSession, d: str) -> DataFrame:
+    """Points per possession of every box-score row."""
     return _rows(spark, d).select("source_file", "team_key", "row_ord", "off_efficiency")
 
 
 def player_impact(spark: SparkSession, d: str) -> DataFrame:
+    """Impact score of every box-score row (null for team rows)."""
     return _rows(spark, d).select("source_file", "team_key", "row_ord", "player_impact")
 
 
 def player_filter(spark: SparkSession, d: str) -> DataFrame:
+    """Rows usable for the model: an impact and a name without 'tot_s'."""
     return boxscore.player_filter(_rows(spark, d)).select("source_file", "team_key", "row_ord", "match_id", "name", "player_impact")
 
 
 def match_filter(spark: SparkSession, d: str, match_ref: str = DEFAULT_MATCH_REF) -> DataFrame:
+    """Box-score rows of one match id, compared as text."""
     rows = boxscore.box_rows(_files(spark, d), with_derived=False)
     return boxscore.match_filter(rows, match_ref).select("source_file", "team_key", "row_ord", "match_id", "name")
 
 
 def stat_key_catalog(spark: SparkSession, d: str) -> DataFrame:
+    """Statistic keys of accepted documents with how often they are numeric, text or null, and case clashes."""
     files = boxscore.resolve_files(_docs(spark, d), keep_body=True)
     return boxscore.stat_key_catalog(boxscore.accepted(files))
 
 
 def all_team_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Box-score rows with metrics for every team of each accepted file."""
     rows = boxscore.box_rows(_files(spark, d, team_keys=None))
     return rows.select("source_file", "match_id", "team_key", "row_kind", "row_ord", "team", "name", "possessions", "off_efficiency", "player_impact")
 
 
 def team_pair_results(spark: SparkSession, d: str) -> DataFrame:
+    """Both teams of each accepted file side by side with the efficiency margin."""
     return rankings.team_pair_results(boxscore.box_rows(_files(spark, d, team_keys=None)))
 
 
 def match_ingest_batch(spark: SparkSession, d: str) -> DataFrame:
+    """Whole ingest job: box-score table, rejects and merged table of the landing folder."""
     return jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest")).rows
 
 
@@ -132,47 +150,58 @@ def ingest_by_config(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, d: str) -> DataFrame:
+    """One-row summary of an ingest: files, rows, usable players and match ids."""
     files = _files(spark, d)
     return rankings.dataset_summary(files, boxscore.box_rows(files))
 
 
 def match_id_collisions(spark: SparkSession, d: str) -> DataFrame:
+    """Accepted files that share one derived match id."""
     return rankings.match_id_collisions(boxscore.match_ids(boxscore.accepted(_files(spark, d))))
 
 
 def rejects_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Rejected files counted by reason, with one example each."""
     return rankings.rejects_summary(boxscore.rejects(_files(spark, d)))
 
 
 def top5_impact(spark: SparkSession, d: str) -> DataFrame:
+    """The five highest-impact usable players of each file."""
     return rankings.top5_impact(_rows(spark, d))
 
 
 def dedupe_players(spark: SparkSession, d: str) -> DataFrame:
+    """First row of each player name within a match id, before scoring."""
     return rankings.dedupe_players(_rows(spark, d)).select("match_id", "team_key", "name", "source_file", "row_ord", "player_impact")
 
 
 def match_key_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Mean turnovers and mean per-player efficiency of each match id's de-duplicated players."""
     return rankings.match_key_stats(rankings.dedupe_players(_rows(spark, d)))
 
 
 def player_impact_by_club(spark: SparkSession, d: str) -> DataFrame:
+    """Impact totals and averages of every player name within each club."""
     return rankings.player_impact_by_club(_rows(spark, d, with_club=True))
 
 
 def club_top_players(spark: SparkSession, d: str) -> DataFrame:
+    """The ten players with the largest total impact in each club."""
     return rankings.club_top_players(rankings.player_impact_by_club(_rows(spark, d, with_club=True)))
 
 
 def team_efficiency_by_club(spark: SparkSession, d: str) -> DataFrame:
+    """Average possessions and efficiency of each club's team rows."""
     return rankings.team_efficiency_by_club(_rows(spark, d))
 
 
 def approx_distinct_players(spark: SparkSession, d: str) -> DataFrame:
+    """HyperLogLog estimate of distinct player names per club."""
     return rankings.approx_distinct_players(_rows(spark, d, with_club=True))
 
 
 def approx_impact_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate median and 90th percentile of impact per club."""
     return rankings.approx_impact_quantiles(_rows(spark, d, with_club=True))
 
 
@@ -186,22 +215,26 @@ def _exported(spark: SparkSession, d: str) -> tuple[str, DataFrame]:
 
 
 def sink_match_csv(spark: SparkSession, d: str) -> DataFrame:
+    """Exports the box-score table as one CSV output per match id and reads the data lines back."""
     out, _ = _exported(spark, d)
     return exports.csv_data_lines(spark, f"{out}/csv")
 
 
 def scan_processed_csv(spark: SparkSession, d: str) -> DataFrame:
+    """Reads the CSV export back into typed rows, each file by its own header."""
     out, _ = _exported(spark, d)
     return exports.read_match_csv(spark, f"{out}/csv")
 
 
 def sink_merged_table(spark: SparkSession, d: str) -> DataFrame:
+    """Stores the all-matches table and reads it back."""
     result = jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest"))
     merged = spark.read.parquet(f"{result.folder}/merged")
     return merged.select("source_file", "match_id", "team_key", "row_ord", "name", "possessions", "off_efficiency", "player_impact")
 
 
 def merge_matches(spark: SparkSession, d: str) -> DataFrame:
+    """Per-match wide tables with differing columns stacked by column name."""
     return exports.merge_by_key_sets(spark, _rows(spark, d))
 
 
@@ -226,25 +259,31 @@ def trained_model(spark: SparkSession, d: str) -> jobs.TrainResult:
 
 
 def impact_model_training(spark: SparkSession, d: str) -> DataFrame:
+    """Trains, measures, gates and logs the impact forest; one row for the new run."""
     return trained_model(spark, d).run
 
 
 def feature_columns(spark: SparkSession, d: str) -> DataFrame:
+    """Ordered model features: statistic keys in code point order, then efficiency and possessions."""
     return model.feature_frame(spark, model.feature_columns(_rows(spark, d)))
 
 
-def _training_rows(spark: SparkSession, d: str) -> DataFrame:
+def _training_rows(spark: SparkSession, d: str) -> tuple[DataFrame, list[str]]:
+    """Split side, label and raw feature array of every usable row, with
+    the feature list."""
     rows = _rows(spark, d)
     features = model.feature_columns(rows)
     return model.training_rows(boxscore.player_filter(rows), features), features
 
 
 def feature_matrix(spark: SparkSession, d: str) -> DataFrame:
+    """Feature vector (missing as 0) and label of every usable row."""
     rows = _rows(spark, d)
     return model.feature_matrix(boxscore.player_filter(rows), model.feature_columns(rows))
 
 
 def train_test_split(spark: SparkSession, d: str) -> DataFrame:
+    """Train or test side of every usable row; fails when a side is empty."""
     usable = boxscore.player_filter(_rows(spark, d))
     out = usable.select("source_file", "team_key", "row_ord", model.split_side().alias("split"))
     model.ensure_both_sides(out)
@@ -252,11 +291,13 @@ def train_test_split(spark: SparkSession, d: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, d: str) -> DataFrame:
+    """Per-feature mean and population deviation over training rows only."""
     tr, features = _training_rows(spark, d)
     return model.fit_scaler(tr.where(F.col("split") == "train"), features).frame(spark)
 
 
 def training_set_build(spark: SparkSession, d: str) -> DataFrame:
+    """Split side, label, raw and scaled feature vectors of every usable row."""
     tr, features = _training_rows(spark, d)
     model.ensure_both_sides(tr)
     scaler = model.fit_scaler(tr.where(F.col("split") == "train"), features)
@@ -264,6 +305,7 @@ def training_set_build(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fit_forest(spark: SparkSession, d: str) -> DataFrame:
+    """Train and test quality of the fitted forest."""
     return trained_model(spark, d).run.select("n_train", "n_test", "train_r2", "test_r2", "mae")
 
 
@@ -273,20 +315,24 @@ def _scored(spark: SparkSession, d: str) -> DataFrame:
 
 
 def predict_impact(spark: SparkSession, d: str) -> DataFrame:
+    """Predicted impact of every de-duplicated player with the trained model."""
     return _scored(spark, d).select("match_id", "source_file", "team_key", "row_ord", "name", "player_impact", "impact_pred")
 
 
 def match_scoring(spark: SparkSession, d: str) -> DataFrame:
+    """Scores every match with a bundle loaded by run id and stores the predictions."""
     result = trained_model(spark, d)
     bundle = model.load_bundle(spark, workspace.store_folder(spark, "models"), result.run_id)
     return jobs.score_matches(spark, _rows(spark, d), bundle, f"{workspace.run_folder(spark, 'scoring')}/predictions")
 
 
 def feature_importance(spark: SparkSession, d: str) -> DataFrame:
+    """Impurity importance of each model feature."""
     return trained_model(spark, d).importances
 
 
 def model_round_trip(spark: SparkSession, d: str) -> DataFrame:
+    """Predictions before saving and after reloading the bundle by run id."""
     result = trained_model(spark, d)
     loaded = model.load_bundle(spark, workspace.store_folder(spark, "models"), result.run_id)
     deduped = rankings.dedupe_players(_rows(spark, d))
@@ -296,12 +342,14 @@ def model_round_trip(spark: SparkSession, d: str) -> DataFrame:
 
 
 def r2_score(spark: SparkSession, d: str) -> DataFrame:
+    """R² of a deterministic stand-in prediction on each split side."""
     tr, _ = _training_rows(spark, d)
     pred = tr.withColumn("pred", reports.stand_in_prediction(F.col("label"), F.col("row_ord")))
     return model.quality(pred)
 
 
 def mean_abs_error(spark: SparkSession, d: str) -> DataFrame:
+    """Mean absolute error of the stand-in prediction on test rows."""
     tr, _ = _training_rows(spark, d)
     pred = tr.withColumn("pred", reports.stand_in_prediction(F.col("label"), F.col("row_ord")))
     return model.mean_abs_error(pred)
@@ -310,6 +358,7 @@ def mean_abs_error(spark: SparkSession, d: str) -> DataFrame:
 # ---- insights and reports --------------------------------------------------
 
 def top3_predicted(spark: SparkSession, d: str) -> DataFrame:
+    """Top three players of each match id by (stand-in) predicted impact."""
     deduped = rankings.dedupe_players(_rows(spark, d))
     scored = deduped.withColumn("impact_pred", reports.stand_in_prediction(F.col("player_impact"), F.col("row_ord")))
     return reports.top3_predicted(scored)
@@ -320,6 +369,7 @@ def _insights(spark: SparkSession, d: str) -> DataFrame:
 
 
 def match_insights(spark: SparkSession, d: str) -> DataFrame:
+    """Top-3 records, key statistics and the packed insight line of each match id."""
     return _insights(spark, d)
 
 
@@ -328,22 +378,27 @@ def _requests(spark: SparkSession, d: str) -> DataFrame:
 
 
 def report_request_resolution(spark: SparkSession, d: str) -> DataFrame:
+    """Each report request's insight, or a no-data message for an unknown match."""
     return reports.resolve_requests(_requests(spark, d), _insights(spark, d))
 
 
 def report_inputs(spark: SparkSession, d: str) -> DataFrame:
+    """Player and team parts of each request's insight line."""
     return reports.report_inputs(report_request_resolution(spark, d))
 
 
 def report_prompts(spark: SparkSession, d: str) -> DataFrame:
+    """Coaching-report instructions filled with each request's data."""
     return reports.prompts(report_inputs(spark, d))
 
 
 def generate_reports(spark: SparkSession, d: str) -> DataFrame:
+    """Report text for each prompt from the text-generation function."""
     return reports.generate_reports(report_prompts(spark, d))
 
 
 def sink_reports(spark: SparkSession, d: str) -> DataFrame:
+    """Stores one text per run name and request and reads them back unchanged."""
     req = _requests(spark, d)
     texts = req.select(
         F.concat(F.lit("run_"), F.coalesce(F.col("run_id"), F.lit("none"))).alias("run_name"),
@@ -356,6 +411,7 @@ def sink_reports(spark: SparkSession, d: str) -> DataFrame:
 
 
 def coaching_report_batch(spark: SparkSession, d: str) -> DataFrame:
+    """Whole report job: score, build insight and prompt, generate and store a report per request."""
     result = trained_model(spark, d)
     rows = jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest")).rows
     return jobs.report_batch(
@@ -364,6 +420,7 @@ def coaching_report_batch(spark: SparkSession, d: str) -> DataFrame:
 
 
 def end_to_end_daily_run(spark: SparkSession, d: str, config_id: int = DEFAULT_CONFIG_ID) -> DataFrame:
+    """Daily job for one setting: ingest, train, build reports, gate; one summary row."""
     return jobs.daily_run(
         spark,
         _docs(spark, d),
@@ -387,62 +444,77 @@ def run_log(spark: SparkSession, d: str) -> DataFrame:
 
 
 def latest_runs(spark: SparkSession, d: str) -> DataFrame:
+    """Ten newest runs of each experiment."""
     return runs.latest_runs(_runs(spark, d))
 
 
 def relative_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Whether each experiment's newest run lost more than 10% of test R² against the previous one."""
     return runs.relative_drift(_runs(spark, d))
 
 
 def drift_history(spark: SparkSession, d: str) -> DataFrame:
+    """Relative drift verdict of every run against the run before it."""
     return runs.drift_history(_runs(spark, d))
 
 
 def model_drift_monitor(spark: SparkSession, d: str) -> DataFrame:
+    """Per experiment: relative drift, absolute level and alert decision; stores alerts."""
     return jobs.monitor(spark, tables.read_table(spark, d, "train_runs"), workspace.run_folder(spark, "monitor"))
 
 
 def run_history_dedupe(spark: SparkSession, d: str) -> DataFrame:
+    """Run ids exported more than once and whether the copies agree."""
     return runs.run_history_dedupe(tables.read_table(spark, d, "train_runs"))
 
 
 def experiment_leaderboard(spark: SparkSession, d: str) -> DataFrame:
+    """Best finished run of each experiment by test R²."""
     return runs.experiment_leaderboard(_runs(spark, d))
 
 
 def promotion_status(spark: SparkSession, d: str) -> DataFrame:
+    """Promotion tag of every run from its test R²."""
     return runs.promotion_table(_runs(spark, d))
 
 
 def absolute_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Absolute quality level and follow-up action of every run."""
     return runs.absolute_drift_table(_runs(spark, d))
 
 
 def quality_tier(spark: SparkSession, d: str) -> DataFrame:
+    """Three-tier quality label of every run."""
     return runs.quality_tier_table(_runs(spark, d))
 
 
 def run_success_gate(spark: SparkSession, d: str) -> DataFrame:
+    """Whether each run counts as a successful end-to-end run."""
     return runs.run_success_table(_runs(spark, d))
 
 
 def quality_gate_report(spark: SparkSession, d: str) -> DataFrame:
+    """All four gates side by side, with the stored tag and mismatches."""
     return runs.quality_gate_report(_runs(spark, d))
 
 
 def config_threshold_gates(spark: SparkSession, d: str) -> DataFrame:
+    """Promotion status of every run under each job setting's threshold."""
     return runs.config_threshold_gates(_runs(spark, d), tables.read_table(spark, d, "job_configs"))
 
 
 def drift_alerts(spark: SparkSession, d: str) -> DataFrame:
+    """Finished runs that must raise an alert, with the reason."""
     return runs.drift_alerts(_runs(spark, d))
 
 
 def status_tag_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Per experiment, finished runs whose stored tag disagrees with the rule."""
     return runs.status_tag_audit(_runs(spark, d))
 
 
 def request_run_validation(spark: SparkSession, d: str) -> DataFrame:
+    """Whether each report request names a usable model run."""
     return runs.request_run_validation(_requests(spark, d), _runs(spark, d))
 
 
@@ -464,6 +536,7 @@ def box_rows_upsert(spark: SparkSession, d: str, cutoffs: list | None = None) ->
 
 
 def match_ingest_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Ingest as a stream of landings; the final table equals the batch ingest."""
     from ..streaming import landing_log
 
     folder = workspace.run_folder(spark, "ingest_stream")
@@ -475,6 +548,7 @@ def match_ingest_stream(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_drift_monitor(spark: SparkSession, d: str) -> DataFrame:
+    """Drift verdicts kept current as run records stream in, in any order."""
     from ..streaming import landing_log, monitoring
 
     folder = workspace.run_folder(spark, "drift_stream")
@@ -485,6 +559,7 @@ def stream_drift_monitor(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stream_report_requests(spark: SparkSession, d: str) -> DataFrame:
+    """Prompts for report requests as they stream in, once per request."""
     from ..streaming import landing_log, requests
 
     folder = workspace.run_folder(spark, "request_stream")

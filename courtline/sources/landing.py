@@ -76,7 +76,8 @@ def select_match_files(files: DataFrame, selector: str | None = None) -> DataFra
 
 def selector_matches(source_file: Column, selector: Column) -> Column:
     """Column form of :func:`select_match_files` for a per-row selector."""
-    return F.coalesce(selector, F.lit("")).__eq__(F.lit("")) | F.coalesce(source_file.contains(selector), F.lit(False))
+    no_selector = F.coalesce(selector, F.lit("")) == F.lit("")
+    return no_selector | F.coalesce(source_file.contains(selector), F.lit(False))
 
 
 def current_file_versions(match_docs: DataFrame) -> DataFrame:
