@@ -196,8 +196,8 @@ class ModelBundle:
 
     def save(self, spark: SparkSession, model_root: str) -> str:
         path = bundle_path(model_root, self.run_id)
-        self.forest.write().overwrite().save(f"{path}/forest")
-        self.scaler.frame(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
+        self.forest.write().save(f"{path}/forest")
+        self.scaler.frame(spark).coalesce(1).write.parquet(f"{path}/scaler")
         return path
 
     def score(self, rows: DataFrame, out: str = "impact_pred") -> DataFrame:

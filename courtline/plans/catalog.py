@@ -563,7 +563,7 @@ def stream_report_requests(spark: SparkSession, d: str) -> DataFrame:
     from ..streaming import landing_log, requests
 
     folder = workspace.run_folder(spark, "request_stream")
-    _insights(spark, d).write.mode("overwrite").parquet(f"{folder}/insights")
+    _insights(spark, d).write.parquet(f"{folder}/insights")
     insights = spark.read.parquet(f"{folder}/insights")
     stream = landing_log.landing_stream(spark, d, table="report_requests")
     q = requests.run_request_stream(spark, stream, insights, folder, f"{folder}/checkpoint")

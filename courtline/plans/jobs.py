@@ -1,7 +1,9 @@
 """The whole jobs: ingest, training, scoring, reports, monitoring and the
 daily run.  Each job writes its outputs as tables and reads them back, so
 later stages start from stored data instead of re-running lineage, and a
-lost executor costs at most the stage in flight."""
+lost executor costs at most the stage in flight.  Jobs write into folders
+that must not exist yet (a fresh folder per run); they never replace data
+they did not write in the same run."""
 
 from __future__ import annotations
 
@@ -48,10 +50,10 @@ def ingest(
         landing.ensure_nonempty(landing.admissible_landings(match_docs))
     docs = landing.select_match_files(match_docs, selector)
     files = boxscore.resolve_files(docs, team_keys)
-    files.write.mode("overwrite").parquet(f"{out}/files")
+    files.write.parquet(f"{out}/files")
     files = spark.read.parquet(f"{out}/files")
-    boxscore.box_rows(files).write.mode("overwrite").parquet(f"{out}/box_rows")
-    boxscore.rejects(files).write.mode("overwrite").parquet(f"{out}/rejects")
+    boxscore.box_rows(files).write.parquet(f"{out}/box_rows")
+    boxscore.rejects(files).write.parquet(f"{out}/rejects")
     rows = spark.read.parquet(f"{out}/box_rows")
     exports.write_merged_table(rows, f"{out}/merged")
     return IngestResult(out, files, rows, spark.read.parquet(f"{out}/rejects"))
@@ -87,7 +89,7 @@ def train(
     run_name = run_name or f"pipeline_run_{start:%Y%m%d_%H%M%S}"
     features = list(features) if features is not None else model.feature_columns(rows)
     usable = boxscore.player_filter(rows)
-    model.training_rows(usable, features).write.mode("overwrite").parquet(f"{work}/training_rows")
+    model.training_rows(usable, features).write.parquet(f"{work}/training_rows")
     tr = spark.read.parquet(f"{work}/training_rows")
     n_train, n_test = model.ensure_both_sides(tr)
     scaler = model.fit_scaler(tr.where(F.col("split") == "train"), features)
@@ -99,7 +101,7 @@ def train(
     bundle = model.ModelBundle(run_id, fitted, scaler)
     bundle.save(spark, model_root)
     imp = bundle.importances(spark)
-    imp.write.mode("overwrite").parquet(f"{model.bundle_path(model_root, run_id)}/importances")
+    imp.write.parquet(f"{model.bundle_path(model_root, run_id)}/importances")
     test_r2 = q.get("test")
     status = "production_ready" if test_r2 is not None and test_r2 == test_r2 and test_r2 >= threshold else "needs_tuning"
     run = spark.createDataFrame(
@@ -115,7 +117,7 @@ def score_matches(spark: SparkSession, rows: DataFrame, bundle: model.ModelBundl
     predictions."""
     scored = bundle.score(rankings.dedupe_players(rows))
     cols = ["match_id", "source_file", "team_key", "row_ord", "name", "player_impact", "impact_pred"]
-    scored.select(*cols).write.mode("overwrite").parquet(out)
+    scored.select(*cols).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -133,7 +135,7 @@ def insights(rows: DataFrame, bundle: model.ModelBundle | None = None, work: str
         scored = bundle.score(deduped)
     if work is not None:
         keep = ["match_id", "team_key", "name", "source_file", "row_ord", "stats", "off_efficiency", "player_impact", "impact_pred"]
-        scored.select(*keep).write.mode("overwrite").parquet(f"{work}/scored_players")
+        scored.select(*keep).write.parquet(f"{work}/scored_players")
         scored = rows.sparkSession.read.parquet(f"{work}/scored_players")
     return reports.match_insights(reports.top3_predicted(scored), rankings.match_key_stats(scored))
 
@@ -157,7 +159,7 @@ def report_batch(
     verdicts = runs.request_run_validation(requests, runs.run_history(train_runs))
     prompts = report_prompts(requests, insights(rows, bundle, f"{out}/insights"))
     generated = reports.generate_reports(prompts, complete)
-    generated.write.mode("overwrite").parquet(f"{out}/generated")
+    generated.write.parquet(f"{out}/generated")
     generated = spark.read.parquet(f"{out}/generated")
     named = generated.join(requests.select("request_id", "run_id"), "request_id").join(
         verdicts.select("request_id", F.col("verdict").alias("run_verdict")), "request_id"
@@ -172,9 +174,9 @@ def report_batch(
 def monitor(spark: SparkSession, train_runs: DataFrame, out: str) -> DataFrame:
     """Per-experiment drift and quality verdict, stored with its alert rows."""
     result = runs.model_drift_monitor(runs.run_history(train_runs))
-    result.write.mode("overwrite").parquet(f"{out}/monitor")
+    result.write.parquet(f"{out}/monitor")
     stored = spark.read.parquet(f"{out}/monitor")
-    stored.where(F.col("alert")).write.mode("overwrite").parquet(f"{out}/alerts")
+    stored.where(F.col("alert")).write.parquet(f"{out}/alerts")
     return stored
 
 
@@ -207,7 +209,7 @@ def daily_run(
             "key_stats",
         )
     )
-    per_match.select(F.col("match_ref").alias("match_id"), "prompt").write.mode("overwrite").parquet(f"{work}/reports")
+    per_match.select(F.col("match_ref").alias("match_id"), "prompt").write.parquet(f"{work}/reports")
     n_reports = spark.read.parquet(f"{work}/reports").count()
     threshold = cfg.min_r2_threshold
     test_r2 = trained.test_r2
