@@ -65,10 +65,19 @@ def write_match_csv(spark: SparkSession, rows: DataFrame, path: str) -> None:
     Match ids sharing a key set are written by one CSV job; the number of
     jobs is the number of distinct key sets, not of matches."""
     sig = key_signatures(rows)
-    tagged = rows.join(sig, "match_id")
-    for keys in signature_groups(rows):
+    tagged = rows.join(sig, "match_id").persist()
+    try:
+        _write_groups(spark, tagged, signature_groups(rows), path)
+    finally:
+        tagged.unpersist()
+
+
+def _write_groups(spark: SparkSession, tagged: DataFrame, groups: list[list[str]], path: str) -> None:
+    for keys in groups:
         part = tagged.where(F.col("keys") == F.array(*[F.lit(k) for k in keys])).drop("keys")
-        out = widen(part, keys).withColumn(PARTITION_COLUMN, F.col("match_id"))
+        # Rebalancing on the output partition column gathers each match id
+        # into few, evenly sized files; adaptive execution splits hot ids.
+        out = widen(part, keys).withColumn(PARTITION_COLUMN, F.col("match_id")).hint("rebalance", PARTITION_COLUMN)
         with case_sensitive(spark):
             (
                 out.write.mode("overwrite")
