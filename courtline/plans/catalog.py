@@ -268,17 +268,26 @@ def feature_columns(spark: SparkSession, d: str) -> DataFrame:
     return model.feature_frame(spark, model.feature_columns(_rows(spark, d)))
 
 
+def _stored_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Box-score rows written once to a fresh folder and read back, for
+    queries that make several passes over them (feature list, moments,
+    output): the documents are parsed once, not once per pass."""
+    folder = f"{workspace.run_folder(spark, 'box_rows')}/rows"
+    _rows(spark, d).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def _training_rows(spark: SparkSession, d: str) -> tuple[DataFrame, list[str]]:
     """Split side, label and raw feature array of every usable row, with
     the feature list."""
-    rows = _rows(spark, d)
+    rows = _stored_rows(spark, d)
     features = model.feature_columns(rows)
     return model.training_rows(boxscore.player_filter(rows), features), features
 
 
 def feature_matrix(spark: SparkSession, d: str) -> DataFrame:
     """Feature vector (missing as 0) and label of every usable row."""
-    rows = _rows(spark, d)
+    rows = _stored_rows(spark, d)
     return model.feature_matrix(boxscore.player_filter(rows), model.feature_columns(rows))
 
 
