@@ -151,7 +151,9 @@ def ingest_by_config(spark: SparkSession, d: str) -> DataFrame:
 
 def dataset_summary(spark: SparkSession, d: str) -> DataFrame:
     """One-row summary of an ingest: files, rows, usable players and match ids."""
-    files = _files(spark, d)
+    folder = f"{workspace.run_folder(spark, 'summary')}/files"
+    _files(spark, d).write.parquet(folder)
+    files = spark.read.parquet(folder)
     return rankings.dataset_summary(files, boxscore.box_rows(files))
 
 

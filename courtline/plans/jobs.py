@@ -142,7 +142,7 @@ def insights(rows: DataFrame, bundle: model.ModelBundle | None = None, work: str
 
 def report_prompts(requests: DataFrame, match_insights: DataFrame) -> DataFrame:
     resolved = reports.resolve_requests(requests, match_insights)
-    return reports.prompts(reports.report_inputs(resolved)).join(resolved.select("request_id", "found"), "request_id")
+    return reports.prompts(reports.report_inputs(resolved, keep=("found",)), keep=("found",))
 
 
 def report_batch(
