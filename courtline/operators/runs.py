@@ -196,26 +196,36 @@ def quality_gate_report(runs: DataFrame) -> DataFrame:
 MAX_CONFIGS = 10_000
 
 
-def config_threshold_gates(runs: DataFrame, job_configs: DataFrame) -> DataFrame:
-    """Promotion status of every run under each job setting's threshold.
+def settings_array(job_configs: DataFrame, columns: list[str]) -> Column:
+    """The job-settings rows as one literal array of structs.
 
-    The output is by definition one row per (setting, run).  Settings are a
-    small fixed table: its size is checked and it is broadcast, so the run
-    history is scanned once and never shuffled."""
+    Settings are a small fixed table; its size is checked before it is
+    read, and the array lets every row be expanded per setting without a
+    join."""
     n = job_configs.count()
     if n > MAX_CONFIGS:
-        raise ValueError(f"job_configs has {n} rows; at most {MAX_CONFIGS} can be broadcast")
-    configs = job_configs.select("config_id", "min_r2_threshold")
-    return (
-        runs.select("run_id", "test_r2")
-        .join(F.broadcast(configs), how="cross")
-        .select(
-            "config_id",
-            "run_id",
-            "min_r2_threshold",
-            "test_r2",
-            promotion_status(F.col("test_r2"), F.col("min_r2_threshold")).alias("status"),
-        )
+        raise ValueError(f"job_configs has {n} rows; at most {MAX_CONFIGS} are supported")
+    schema = job_configs.select(*columns).schema
+    rows = job_configs.select(*columns).orderBy(columns[0]).collect()
+    structs = [
+        F.struct(*[F.lit(r[c]).cast(schema[c].dataType).alias(c) for c in columns]) for r in rows
+    ]
+    element = ", ".join(f"{f.name}: {f.dataType.simpleString()}" for f in schema.fields)
+    return F.array(*structs) if structs else F.array().cast(f"array<struct<{element}>>")
+
+
+def config_threshold_gates(runs: DataFrame, job_configs: DataFrame) -> DataFrame:
+    """Promotion status of every run under each job setting's threshold:
+    by definition one row per (setting, run), produced by expanding each
+    run over the literal settings array (one scan of the run history, no
+    join, no shuffle)."""
+    configs = settings_array(job_configs, ["config_id", "min_r2_threshold"])
+    return runs.select("run_id", "test_r2", F.inline(configs)).select(
+        "config_id",
+        "run_id",
+        "min_r2_threshold",
+        "test_r2",
+        promotion_status(F.col("test_r2"), F.col("min_r2_threshold")).alias("status"),
     )
 
 

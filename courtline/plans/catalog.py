@@ -135,17 +135,15 @@ def match_ingest_batch(spark: SparkSession, d: str) -> DataFrame:
 
 
 def ingest_by_config(spark: SparkSession, d: str) -> DataFrame:
-    """Box rows per job setting: the ingest is run once and each setting's
-    file-name selector is applied to it (acceptance is a per-file decision,
-    so selecting before or after parsing gives the same rows).  Settings are
-    a small fixed table, size-checked and broadcast."""
-    configs = tables.read_table(spark, d, "job_configs")
-    n = configs.count()
-    if n > runs.MAX_CONFIGS:
-        raise ValueError(f"job_configs has {n} rows; at most {runs.MAX_CONFIGS} can be broadcast")
+    """Box rows per job setting: the ingest is run once and each row is
+    expanded over the settings whose file-name selector it passes
+    (acceptance is a per-file decision, so selecting before or after parsing
+    gives the same rows).  Settings are a small, size-checked literal
+    array, so no join is needed."""
+    configs = runs.settings_array(tables.read_table(spark, d, "job_configs"), ["config_id", "selected_match"])
     rows = _rows(spark, d).drop("stats")
-    cfg = F.broadcast(configs.select("config_id", "selected_match"))
-    joined = rows.join(cfg, landing.selector_matches(rows["source_file"], cfg["selected_match"]))
+    matching = F.filter(configs, lambda c: landing.selector_matches(F.col("source_file"), c["selected_match"]))
+    joined = rows.select("*", F.inline(matching))
     return joined.select("config_id", "source_file", "match_id", "team_key", "row_kind", "row_ord", "name", "possessions", "off_efficiency", "player_impact")
 
 
