@@ -94,7 +94,7 @@ def train(
     n_train, n_test = model.ensure_both_sides(tr)
     scaler = model.fit_scaler(tr.where(F.col("split") == "train"), features)
     data = model.with_vector(tr.withColumn("scaled", scaler.apply(F.col("raw"))))
-    fitted = model.forest(n_trees, max_depth, seed).fit(data.where(F.col("split") == "train"))
+    fitted = model.forest(n_trees, max_depth, seed, model.split_stats_budget(spark)).fit(data.where(F.col("split") == "train"))
     scored = fitted.transform(data)
     q = {r.split: r.r2 for r in model.quality(scored).collect()}
     mae = model.mean_abs_error(scored).collect()[0].mae
