@@ -21,9 +21,9 @@ def variant_type(v: Column) -> Column:
 
 
 def is_numeric(v: Column) -> Column:
-    """True for a JSON number or boolean, false otherwise (null for SQL null)."""
-    t = variant_type(v)
-    return t.isin(*NUMERIC_VARIANT_TYPES) | t.startswith("DECIMAL")
+    """True for a JSON number or boolean, false otherwise (null for SQL null).
+    One type lookup per value: decimals print as ``DECIMAL(p,s)``."""
+    return variant_type(v).rlike("^(" + "|".join(NUMERIC_VARIANT_TYPES) + ")$|^DECIMAL\\(")
 
 
 def as_double(v: Column) -> Column:
