@@ -66,18 +66,11 @@ class LandingLog:
 
 def landing_stream(spark: SparkSession, folder: str, table: str = "match_docs", files_per_batch: int = 1) -> DataFrame:
     """``<folder>/<table>*.parquet`` read as a stream of landings; new
-    parquet files dropped into the folder are picked up as they arrive."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema if _has_file(spark, f"{folder.rstrip('/')}/{table}.parquet") else None
-    reader = spark.readStream.option("pathGlobFilter", f"{table}*.parquet").option("maxFilesPerTrigger", files_per_batch)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(folder)
-
-
-def _has_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    parquet files dropped into the folder are picked up as they arrive.  The
+    schema is taken from the files present when the stream starts."""
+    glob = f"{table}*.parquet"
+    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
+    return spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def run_ingest_stream(
