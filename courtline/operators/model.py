@@ -158,8 +158,11 @@ def ensure_both_sides(rows: DataFrame) -> tuple[int, int]:
     return n_train, n_test
 
 
-def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = FOREST_SEED, memory_mb: int = SPLIT_STATS_MB_MIN) -> RandomForestRegressor:
-    """Bootstrapped regression forest trying every feature at each split."""
+def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = FOREST_SEED, memory_mb: int | None = None) -> RandomForestRegressor:
+    """Bootstrapped regression forest trying every feature at each split.
+    ``memory_mb`` sets the per-task split-statistics budget (see
+    :func:`split_stats_budget`); None keeps MLlib's default."""
+    extra = {} if memory_mb is None else {"maxMemoryInMB": memory_mb}
     return RandomForestRegressor(
         featuresCol="vec",
         labelCol="label",
@@ -170,8 +173,8 @@ def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = FORES
         featureSubsetStrategy="all",
         bootstrap=True,
         subsamplingRate=1.0,
-        maxMemoryInMB=memory_mb,
         cacheNodeIds=True,
+        **extra,
     )
 
 
