@@ -149,11 +149,14 @@ def dataset_summary(files: DataFrame, rows: DataFrame, sample: int = 3) -> DataF
         .unionByName(usable.select(zero.alias("acc"), zero.alias("rej"), zero.alias("r"), F.col("is_player").alias("p"), none.alias("mid"), none.alias("s")))
         .unionByName(ids.select(zero.alias("acc"), zero.alias("rej"), zero.alias("r"), zero.alias("p"), none.alias("mid"), F.col("match_id").alias("s")))
     )
+    def total(c: str):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
     return parts.agg(
-        F.sum("acc").cast("bigint").alias("files_accepted"),
-        F.sum("rej").cast("bigint").alias("files_rejected"),
-        F.sum("r").cast("bigint").alias("rows"),
-        F.sum("p").cast("bigint").alias("player_rows"),
+        total("acc").alias("files_accepted"),
+        total("rej").alias("files_rejected"),
+        total("r").alias("rows"),
+        total("p").alias("player_rows"),
         F.count_distinct("mid").alias("matches"),
         F.sort_array(F.collect_list("s")).alias("sample_match_ids"),
     )
