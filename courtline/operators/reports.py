@@ -209,3 +209,26 @@ def read_reports(spark: SparkSession, path: str) -> DataFrame:
     v = F.col("value")
     text = F.when(v.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(v)
     return raw.select("run_name", "request_id", text.alias("report"))
+
+
+def report_content_check(generated: DataFrame, insights: DataFrame) -> DataFrame:
+    """For every generated report of a known match: whether it names each
+    of the match's top-3 players and quotes both key statistics as they
+    were given in the prompt.  Reports of unknown matches are not checked."""
+    ins = insights.select(
+        F.col("match_id").alias("_mid"),
+        "top3",
+        fixed(F.col("avg_turnovers"), 1).alias("_tov"),
+        fixed(F.col("avg_off_efficiency"), 2).alias("_eff"),
+    )
+    text = F.coalesce(F.col("report"), F.lit(""))
+    j = generated.where(F.col("report").isNotNull()).join(ins, F.col("match_ref") == ins["_mid"])
+    names_ok = F.forall(F.col("top3"), lambda t: F.coalesce(text.contains(t["name"]), F.lit(True)))
+    stats_ok = text.contains(F.col("_tov")) & text.contains(F.col("_eff"))
+    return j.select(
+        "request_id",
+        "match_ref",
+        names_ok.alias("names_present"),
+        stats_ok.alias("stats_present"),
+        (names_ok & stats_ok).alias("ok"),
+    )

@@ -430,6 +430,15 @@ def coaching_report_batch(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def report_content_check(spark: SparkSession, d: str) -> DataFrame:
+    """Whether each generated report names its match's top-3 players and quotes both key statistics."""
+    generated = coaching_report_batch(spark, d)
+    result = trained_model(spark, d)
+    rows = jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest")).rows
+    insights = jobs.insights(rows, result.bundle, workspace.run_folder(spark, "insights"))
+    return reports.report_content_check(generated, insights)
+
+
 def end_to_end_daily_run(spark: SparkSession, d: str, config_id: int = DEFAULT_CONFIG_ID) -> DataFrame:
     """Daily job for one setting: ingest, train, build reports, gate; one summary row."""
     return jobs.daily_run(

@@ -32,3 +32,19 @@ def test_daily_run_gates_on_the_settings_threshold(spark, odd):
 def test_echo_stand_in_keeps_within_token_budget():
     text = reports.echo_completion("Match: 1\nTop players by predicted impact: x\nTeam key statistics: y\n" + "w " * 2000, 0.3, 5)
     assert len(text.split(" ")) <= 5
+
+
+def test_report_content_check_passes_for_the_stand_in(spark, odd):
+    checked = catalog.report_content_check(spark, odd).collect()
+    assert checked and all(r.ok for r in checked)
+
+
+def test_report_content_check_flags_missing_names(spark):
+    # Made-up report texts and insight rows for the test.
+    gen = spark.createDataFrame([(1, "7", "Ana 1.0 0.50"), (2, "7", "nothing")], "request_id bigint, match_ref string, report string")
+    ins = spark.createDataFrame(
+        [("7", [(1, "Ana", 3.0, 1.0, 1.0)], 1.0, 0.5)],
+        "match_id string, top3 array<struct<rank:int,name:string,impact_pred:double,sPoints:double,sReboundsTotal:double>>, avg_turnovers double, avg_off_efficiency double",
+    )
+    got = {r.request_id: (r.names_present, r.stats_present) for r in reports.report_content_check(gen, ins).collect()}
+    assert got == {1: (True, True), 2: (False, False)}
