@@ -18,7 +18,6 @@ repeated rows are encoded each on its own; an empty table stays empty.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -169,13 +168,11 @@ def _column(docs: DataFrame, ranks: str, given: str, made: str, kind: str, run)
     model = read_tokenizer(docs.sparkSession, ranks)
 
     @F.pandas_udf(kind)
-    def convert(batches: Iterator) -> Iterator:
+    def convert(column):
         import pandas as pd
 
-        tables = BpeTables.of(model, True)
-        for column in batches:
-            values = column.tolist()
-            yield pd.Series([x for i in range(0, len(values), 500) for x in run(tables, values[i : i + 500])], dtype=object)
+        tables, values = BpeTables.of(model, True), column.tolist()
+        return pd.Series([x for i in range(0, len(values), 500) for x in run(tables, values[i : i + 500])], dtype=object)
 
     return docs.withColumn(made, convert(F.col(given)))
 
