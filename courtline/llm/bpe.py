@@ -18,9 +18,10 @@ repeated rows are encoded each on its own; an empty table stays empty.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from courtline.llm.tokens import PartEncoder, read_tokenizer
 
@@ -163,25 +164,30 @@ class BpeTables(PartEncoder):
         return [by_doc.get(i, b"") for i in range(len(texts))]
 
 
-def _column(docs: DataFrame, ranks: str, given: str, made: str, kind: str, run) -> DataFrame:
-    """``docs`` with ``made``, worked out from ``given`` in blocks of rows."""
+def _column(docs: DataFrame, ranks: str, given: str, made: str, run) -> DataFrame:
+    """``docs`` with the binary column ``made``, worked out from ``given`` in
+    blocks of rows."""
     model = read_tokenizer(docs.sparkSession, ranks)
 
-    @F.pandas_udf(kind)
-    def convert(column):
-        import pandas as pd
+    def convert(batches: Iterator) -> Iterator:
+        import pyarrow as pa
 
-        tables, values = BpeTables.of(model, True), column.tolist()
-        return pd.Series([x for i in range(0, len(values), 500) for x in run(tables, values[i : i + 500])], dtype=object)
+        tables = BpeTables.of(model, True)
+        for batch in batches:
+            for low in range(0, batch.num_rows, 500):
+                some = batch.slice(low, 500)
+                values = run(tables, some.column(place).to_pylist())
+                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(values, pa.binary())], names)
 
-    return docs.withColumn(made, convert(F.col(given)))
+    place, names = docs.columns.index(given), [*docs.columns, made]
+    return docs.mapInArrow(convert, StructType([*docs.schema.fields, StructField(made, BinaryType())]))
 
 
 def encode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` (little-endian unsigned 32-bit)."""
-    return _column(docs, ranks, text, ids, "binary", BpeTables.encode)
+    return _column(docs, ranks, text, ids, BpeTables.encode)
 
 
 def decode(docs: DataFrame, ranks: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that ``ids`` stand for."""
-    return _column(docs, ranks, ids, decoded, "binary", lambda tables, values: tables.decode([v or b"" for v in values]))
+    return _column(docs, ranks, ids, decoded, lambda tables, values: tables.decode([v or b"" for v in values]))

@@ -28,6 +28,7 @@ document; rows without an id have no class; an empty table gives no classes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,19 @@ def _mix(x):
     return x ^ (x >> np.uint64(31))
 
 
+@lru_cache(maxsize=4)
+def _powers(n: int):
+    """The first ``n`` powers of ``_BASE`` and of its inverse, modulo 2**64."""
+    import numpy as np
+
+    found = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        factors = np.full(n, base, dtype=np.uint64)
+        factors[0] = 1
+        found.append(np.cumprod(factors, dtype=np.uint64))
+    return found
+
+
 def word_hashes(texts: list[bytes]):
     """Hashes of all words of ``texts``, and how many each text has.
 
@@ -66,13 +80,8 @@ def word_hashes(texts: list[bytes]):
     gap = (data == 32) | ((data >= 9) & (data <= 13))
     edges = np.diff(gap.astype(np.int8))
     starts, ends = np.flatnonzero(edges == -1) + 1, np.flatnonzero(edges == 1) + 1
-    power = np.full(len(data), _BASE, dtype=np.uint64)
-    power[0] = 1
-    power = np.cumprod(power, dtype=np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power, dtype=np.uint64)])
-    back = np.full(len(data), pow(_BASE, -1, 1 << 64), dtype=np.uint64)
-    back[0] = 1
-    back = np.cumprod(back, dtype=np.uint64)
+    power, back = _powers(1 << (len(data) - 1).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], dtype=np.uint64)])
     limits = np.cumsum([0] + [len(t) + 1 for t in texts]) + 1
     return _mix((sums[ends] - sums[starts]) * back[starts]), np.diff(np.searchsorted(starts, limits))
 
@@ -147,9 +156,11 @@ def _sketch(batches: Iterator) -> Iterator:
     schema = pa.schema([("id", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("bands", pa.list_(pa.int64()))])
     for batch in batches:
         for ids, texts in _blocks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            own = [(i, s) for i, s in zip(ids, shingles(texts)) if len(s)]
+            found = list(zip(ids, shingles(texts)))
+            if rest := [i for i, s in found if not len(s)]:
+                yield pa.RecordBatch.from_arrays([pa.array(rest, pa.int64()), *(pa.nulls(len(rest), f.type) for f in list(schema)[1:])], schema=schema)
+            own = [(i, s) for i, s in found if len(s)]
             if not own:
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *(pa.nulls(len(ids), f.type) for f in list(schema)[1:])], schema=schema)
                 continue
             counted = [np.unique(s, return_counts=True) for _, s in own]
             winners = signatures([e for e, _ in counted], [w for _, w in counted], BANDS * ROWS).reshape(-1, BANDS, ROWS)
@@ -167,8 +178,6 @@ def _sketch(batches: Iterator) -> Iterator:
                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(own) * BANDS + 1, BANDS), pa.int32()), pa.array(band.reshape(-1).view(np.int64))),
             ]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
-            if rest := [i for i, s in zip(ids, shingles(texts)) if not len(s)]:
-                yield pa.RecordBatch.from_arrays([pa.array(rest, pa.int64()), *(pa.nulls(len(rest), f.type) for f in list(schema)[1:])], schema=schema)
 
 
 def _shingle_sets(batches: Iterator) -> Iterator:
