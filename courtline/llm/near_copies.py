@@ -13,9 +13,10 @@ similarity of 0.8 or more; a class is what links connect.
 3. Texts that agree on a whole band of registers are candidates.
 4. Candidates are verified on their full shingle sets.  In a band's bucket all
    texts are compared with one of them; those that end up in one class need no
-   further comparison.  That is repeated with other texts of the bucket, and
-   what is still apart is compared pair by pair.  So a large group of copies
-   costs a few comparisons a text, and no link between classes is left out.
+   further comparison.  Two more follow, then four, and so on, until a bucket
+   is one class or all its texts have had their turn.  So a large group of
+   copies costs a few comparisons a text, and no link between classes is left
+   out.
 
 With 30 bands of 6 registers, a pair of similarity 0.8 meets in some band with
 a probability of 0.9998.
@@ -32,14 +33,15 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from courtline.plans.workspace import run_folder
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 6
-#: Rounds of comparing each bucket with one of its texts.
-ROUNDS = 8
+#: Buckets of so many texts are compared pair by pair at once.
+SMALL = 4
 #: Texts hashed together, and their bytes.
 BLOCK_DOCS, BLOCK_BYTES = 256, 1 << 20
 
@@ -246,26 +248,23 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     candidates = texts.join(labels.select("id"), "id", "left_semi").dropDuplicates(["id"])
     sets = tables.keep(candidates.mapInArrow(_shingle_sets, "id long, shingles array<long>"))
 
-    for turn in range(ROUNDS + 1):
-        # Buckets whose texts aren't all in one class yet.
+    turn = 0
+    while True:
         placed = members.join(labels, "id")
         apart = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low <> high")
-        open_buckets = tables.keep(placed.join(apart.select("bucket", "n"), "bucket"))
-        size = open_buckets.agg(F.count("*"), F.sum(F.col("n") - 1)).first()
-        if not size[0]:
-            break
-        one = F.struct("id", "label")
-        # Few pairs are left, or what is apart has stayed so: compare all of them.
-        last = turn == ROUNDS or size[1] <= 4 * size[0]
-        other = open_buckets.select("bucket", F.col("id").alias("x"), F.col("label").alias("x_label"))
-        if not last:
-            chosen = open_buckets.groupBy("bucket").agg(F.min_by(one, F.xxhash64("id", F.lit(turn))).alias("one"))
-            other = chosen.select("bucket", F.col("one.id").alias("x"), F.col("one.label").alias("x_label"))
-        pairs = open_buckets.join(other, "bucket").where("label <> x_label").select("x", "x_label", F.col("id").alias("y"), F.col("label").alias("y_label"))
-        found = _alike(pairs.where("x < y" if last else "x <> y").distinct(), sets)
-        labels = connect(tables, labels, found.toDF("x", "y"))
-        if last:
+        order = Window.partitionBy("bucket").orderBy(F.xxhash64("id", F.lit(turn)), "id")
+        members = tables.keep(placed.join(apart.select("bucket", "n"), "bucket"))
+        if members.isEmpty():
             break
+        # So many texts of each open bucket are compared with all others in it and are then done.
+        done = F.when(F.col("n") <= SMALL, F.col("n")).otherwise(1 << turn)
+        first = members.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= done)
+        first = tables.keep(first.select("bucket", F.col("id").alias("x"), F.col("label").alias("x_label")))
+        pairs = members.join(first, "bucket").where("label <> x_label")
+        pairs = pairs.select(F.least("x", "id").alias("x"), F.greatest("x", "id").alias("y"), F.least("x_label", "label").alias("x_label"), F.greatest("x_label", "label").alias("y_label"))
+        labels = connect(tables, labels, _alike(pairs.distinct(), sets).toDF("x", "y"))
+        members = members.join(first.select("bucket", F.col("x").alias("id")), ["bucket", "id"], "left_anti").select("bucket", "id")
+        turn += 1
 
     lowest = labels.groupBy("label").agg(F.min("id").alias("class_id"))
     near = labels.join(lowest, "label").select(F.col("id").alias("first_id"), "class_id")
