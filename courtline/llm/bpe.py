@@ -174,8 +174,8 @@ def _column(docs: DataFrame, ranks: str, given: str, made: str, run) -> DataFram
 
         tables = BpeTables.of(model, True)
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                some = batch.slice(low, 500)
+            for low in range(0, batch.num_rows, 250):
+                some = batch.slice(low, 250)
                 values = run(tables, some.column(place).to_pylist())
                 yield pa.RecordBatch.from_arrays([*some.columns, pa.array(values, pa.binary())], names)
 

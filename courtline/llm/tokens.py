@@ -14,7 +14,7 @@ import re
 from pyspark.sql import SparkSession
 
 #: Parts remembered per worker, about 200 bytes each, and the longest such part.
-MAX_PARTS = 1_000_000
+MAX_PARTS = 500_000
 MAX_PART_CHARS = 64
 
 #: Characters on which Python and the tokenizers disagree whether they are white space.
