@@ -18,7 +18,7 @@ repeated rows are encoded each on its own; an empty table stays empty.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -151,11 +151,12 @@ class BpeTables(PartEncoder):
             done.update(zip(new[i : i + WORDS_PER_QUERY], self._contract(new[i : i + WORDS_PER_QUERY])))
         return [b"".join([done[w] for w in words]) for words in split]
 
-    def decode(self, texts: list[bytes]) -> list[bytes]:
+    def decode(self, texts: list[bytes | None]) -> list[bytes]:
         """The bytes of each text, given its little-endian 32-bit ids."""
         import numpy as np
         import pyarrow as pa
 
+        texts = [t or b"" for t in texts]
         sizes = np.array([len(t) // 4 for t in texts], dtype=np.int64)
         tokens = np.frombuffer(b"".join(texts), dtype="<u4").astype(np.int32)
         self.db.register("tokens", pa.table({"doc": np.repeat(np.arange(len(texts)), sizes), "pos": np.arange(len(tokens)), "token": tokens}))
@@ -164,9 +165,9 @@ class BpeTables(PartEncoder):
         return [by_doc.get(i, b"") for i in range(len(texts))]
 
 
-def _column(docs: DataFrame, ranks: str, given: str, made: str, run) -> DataFrame:
-    """``docs`` with the binary column ``made``, worked out from ``given`` in
-    blocks of rows."""
+def _columns(docs: DataFrame, ranks: str, given: str, steps: list[tuple[str, Callable]]) -> DataFrame:
+    """``docs`` with a binary column for each step, worked out from the one
+    before it (from ``given`` at first) in blocks of rows by one worker."""
     model = read_tokenizer(docs.sparkSession, ranks)
 
     def convert(batches: Iterator) -> Iterator:
@@ -176,18 +177,26 @@ def _column(docs: DataFrame, ranks: str, given: str, made: str, run) -> DataFram
         for batch in batches:
             for low in range(0, batch.num_rows, 250):
                 some = batch.slice(low, 250)
-                values = run(tables, some.column(place).to_pylist())
-                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(values, pa.binary())], names)
+                values, made = some.column(place).to_pylist(), []
+                for _, run in steps:
+                    values = run(tables, values)
+                    made.append(pa.array(values, pa.binary()))
+                yield pa.RecordBatch.from_arrays([*some.columns, *made], names)
 
-    place, names = docs.columns.index(given), [*docs.columns, made]
-    return docs.mapInArrow(convert, StructType([*docs.schema.fields, StructField(made, BinaryType())]))
+    place, names = docs.columns.index(given), [*docs.columns, *(name for name, _ in steps)]
+    return docs.mapInArrow(convert, StructType([*docs.schema.fields, *(StructField(name, BinaryType()) for name, _ in steps)]))
 
 
 def encode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` (little-endian unsigned 32-bit)."""
-    return _column(docs, ranks, text, ids, BpeTables.encode)
+    return _columns(docs, ranks, text, [(ids, BpeTables.encode)])
 
 
 def decode(docs: DataFrame, ranks: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that ``ids`` stand for."""
-    return _column(docs, ranks, ids, decoded, lambda tables, values: tables.decode([v or b"" for v in values]))
+    return _columns(docs, ranks, ids, [(decoded, BpeTables.decode)])
+
+
+def round_trip(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``encode`` and ``decode`` in one pass."""
+    return _columns(docs, ranks, text, [(ids, BpeTables.encode), (decoded, BpeTables.decode)])

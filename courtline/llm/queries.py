@@ -82,7 +82,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded by byte-level BPE and decoded again."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken")
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    return bpe.round_trip(docs, ranks).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2(_decimals("ids"), 256).alias("ids_sha256"),
