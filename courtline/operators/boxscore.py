@@ -26,7 +26,11 @@ from pyspark.sql import functions as F
 from ..functions import metrics, names, values
 from ..sources import landing
 
-ORDERED_PLAYERS_SCHEMA = "struct<tm: map<string, struct<pl: map<string, variant>>>>"
+#: Team "1" alone is typed, so another team that is no object can't spoil it.
+FIRST_TEAM_SCHEMA = "struct<tm: struct<`1`: struct<pl: map<string, variant>>>>"
+#: For other teams: each team's JSON text, parsed on its own.
+TEAM_TEXTS_SCHEMA = "struct<tm: map<string, string>>"
+TEAM_SCHEMA = "struct<pl: map<string, variant>>"
 DEFAULT_TEAM_KEYS = ("1",)
 REASONS = ("malformed", "no_team", "no_players", "no_name", "missing_stat")
 
@@ -50,12 +54,10 @@ def _players(pl: Column) -> Column:
 
 
 def _team(team_v: Column, ordered_pl: Column, key: Column) -> Column:
-    """Team struct from its variant value and its document-order players.
-    The ordered parse is authoritative; the key-sorted variant map is only
-    a fallback for documents whose other parts defeat the typed parse."""
+    """Team struct from its variant value and its document-order players."""
     team_obj = values.as_object(team_v)
     sorted_pl = values.as_object(F.try_element_at(team_obj, F.lit("pl")))
-    pl = F.when(sorted_pl.isNotNull(), F.coalesce(ordered_pl, sorted_pl))
+    pl = F.when(sorted_pl.isNotNull(), ordered_pl)
     return F.struct(
         key.alias("team_key"),
         team_v.isNotNull().alias("present"),
@@ -93,29 +95,33 @@ def parse_documents(files: DataFrame, team_keys: Sequence[str] | None = DEFAULT_
     and then referenced as a column."""
     keep = list(keep)
     body = F.col("body")
-    # Text after the closing brace, which the VARIANT parser tolerates, also
-    # makes a body something other than one JSON object.
+    # The VARIANT parser tolerates text after the closing brace.  As the only
+    # item of an array, a body must be one object and nothing else.
+    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    all_teams = None if team_keys is not None and tuple(team_keys) == DEFAULT_TEAM_KEYS else F.from_json(body, TEAM_TEXTS_SCHEMA)["tm"]
     step1 = files.select(
         "source_file",
         *keep,
         F.try_parse_json(body).alias("_v"),
-        F.from_json(body, ORDERED_PLAYERS_SCHEMA)["tm"].alias("_otm"),
-        body.rlike(r"\}\s*$").alias("_closed"),
+        F.from_json(body, FIRST_TEAM_SCHEMA)["tm"]["1"]["pl"].alias("_t1pl"),
+        (F.lit(None).cast("map<string,string>") if all_teams is None else all_teams).alias("_otm"),
+        (single & body.rlike(r"\}\s*$")).alias("_closed"),
     )
-    step2 = step1.select("source_file", *keep, "_closed", values.as_object(F.col("_v")).alias("_top"), "_otm")
+    step2 = step1.select("source_file", *keep, "_closed", values.as_object(F.col("_v")).alias("_top"), "_otm", "_t1pl")
     bad = F.col("_top").isNull() | ~F.col("_closed")
     step3 = step2.select(
-        "source_file", *keep, bad.alias("_bad"), values.as_object(F.try_element_at(F.col("_top"), F.lit("tm"))).alias("_tm"), "_otm"
+        "source_file", *keep, bad.alias("_bad"), values.as_object(F.try_element_at(F.col("_top"), F.lit("tm"))).alias("_tm"), "_otm", "_t1pl"
     )
-    tm, otm = F.col("_tm"), F.col("_otm")
+    tm = F.col("_tm")
+    ordered = lambda k: F.from_json(F.try_element_at(F.col("_otm"), k), TEAM_SCHEMA)["pl"]
     step4 = step3.select(
-        "source_file", *keep, "_bad", "_tm", "_otm", F.try_element_at(tm, F.lit("1")).alias("_t1v"), F.try_element_at(otm, F.lit("1"))["pl"].alias("_t1pl")
+        "source_file", *keep, "_bad", "_tm", "_otm", F.try_element_at(tm, F.lit("1")).alias("_t1v"), "_t1pl"
     )
     step5 = step4.select("source_file", *keep, "_bad", "_tm", "_otm", _team(F.col("_t1v"), F.col("_t1pl"), F.lit("1")).alias("_t1"))
     if team_keys is None:
-        extra = F.transform(F.array_sort(F.map_keys(tm)), lambda k: _team(F.try_element_at(tm, k), F.try_element_at(otm, k)["pl"], k))
+        extra = F.transform(F.array_sort(F.map_keys(tm)), lambda k: _team(F.try_element_at(tm, k), ordered(k), k))
     elif tuple(team_keys) != ("1",):
-        extra = F.array(*[_team(F.try_element_at(tm, F.lit(k)), F.try_element_at(otm, F.lit(k))["pl"], F.lit(k)) for k in team_keys])
+        extra = F.array(*[_team(F.try_element_at(tm, F.lit(k)), ordered(F.lit(k)), F.lit(k)) for k in team_keys])
     else:
         extra = None
     cols = ["source_file", *keep, _reason(F.col("_bad"), F.col("_t1")).alias("reason"), "_t1"]
@@ -131,13 +137,11 @@ def parse_documents(files: DataFrame, team_keys: Sequence[str] | None = DEFAULT_
 def resolve_files(match_docs: DataFrame, team_keys: Sequence[str] | None = DEFAULT_TEAM_KEYS, keep_body: bool = False) -> DataFrame:
     """Current version of every admissible file, parsed.
 
-    Landings are hash-partitioned by ``source_file`` once, parsed in
-    parallel on every partition, and reduced to the newest landing per file
-    by an aggregation that reuses that partitioning (no second exchange).
-    The aggregation also keeps filters on ``reason`` from being pushed into
-    the parse.  ``teams`` is null for rejected files.
+    Every landing is parsed where it is read; what is shuffled by
+    ``source_file`` to find the newest one are the parsed documents, a
+    fraction of the bodies.  ``teams`` is null for rejected files.
     Columns: source_file, landed_at, landings, reason, teams (and body)."""
-    adm = landing.admissible_landings(match_docs).select("source_file", "landed_at", "body").repartition("source_file")
+    adm = landing.spread(landing.admissible_landings(match_docs).select("source_file", "landed_at", "body"))
     keep = ["landed_at", "body"] if keep_body else ["landed_at"]
     parsed = parse_documents(adm, team_keys, keep=keep)
     return landing.latest_per_file(parsed, ["reason", "teams"] + (["body"] if keep_body else []))

@@ -33,7 +33,6 @@ TEST_BOUNDARY = "33333333"  # 0x33333333 / 0x100000000 = 20% of the MD5 range
 N_TREES = 100
 MAX_DEPTH = 10
 FOREST_SEED = 42
-MAX_FEATURES = 10_000
 # Bounds of the per-task memory for split statistics of one pass over the
 # data.  Lower values mean more passes, not a different forest.
 SPLIT_STATS_MB_MIN = 16
@@ -68,9 +67,7 @@ def feature_columns(rows: DataFrame, include_shirt: bool = False) -> list[str]:
     then ``off_efficiency`` and ``possessions``.  Text fields are never
     features; ``include_shirt`` adds the shirt number read as a number."""
     keys = rows.select(F.explode(F.map_keys("stats")).alias("k")).distinct()
-    found = [r.k for r in keys.limit(MAX_FEATURES + 1).collect()]
-    if len(found) > MAX_FEATURES:
-        raise ValueError(f"more than {MAX_FEATURES} distinct statistic keys; not a feature schema")
+    found = [r.k for r in keys.collect()]  # the statistic vocabulary
     return sorted(found) + list(DERIVED_FEATURES) + ([SHIRT_FEATURE] if include_shirt else [])
 
 

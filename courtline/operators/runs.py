@@ -193,18 +193,11 @@ def quality_gate_report(runs: DataFrame) -> DataFrame:
     )
 
 
-MAX_CONFIGS = 10_000
-
-
 def settings_array(job_configs: DataFrame, columns: list[str]) -> Column:
     """The job-settings rows as one literal array of structs.
 
-    Settings are a small fixed table; its size is checked before it is
-    read, and the array lets every row be expanded per setting without a
+    Settings are a small fixed table, and the array lets every row be expanded per setting without a
     join."""
-    n = job_configs.count()
-    if n > MAX_CONFIGS:
-        raise ValueError(f"job_configs has {n} rows; at most {MAX_CONFIGS} are supported")
     schema = job_configs.select(*columns).schema
     rows = job_configs.select(*columns).orderBy(columns[0]).collect()
     structs = [

@@ -234,10 +234,9 @@ def sink_merged_table(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_matches(spark: SparkSession, d: str) -> DataFrame:
-    """Per-match wide tables with differing columns stacked by column name."""
-    # The result is materialized with checkpoint(), which needs the shared folder.
-    workspace.shared_root(spark)
-    return exports.merge_by_key_sets(spark, _rows(spark, d))
+    """One wide table of all matches, a column for every statistic key of any."""
+    rows = jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "merge")).rows
+    return exports.merge_tables(rows)
 
 
 # ---- model -----------------------------------------------------------------

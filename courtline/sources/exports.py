@@ -4,17 +4,16 @@ reading exported CSV back.
 The box-score table keeps statistics in a map, which keeps the ingest
 schema fixed.  Exchange formats want one column per statistic; those wide
 tables are built here.  Statistic keys may differ only by case
-(``sPoints`` next to ``spoints``), so widening runs with case-sensitive
-column resolution.
+(``sPoints`` next to ``spoints``): the CSV headers keep them as they are,
+tables give the later ones another name.
 """
 
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import metrics
@@ -23,7 +22,6 @@ LEAD_COLUMNS = ["source_file", "match_id", "team_key", "row_kind", "row_ord", "t
 TAIL_COLUMNS = ["possessions", "off_efficiency", "player_impact"]
 TEXT_COLUMNS = ("source_file", "match_id", "team_key", "row_kind", "team", "name", "shirt")
 PARTITION_COLUMN = "match"
-MAX_HEADERS = 10_000
 
 
 @contextlib.contextmanager
@@ -36,9 +34,28 @@ def case_sensitive(spark: SparkSession) -> Iterator[None]:
         spark.conf.set("spark.sql.caseSensitive", old)
 
 
-def widen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Box-score rows with one double column per statistic key."""
-    return rows.select(*LEAD_COLUMNS, *[metrics.stat(F.col("stats"), k).alias(k) for k in keys], *TAIL_COLUMNS)
+def column_names(keys: Iterable[str]) -> dict[str, str]:
+    """A column name for every key, no two equal when case is ignored.
+
+    Of keys that differ only by case, the first in code point order keeps its
+    name; the others get ``_2``, ``_3`` and so on."""
+    named: dict[str, str] = {}
+    taken = {k.lower() for k in keys}
+    seen: set[str] = set()
+    for key in sorted(keys):
+        name, n = key, 2
+        while name.lower() in seen or (n > 2 and name.lower() in taken):
+            name, n = f"{key}_{n}", n + 1
+        seen.add(name.lower())
+        named[key] = name
+    return named
+
+
+def widen(rows: DataFrame, keys: Iterable[str], named: dict[str, str] | None = None) -> DataFrame:
+    """Box-score rows with one double column per statistic key, called as in
+    ``named`` if given."""
+    stats = [metrics.stat(F.col("stats"), k).alias(named[k] if named else k) for k in keys]
+    return rows.select(*LEAD_COLUMNS, *stats, *TAIL_COLUMNS)
 
 
 def key_signatures(rows: DataFrame) -> DataFrame:
@@ -48,13 +65,9 @@ def key_signatures(rows: DataFrame) -> DataFrame:
 
 
 def signature_groups(rows: DataFrame) -> list[list[str]]:
-    """Distinct key sets over all match ids.  This is schema metadata: each
-    set is bounded by the statistic vocabulary, and the number of distinct
-    sets is checked."""
-    sigs = key_signatures(rows).select("keys").distinct().limit(MAX_HEADERS + 1).collect()
-    if len(sigs) > MAX_HEADERS:
-        raise ValueError(f"more than {MAX_HEADERS} distinct column sets")
-    return [list(r.keys) for r in sigs]
+    """Distinct key sets over all match ids: metadata of the documents'
+    vocabulary, not rows."""
+    return [list(r["keys"]) for r in key_signatures(rows).select("keys").distinct().collect()]
 
 
 def write_match_csv(spark: SparkSession, rows: DataFrame, path: str) -> None:
@@ -90,83 +103,57 @@ def _write_groups(spark: SparkSession, tagged: DataFrame, groups: list[list[str]
             )
 
 
-def csv_data_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Data lines of exported CSV (headers dropped) with their first five
-    fields, parsed CSV-aware."""
-    lines = spark.read.text(path)
-    lead = "source_file string, match_id string, team_key string, row_kind string, row_ord string"
-    parsed = lines.select(F.from_csv("value", lead).alias("r")).select("r.*")
-    return parsed.where(F.col("source_file") != "source_file").select(
-        "match_id", "source_file", "team_key", F.col("row_ord").cast("int").alias("row_ord")
+def _cells(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Every line of exported CSV as text cells ``c0, c1, ...``, headers
+    included.  A line break inside a quoted cell doesn't end the line."""
+    return (
+        spark.read.schema(", ".join(f"c{i} string" for i in range(width)))
+        .option("multiLine", True)
+        .option("recursiveFileLookup", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
     )
 
 
-def csv_headers(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """(file, header fields) of every exported CSV file."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("f"), "value")
-    heads = lines.where(F.col("value").startswith("source_file,")).select("f", "value")
-    out = []
-    for r in heads.collect():
-        out.append((r.f, r.value.split(",")))
-    return out
+def csv_data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Data lines of exported CSV (headers dropped) with their keys."""
+    data = _cells(spark, path, len(LEAD_COLUMNS)).where(F.col("c0") != LEAD_COLUMNS[0])
+    return data.select(F.col("c1").alias("match_id"), F.col("c0").alias("source_file"), F.col("c2").alias("team_key"), F.col("c4").cast("int").alias("row_ord"))
 
 
 def read_match_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read exported CSV back into typed rows, each file by its own header.
 
-    Files are grouped by header; each group is one CSV scan with that
-    header's columns, and the groups are stacked by column name.  Text
-    columns stay text (``match_id`` ``2024`` and shirt ``N/A`` included),
-    ``row_ord`` is an integer and every other column a double, with empty
-    cells and ``N/A`` as null."""
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for f, header in csv_headers(spark, path):
-        groups.setdefault(tuple(header), []).append(f)
-    if len(groups) > MAX_HEADERS:
-        raise ValueError(f"more than {MAX_HEADERS} distinct CSV headers")
-    with case_sensitive(spark):
-        tables = []
-        for header, files in groups.items():
-            schema = ", ".join(f"`{c}` string" for c in header)
-            raw = (
-                spark.read.schema(schema)
-                .option("header", True)
-                .option("enforceSchema", True)
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False)
-                .csv(files)
-            )
-            typed = []
-            for c in header:
-                if c in TEXT_COLUMNS:
-                    typed.append(F.col(f"`{c}`"))
-                elif c == "row_ord":
-                    typed.append(F.col(c).cast("int").alias(c))
-                else:
-                    typed.append(F.when(F.col(f"`{c}`") != "N/A", F.col(f"`{c}`").try_cast("double")).alias(c))
-            tables.append(raw.select(*typed))
-        # Materialized while case-sensitive resolution is on: the result keeps
-        # keys that differ only by case as separate columns.
-        return merge_tables(tables).checkpoint(eager=True)
-
-
-def merge_tables(tables: Sequence[DataFrame]) -> DataFrame:
-    """Union-all of tables whose columns differ, aligned by exact name; a
-    column missing from a table is null in its rows."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
-
-
-def merge_by_key_sets(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Stack one wide table per distinct key set into a single table: the
-    per-match tables of the export, merged by column name."""
-    sig = key_signatures(rows)
-    tagged = rows.join(sig, "match_id")
-    with case_sensitive(spark):
-        tables = [
-            widen(tagged.where(F.col("keys") == F.array(*[F.lit(k) for k in keys])).drop("keys"), keys)
-            for keys in signature_groups(rows)
-        ]
-        return merge_tables(tables).checkpoint(eager=True)
+    All files are read by one scan; the header of each is joined to its lines
+    by the file's path.  Text columns stay text (``match_id`` ``2024`` and
+    shirt ``N/A`` included), ``row_ord`` is an integer and every other column a
+    double, with empty cells and ``N/A`` as null.  Columns are called as
+    ``column_names`` says."""
+    heads = spark.read.option("recursiveFileLookup", True).text(path).where(F.col("value").startswith(f"{LEAD_COLUMNS[0]},{LEAD_COLUMNS[1]},"))
+    headers = [r["h"] for r in heads.select(F.split("value", ",").alias("h")).distinct().collect()]  # the statistic vocabulary
+    width = max(map(len, headers), default=len(LEAD_COLUMNS))
+    lines = _cells(spark, path, width).select(F.col("_metadata.file_path").alias("file"), F.array(*[f"c{i}" for i in range(width)]).alias("cells"))
+    names = lines.where(F.col("cells")[0] == LEAD_COLUMNS[0]).select("file", F.filter("cells", lambda c: c.isNotNull()).alias("names"))
+    data = lines.where(F.col("cells")[0] != LEAD_COLUMNS[0]).join(names, "file")
+    cell = data.select(F.map_from_arrays("names", F.slice("cells", F.lit(1), F.size("names"))).alias("cell"))
+
+    def typed(key: str) -> Column:
+        text = F.try_element_at(F.col("cell"), F.lit(key))
+        if key in TEXT_COLUMNS:
+            return text
+        return text.cast("int") if key == "row_ord" else F.when(text != "N/A", text.try_cast("double"))
+
+    keys = {k for header in headers for k in header} - {*LEAD_COLUMNS, *TAIL_COLUMNS}
+    named = column_names(keys)
+    return cell.select(*[typed(k).alias(named.get(k, k)) for k in [*LEAD_COLUMNS, *sorted(keys), *TAIL_COLUMNS]])
+
+
+def merge_tables(rows: DataFrame) -> DataFrame:
+    """All match ids in one wide table: a column for every statistic key of
+    any of them, null where a match id lacks the key (see ``column_names``)."""
+    keys = [r["k"] for r in rows.select(F.explode(F.map_keys("stats")).alias("k")).distinct().orderBy("k").collect()]  # the statistic vocabulary
+    return widen(rows, keys, column_names(keys))
 
 
 def write_merged_table(rows: DataFrame, path: str) -> None:

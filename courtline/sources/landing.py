@@ -29,6 +29,13 @@ def admissible_landings(match_docs: DataFrame) -> DataFrame:
     return match_docs.where(is_admissible())
 
 
+def spread(landings: DataFrame) -> DataFrame:
+    """Landings as they are, unless the scan has fewer tasks than there are
+    cores: a small table in one file is then dealt to all of them."""
+    cores = landings.sparkSession.sparkContext.defaultParallelism
+    return landings if landings.rdd.getNumPartitions() >= cores else landings.repartition(cores)
+
+
 def latest_per_file(landings: DataFrame, payload: list[str]) -> DataFrame:
     """One row per ``source_file``: its newest ``landed_at``, the payload
     columns of that landing and ``landings``, the row count of the name.

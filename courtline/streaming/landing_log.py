@@ -64,13 +64,15 @@ class LandingLog:
         return self.spark.read.parquet(f"{self.folder}/current/box_rows"), self.spark.read.parquet(f"{self.folder}/current/rejects")
 
 
-def landing_stream(spark: SparkSession, folder: str, table: str = "match_docs", files_per_batch: int = 1) -> DataFrame:
-    """``<folder>/<table>*.parquet`` read as a stream of landings; new
-    parquet files dropped into the folder are picked up as they arrive.  The
-    schema is taken from the files present when the stream starts."""
-    glob = f"{table}*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    return spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def landing_stream(spark: SparkSession, folder: str, table: str = "match_docs", files_per_batch: int | None = None) -> DataFrame:
+    """``<folder>/<table>*.parquet``, files or folders of part files, read as
+    a stream of landings; new files are picked up as they arrive.  The schema
+    is taken from the files present when the stream starts.
+    ``files_per_batch`` bounds a micro-batch; by default it takes all that is
+    there."""
+    path = f"{folder.rstrip('/')}/{table}*.parquet"
+    stream = spark.readStream.schema(spark.read.parquet(path).schema)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(path)
 
 
 def run_ingest_stream(
@@ -81,11 +83,13 @@ def run_ingest_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the ingest stream: every micro-batch of admissible landings
-    becomes one log segment named by its batch id.  Progress lives in
-    ``checkpoint``, so a restart resumes after the last committed batch."""
+    becomes one log segment named by its batch id, and the stored tables are
+    brought up to date.  Progress lives in ``checkpoint``, so a restart resumes
+    after the last committed batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log.append(landing.admissible_landings(batch), batch_id)
+        log.materialize()
 
     writer = landings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -95,8 +99,8 @@ def run_ingest_stream(
 def apply_in_batches(landings: DataFrame, log: LandingLog, cutoffs: Sequence) -> None:
     """Apply landings in landed_at order as batches: batch i holds the
     landings after cut-off i-1 up to cut-off i; the last batch takes the
-    rest.  Segment ids are the batch positions, so re-applying a batch
-    replaces its own segment."""
+    rest.  A segment is named by the landings it holds, so re-applying a batch
+    replaces its own segment and later calls add to earlier ones."""
     adm = landing.admissible_landings(landings)
     bounds = [None, *sorted(cutoffs), None]
     for i in range(len(bounds) - 1):
@@ -106,4 +110,8 @@ def apply_in_batches(landings: DataFrame, log: LandingLog, cutoffs: Sequence) ->
             cond = cond & (F.col("landed_at") > F.lit(lo).cast("timestamp"))
         if hi is not None:
             cond = cond & (F.col("landed_at") <= F.lit(hi).cast("timestamp"))
-        log.append(adm.where(cond), i)
+        batch = adm.where(cond)
+        one = F.xxhash64("source_file", "landed_at").cast("decimal(38,0)")
+        held = batch.agg(F.sum(one).alias("sum"), F.min("landed_at").alias("from"), F.max("landed_at").alias("to")).first()
+        if held["from"] is not None:
+            log.append(batch, f"landed-{held['from']:%Y%m%dT%H%M%S}-{held['to']:%Y%m%dT%H%M%S}-{int(held['sum']) & (1 << 64) - 1:016x}")
