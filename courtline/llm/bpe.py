@@ -73,11 +73,11 @@ WITH RECURSIVE state(word, pos, token, size, step) AS (
         ), least AS (
             SELECT word, min(merged) AS merged FROM pairs GROUP BY word
         ), places AS (
-            SELECT *, row_number() OVER w AS nth, lag(next_pos) OVER w IS NOT DISTINCT FROM pos AS overlaps
+            SELECT *, row_number() OVER w AS nth, lag(next_pos) OVER w IS NOT DISTINCT FROM pos AS follows
             FROM pairs JOIN least USING (word, merged) WINDOW w AS (PARTITION BY word ORDER BY pos)
         ), taken AS MATERIALIZED (
             SELECT * FROM (
-                SELECT *, nth - max(CASE WHEN NOT overlaps THEN nth END) OVER (PARTITION BY word ORDER BY pos) AS in_row FROM places
+                SELECT *, nth - max(CASE WHEN NOT follows THEN nth END) OVER (PARTITION BY word ORDER BY pos) AS in_row FROM places
             ) WHERE in_row % 2 = 0
         )
         SELECT s.word, s.pos, coalesce(t.merged, token), size + coalesce(more, 0), step + 1
