@@ -13,10 +13,13 @@ similarity of 0.8 or more; a class is what links connect.
 3. Texts that agree on a whole band of registers are candidates.
 4. Candidates are verified on their full shingle sets.  In a band's bucket all
    texts are compared with one of them; those that end up in one class need no
-   further comparison.  Two more follow, then four, and so on, until a bucket
-   is one class or all its texts have had their turn.  So a large group of
+   further comparison.  16 more follow, then 256, and so on, until a bucket is
+   one class or all its texts have had their turn.  So a large group of
    copies costs a few comparisons a text, and no link between classes is left
-   out.
+   out.  Each text has an odd sketch: bit ``i`` tells whether an odd number of
+   its shingles fall on ``i``.  Two sets differ in at least as many shingles as
+   their sketches do in bits, so most pairs that aren't similar enough, as among
+   many variants of one template, are told apart without their shingles.
 
 With 30 bands of 6 registers, a pair of similarity 0.8 meets in some band with
 a probability of 0.9998.
@@ -31,7 +34,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -42,6 +45,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 30, 6
 #: Buckets of so many texts are compared pair by pair at once.
 SMALL = 4
+#: Bits of an odd sketch, in 64-bit words.
+SKETCH_WORDS = 16
 #: Texts hashed together, and their bytes.
 BLOCK_DOCS, BLOCK_BYTES = 256, 1 << 20
 
@@ -183,13 +188,17 @@ def _sketch(batches: Iterator) -> Iterator:
 
 
 def _shingle_sets(batches: Iterator) -> Iterator:
+    """``id``, its different ``shingles`` and their ``odd`` sketch."""
     import numpy as np
     import pyarrow as pa
 
+    bits = 64 * SKETCH_WORDS
     for batch in batches:
         for ids, texts in _blocks(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            sets = [np.unique(s).view(np.int64) for s in shingles(texts)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+            sets = [np.unique(s) for s in shingles(texts)]
+            odd = [np.packbits(np.bincount((s % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).view(np.int64) for s in sets]
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in ([s.view(np.int64) for s in sets], odd)]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), *lists], ["id", "shingles", "odd"])
 
 
 class _Tables:
@@ -224,6 +233,13 @@ def connect(tables: _Tables, labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
+def _may_be_alike() -> Column:
+    """False only for texts (``size, odd`` and ``x_size, x_odd``) whose sketches
+    differ in more bits than similar sets can differ in shingles."""
+    differ = sum((F.bit_count(F.col("odd")[i].bitwiseXOR(F.col("x_odd")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return differ * (1 + SIMILARITY) <= (F.col("size") + F.col("x_size")) * (1 - SIMILARITY) + 1e-6
+
+
 def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (``x, y`` with their labels) that are similar enough."""
     left, right = sets.toDF("x", "x_set"), sets.toDF("y", "y_set")
@@ -243,27 +259,29 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     single = sketches.join(equal.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi")
     entries = tables.keep(single.select(F.explode("bands").alias("bucket"), "id").distinct())
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = tables.keep(entries.join(shared, "bucket"))
+    members = tables.keep(entries.join(shared, "bucket").select("bucket", "id"))
     labels = tables.keep(members.select("id", F.col("id").alias("label")).distinct())
     candidates = texts.join(labels.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    sets = tables.keep(candidates.mapInArrow(_shingle_sets, "id long, shingles array<long>"))
+    sets = tables.keep(candidates.mapInArrow(_shingle_sets, "id long, shingles array<long>, odd array<long>"))
+    members = tables.keep(members.join(sets.select("id", F.size("shingles").alias("size"), "odd"), "id"))
+    sets = sets.select("id", "shingles")
 
     turn = 0
     while True:
         placed = members.join(labels, "id")
         apart = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")).where("low <> high")
         order = Window.partitionBy("bucket").orderBy(F.xxhash64("id", F.lit(turn)), "id")
-        members = tables.keep(placed.join(apart.select("bucket", "n"), "bucket"))
+        members = placed.join(apart.select("bucket", "n"), "bucket").withColumn("nth", F.row_number().over(order))
+        members = tables.keep(members)
         if members.isEmpty():
             break
         # So many texts of each open bucket are compared with all others in it and are then done.
-        done = F.when(F.col("n") <= SMALL, F.col("n")).otherwise(1 << turn)
-        first = members.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= done)
-        first = tables.keep(first.select("bucket", F.col("id").alias("x"), F.col("label").alias("x_label")))
-        pairs = members.join(first, "bucket").where("label <> x_label")
+        done = F.when(F.col("n") <= SMALL, F.col("n")).otherwise(16**turn)
+        first = members.where(F.col("nth") <= done).select("bucket", *(F.col(a).alias(b) for a, b in (("id", "x"), ("label", "x_label"), ("size", "x_size"), ("odd", "x_odd"))))
+        pairs = members.join(first, "bucket").where("label <> x_label").where(_may_be_alike())
         pairs = pairs.select(F.least("x", "id").alias("x"), F.greatest("x", "id").alias("y"), F.least("x_label", "label").alias("x_label"), F.greatest("x_label", "label").alias("y_label"))
         labels = connect(tables, labels, _alike(pairs.distinct(), sets).toDF("x", "y"))
-        members = members.join(first.select("bucket", F.col("x").alias("id")), ["bucket", "id"], "left_anti").select("bucket", "id")
+        members = members.where(F.col("nth") > done).select("bucket", "id", "size", "odd")
         turn += 1
 
     lowest = labels.groupBy("label").agg(F.min("id").alias("class_id"))
