@@ -21,6 +21,11 @@ RUN_LOG_COLUMNS = [
     "run_id", "experiment", "run_name", "start_time", "end_time", "lifecycle",
     "train_r2", "test_r2", "mae", "status", "copies",
 ]
+#: What the stored run history holds of exported and of newly trained runs.
+HISTORY_COLUMNS = [
+    "run_id", "experiment", "run_name", "start_time", "end_time", "lifecycle", "params",
+    "train_r2", "test_r2", "mae", "status", "features", "model_path",
+]
 SCORES = ("train_r2", "test_r2", "mae")
 
 
@@ -48,6 +53,7 @@ def append_new_runs(spark, records: DataFrame, path: str) -> DataFrame:
     """Append to the stored run history at ``path`` the records whose
     run_id it does not hold yet (a left anti join on run_id), so a run id is
     never stored twice; returns the stored history."""
+    records = records.select(*HISTORY_COLUMNS)
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     exists = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

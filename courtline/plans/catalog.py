@@ -241,27 +241,31 @@ def merge_matches(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- model -----------------------------------------------------------------
 
-_TRAINED: dict[tuple[str, str], jobs.TrainResult] = {}
+_LATEST: dict[tuple[str, str], jobs.TrainResult] = {}
+
+
+def history_folder(spark: SparkSession, d: str) -> str:
+    """The stored run history of a data folder."""
+    return workspace.store_folder(spark, "run_history", d)
+
+
+def train_model(spark: SparkSession, d: str) -> jobs.TrainResult:
+    """Train on all matches of the folder and log the run."""
+    rows = jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest")).rows
+    models = workspace.store_folder(spark, "models")
+    result = jobs.train(spark, rows, workspace.run_folder(spark, "train"), models, history_folder(spark, d))
+    _LATEST[spark.sparkContext.applicationId, d] = result
+    return result
 
 
 def trained_model(spark: SparkSession, d: str) -> jobs.TrainResult:
-    """Train once per session and data folder; later queries reuse it."""
-    key = (spark.sparkContext.applicationId, d)
-    if key not in _TRAINED:
-        rows = jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest")).rows
-        _TRAINED[key] = jobs.train(
-            spark,
-            rows,
-            workspace.run_folder(spark, "train"),
-            workspace.store_folder(spark, "models"),
-            workspace.store_folder(spark, "run_history"),
-        )
-    return _TRAINED[key]
+    """The session's newest model for the folder; trains one if there is none."""
+    return _LATEST.get((spark.sparkContext.applicationId, d)) or train_model(spark, d)
 
 
 def impact_model_training(spark: SparkSession, d: str) -> DataFrame:
     """Trains, measures, gates and logs the impact forest; one row for the new run."""
-    return trained_model(spark, d).run
+    return train_model(spark, d).run
 
 
 def feature_columns(spark: SparkSession, d: str) -> DataFrame:
@@ -420,12 +424,14 @@ def sink_reports(spark: SparkSession, d: str) -> DataFrame:
     return reports.read_reports(spark, path)
 
 
-def coaching_report_batch(spark: SparkSession, d: str) -> DataFrame:
-    """Whole report job: score, build insight and prompt, generate and store a report per request."""
-    result = trained_model(spark, d)
+def coaching_report_batch(spark: SparkSession, d: str, run_id: str | None = None) -> DataFrame:
+    """Whole report job: score, build insight and prompt, generate and store a report per request.
+
+    ``run_id`` names the stored model to score with, else it is the newest."""
+    bundle = model.load_bundle(spark, workspace.store_folder(spark, "models"), run_id) if run_id else trained_model(spark, d).bundle
     rows = jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest")).rows
     return jobs.report_batch(
-        spark, rows, _requests(spark, d), tables.read_table(spark, d, "train_runs"), result.bundle, workspace.run_folder(spark, "report_batch")
+        spark, rows, _requests(spark, d), tables.read_table(spark, d, "train_runs"), bundle, workspace.run_folder(spark, "report_batch")
     )
 
 
@@ -443,12 +449,11 @@ def end_to_end_daily_run(spark: SparkSession, d: str, config_id: int = DEFAULT_C
     return jobs.daily_run(
         spark,
         _docs(spark, d),
-        _requests(spark, d),
         tables.read_table(spark, d, "job_configs"),
         config_id,
         workspace.run_folder(spark, "daily"),
         workspace.store_folder(spark, "models"),
-        workspace.store_folder(spark, "run_history"),
+        history_folder(spark, d),
     )
 
 
@@ -457,9 +462,9 @@ def end_to_end_daily_run(spark: SparkSession, d: str, config_id: int = DEFAULT_C
 def run_log(spark: SparkSession, d: str) -> DataFrame:
     """Normalized run records, appended to the stored run history without
     duplicating a run id."""
-    records = runs.run_log(tables.read_table(spark, d, "train_runs"))
-    runs.append_new_runs(spark, records, f"{workspace.run_folder(spark, 'run_log')}/history")
-    return records
+    exported = tables.read_table(spark, d, "train_runs")
+    runs.append_new_runs(spark, runs.run_history(exported), history_folder(spark, d))
+    return runs.run_log(exported)
 
 
 def latest_runs(spark: SparkSession, d: str) -> DataFrame:

@@ -108,7 +108,10 @@ def train(
         [(run_id, experiment, run_name, start, (n_trees, max_depth, seed), n_train, n_test, q.get("train"), test_r2, mae, status, list(features))],
         RUN_SCHEMA,
     )
-    run.write.mode("append").parquet(history)
+    logged = run.withColumns(
+        {"end_time": F.current_timestamp(), "lifecycle": F.lit("FINISHED"), "model_path": F.lit(model.bundle_path(model_root, run_id))}
+    )
+    runs.append_new_runs(spark, logged, history)
     return TrainResult(run, bundle, run_id, test_r2, imp)
 
 
@@ -183,15 +186,15 @@ def monitor(spark: SparkSession, train_runs: DataFrame, out: str) -> DataFrame:
 def daily_run(
     spark: SparkSession,
     match_docs: DataFrame,
-    requests: DataFrame,
     job_configs: DataFrame,
     config_id: int,
     work: str,
     model_root: str,
     history: str,
+    complete: reports.Completion = reports.echo_completion,
 ) -> DataFrame:
-    """Ingest the files selected by one job setting, train, build and store
-    a report prompt for every match id with insights, then gate the run on
+    """Ingest the files selected by one job setting, train, generate and store
+    a report for every match id with insights, then gate the run on
     the setting's own threshold.  Reports are written before the gate."""
     cfg = job_configs.where(F.col("config_id") == config_id).collect()
     if not cfg:
@@ -209,7 +212,8 @@ def daily_run(
             "key_stats",
         )
     )
-    per_match.select(F.col("match_ref").alias("match_id"), "prompt").write.parquet(f"{work}/reports")
+    written = reports.generate_reports(per_match, complete)
+    written.select(F.col("match_ref").alias("match_id"), "prompt", "report", "error").write.parquet(f"{work}/reports")
     n_reports = spark.read.parquet(f"{work}/reports").count()
     threshold = cfg.min_r2_threshold
     test_r2 = trained.test_r2

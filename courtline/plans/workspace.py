@@ -8,6 +8,7 @@ fresh sub-folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -35,7 +36,8 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/courtline/{job}/{uuid.uuid4().hex}"
 
 
-def store_folder(spark: SparkSession, name: str) -> str:
-    """A folder that persists across runs of the session (model store,
-    run history)."""
-    return f"{shared_root(spark)}/courtline/store/{name}"
+def store_folder(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
+    """A folder that stays the same across runs (model store, run history),
+    one for each ``data_dir`` if that is given."""
+    own = f"/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}" if data_dir else ""
+    return f"{shared_root(spark)}/courtline/store/{name}{own}"

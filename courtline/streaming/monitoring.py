@@ -1,99 +1,36 @@
 """Drift verdicts kept current as run records stream in.
 
 Runs may arrive out of order (older start times after newer ones) and
-twice.  The state per experiment is its two newest distinct runs by
-(start_time, run_id), so it stays bounded however many runs arrive; each
-update re-derives the verdict of ``model_drift_monitor`` from that state.
-Verdict updates are written as one segment per micro-batch; the current
-table keeps the newest verdict per experiment.
+twice.  Each micro-batch is merged with the two newest runs of every
+experiment known before it, and the two newest of these are stored under the
+batch's number.  So what is carried on stays bounded however many runs arrive,
+and a repeated batch gives the same table again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators import runs
 
-STATE_SCHEMA = "runs_json string"
-VERDICT_SCHEMA = "experiment string, latest_run_id string, latest_r2 double, previous_r2 double, seq bigint"
-
-
-def _top2(experiment_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    import json
-
-    known = json.loads(state.get[0]) if state.exists else []
-    seq = 0
-    for b in batches:
-        for r in b.itertuples(index=False):
-            r2 = None if r.test_r2 is None or pd.isna(r.test_r2) else float(r.test_r2)
-            known.append([pd.Timestamp(r.start_time).value, r.run_id, r2])
-            seq = max(seq, int(r.seq))
-    best: dict[str, list] = {}
-    for k in known:
-        best[k[1]] = k
-    top = sorted(best.values(), key=lambda k: (k[0], k[1]), reverse=True)[:2]
-    state.update((json.dumps(top),))
-    latest = top[0]
-    prev = top[1] if len(top) > 1 else None
-    yield pd.DataFrame(
-        {
-            "experiment": pd.Series([experiment_key[0]], dtype="object"),
-            "latest_run_id": pd.Series([latest[1]], dtype="object"),
-            "latest_r2": pd.Series([latest[2]], dtype="float64"),
-            "previous_r2": pd.Series([prev[2] if prev else None], dtype="float64"),
-            "seq": pd.Series([seq], dtype="int64"),
-        }
-    )
-
-
-def verdict_updates(run_stream: DataFrame) -> DataFrame:
-    """Stream of per-experiment (latest, previous) updates."""
-    cleaned = run_stream.select(
-        "experiment",
-        "run_id",
-        "start_time",
-        runs.nan_to_null(F.col("test_r2")).alias("test_r2"),
-        F.unix_micros("start_time").alias("seq"),
-    )
-    return cleaned.groupBy("experiment").applyInPandasWithState(
-        _top2, VERDICT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
 
 def run_drift_stream(spark: SparkSession, run_stream: DataFrame, folder: str, checkpoint: str) -> StreamingQuery:
+    """Start the stream; it stores the two newest runs of each experiment."""
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{folder}/updates/segment={batch_id}")
+        known = batch.select("experiment", "run_id", "start_time", runs.nan_to_null(F.col("test_r2")).alias("test_r2"))
+        if batch_id:
+            known = known.unionByName(batch.sparkSession.read.parquet(f"{folder}/newest/batch={batch_id - 1}"))
+        ranked = known.dropDuplicates(["run_id"]).withColumn("rank", F.row_number().over(runs.newest_first()))
+        ranked.where(F.col("rank") <= 2).drop("rank").write.mode("overwrite").parquet(f"{folder}/newest/batch={batch_id}")
 
-    return (
-        verdict_updates(run_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return run_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def current_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest verdict per experiment, completed with drift, level, action
-    and alert exactly as in the batch monitor."""
-    updates = spark.read.parquet(f"{folder}/updates")
-    latest = updates.groupBy("experiment").agg(F.max_by(F.struct("latest_run_id", "latest_r2", "previous_r2"), F.col("segment")).alias("v"))
-    rel = latest.select("experiment", "v.*").withColumn("drift", runs.is_drift(F.col("latest_r2"), F.col("previous_r2")))
-    level, action = runs.absolute_level(F.col("latest_r2"))
-    return rel.select(
-        "experiment",
-        "latest_run_id",
-        "latest_r2",
-        "previous_r2",
-        "drift",
-        level.alias("level"),
-        action.alias("action"),
-        (F.col("drift") | (level == "alert")).alias("alert"),
-    )
+    """Drift, level, action and alert of every experiment, as in the batch monitor."""
+    newest = spark.read.parquet(f"{folder}/newest")
+    last = newest.agg(F.max("batch")).first()[0]
+    return runs.model_drift_monitor(newest.where(F.col("batch") == last).drop("batch"))

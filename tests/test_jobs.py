@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from courtline.operators import reports
-from courtline.plans import catalog
+from courtline.operators import reports, runs
+from courtline.plans import catalog, jobs
 from courtline.sources import tables
 
 
@@ -20,8 +20,15 @@ def test_report_batch_answers_and_stores_every_request(spark, odd):
     assert out.where(F.col("found")).count() > 0
 
 
-def test_daily_run_gates_on_the_settings_threshold(spark, odd):
-    row = catalog.end_to_end_daily_run(spark, odd, config_id=1).collect()[0]
+def test_daily_run_gates_on_the_settings_threshold(spark, odd, tmp_path):
+    docs, configs = (tables.read_table(spark, odd, t) for t in ("match_docs", "job_configs"))
+    work = str(tmp_path / "work")
+    row = jobs.daily_run(spark, docs, configs, 1, work, str(tmp_path / "models"), str(tmp_path / "history"), lambda p, *_: f"about {p}").collect()[0]
+    written = spark.read.parquet(f"{work}/reports").collect()
+    assert len({r.match_id for r in written}) == len(written) == row.reports
+    assert all(r.report == f"about {r.prompt}" for r in written)
+    logged = runs.run_history(spark.read.parquet(str(tmp_path / "history")))
+    assert [r.latest_run_id for r in runs.model_drift_monitor(logged).collect()] == [row.run_id]
     cfg = tables.read_table(spark, odd, "job_configs").where("config_id = 1").collect()[0]
     assert row.files_accepted > 0 and row.files_rejected >= 0
     assert row.reports == catalog.match_insights(spark, odd).count()
@@ -29,6 +36,13 @@ def test_daily_run_gates_on_the_settings_threshold(spark, odd):
     assert row.success == ok and row.status == ("production_ready" if ok else "needs_tuning")
 
 
+def test_run_log_stores_each_run_once(spark, odd):
+    n = catalog.run_log(spark, odd).count()
+    catalog.run_log(spark, odd)
+    ids = spark.read.parquet(catalog.history_folder(spark, odd)).select("run_id")
+    assert ids.count() == ids.distinct().count() >= n
+
+
 def test_echo_stand_in_keeps_within_token_budget():
     text = reports.echo_completion("Match: 1\nTop players by predicted impact: x\nTeam key statistics: y\n" + "w " * 2000, 0.3, 5)
     assert len(text.split(" ")) <= 5
