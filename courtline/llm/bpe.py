@@ -1,7 +1,7 @@
 """Byte-level BPE by relational steps: encoding and decoding in DuckDB.
 
 Each Spark task holds the vocabulary as tables.  A word is a set of rows
-(position, token).  A recursive query joins neighbouring tokens to the merge
+(position, token, next token).  A recursive query joins these to the merge
 table and contracts each word's leftmost pair of least rank, until no pair is
 left to merge.  In long words all places of that pair are contracted in one
 step: a merge never has a lower rank than the tokens it joins, so the result
@@ -36,23 +36,23 @@ LONG_WORD = 500
 
 #: Each word's leftmost pair of least rank becomes one token, until none is left.
 CONTRACT_SQL = """
-WITH RECURSIVE state(word, pos, token, size, step) AS (
-    SELECT word, pos, token, 1, 0 FROM letters
+WITH RECURSIVE state(word, pos, token, next_pos, next_token, step) AS (
+    SELECT word, pos, token, pos + 1, lead(token) OVER (PARTITION BY word ORDER BY pos), 0 FROM letters
     UNION ALL (
-        WITH pairs AS MATERIALIZED (
-            SELECT a.word, b.pos AS next_pos, b.size AS more, (m.merged::BIGINT << 32) | a.pos AS place
-            FROM state a
-            JOIN state b ON b.word = a.word AND b.pos = a.pos + a.size
-            JOIN merges m ON m.first = a.token AND m.second = b.token
-        ), best AS (
-            SELECT word, min(place) AS place, arg_min(next_pos, place) AS next_pos, arg_min(more, place) AS more
-            FROM pairs GROUP BY word
+        WITH best AS (
+            SELECT word, min((m.merged::BIGINT << 32) | pos) AS place, arg_min(next_pos, (m.merged::BIGINT << 32) | pos) AS gone
+            FROM state JOIN merges m ON m.first = token AND m.second = next_token
+            GROUP BY word
+        ), merge AS MATERIALIZED (
+            SELECT word, (place & 4294967295)::INT AS place, (place >> 32)::INT AS merged, gone, next_pos AS after_pos, next_token AS after_token
+            FROM state JOIN best USING (word) WHERE pos = gone
         )
-        SELECT s.word, s.pos,
-            CASE WHEN place & 4294967295 = s.pos THEN (place >> 32)::INT ELSE token END,
-            CASE WHEN place & 4294967295 = s.pos THEN size + more ELSE size END,
+        SELECT word, pos,
+            CASE WHEN pos = place THEN merged ELSE token END,
+            CASE WHEN pos = place THEN after_pos ELSE next_pos END,
+            CASE WHEN pos = place THEN after_token WHEN next_pos = place THEN merged ELSE next_token END,
             step + 1
-        FROM state s JOIN best USING (word) WHERE s.pos <> next_pos
+        FROM state JOIN merge USING (word) WHERE pos <> gone
     )
 )
 SELECT word, token FROM state JOIN (SELECT word, max(step) AS step FROM state GROUP BY word) USING (word, step)
