@@ -195,6 +195,11 @@ SELECT match_id, count(DISTINCT source_file) AS files, list_sort(list(DISTINCT s
 FROM metrics WHERE row_kind = 'team' GROUP BY match_id
 """
 
+MATCH_ID_FILE_COUNTS_SQL = BOX_CTE + """
+SELECT match_id, count(DISTINCT source_file) AS files, min(source_file) AS example
+FROM metrics WHERE row_kind = 'team' GROUP BY match_id
+"""
+
 DATASET_SUMMARY_SQL = BOX_CTE + """
 SELECT (SELECT count(*) FROM checked WHERE reason IS NULL) AS files_accepted,
        (SELECT count(*) FROM checked WHERE reason IS NOT NULL) AS files_rejected,

@@ -33,33 +33,9 @@ TEST_BOUNDARY = "33333333"  # 0x33333333 / 0x100000000 = 20% of the MD5 range
 N_TREES = 100
 MAX_DEPTH = 10
 FOREST_SEED = 42
-# Bounds of the per-task memory for split statistics of one pass over the
-# data.  Lower values mean more passes, not a different forest.
-SPLIT_STATS_MB_MIN = 16
-SPLIT_STATS_MB_MAX = 256
-
-
-def _memory_mb(text: str) -> int:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(int(text) / (1024 * 1024))
-
-
-def split_stats_budget(spark: SparkSession) -> int:
-    """Per-task split-statistics memory for the forest: half of an
-    executor's heap shared by the tasks it runs at once, within
-    [16, 256] MB.  In local mode the Spark driver's heap and all local cores
-    count."""
-    conf = spark.sparkContext.getConf()
-    if spark.sparkContext.master.startswith("local"):
-        heap = _memory_mb(conf.get("spark.driver.memory", "1g"))
-        cores = spark.sparkContext.defaultParallelism
-    else:
-        heap = _memory_mb(conf.get("spark.executor.memory", "1g"))
-        cores = int(conf.get("spark.executor.cores", "1"))
-    return max(SPLIT_STATS_MB_MIN, min(SPLIT_STATS_MB_MAX, heap // (2 * max(cores, 1))))
+# Memory of one task for the split statistics of one pass over the data.  More
+# means fewer passes, not a different forest.
+SPLIT_STATS_MB = 64
 
 
 def feature_columns(rows: DataFrame, include_shirt: bool = False) -> list[str]:
@@ -155,11 +131,9 @@ def ensure_both_sides(rows: DataFrame) -> tuple[int, int]:
     return n_train, n_test
 
 
-def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = FOREST_SEED, memory_mb: int | None = None) -> RandomForestRegressor:
+def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = FOREST_SEED, memory_mb: int = SPLIT_STATS_MB) -> RandomForestRegressor:
     """Bootstrapped regression forest trying every feature at each split.
-    ``memory_mb`` sets the per-task split-statistics budget (see
-    :func:`split_stats_budget`); None keeps MLlib's default."""
-    extra = {} if memory_mb is None else {"maxMemoryInMB": memory_mb}
+    ``memory_mb`` is the memory a task may use for split statistics."""
     return RandomForestRegressor(
         featuresCol="vec",
         labelCol="label",
@@ -171,7 +145,7 @@ def forest(n_trees: int = N_TREES, max_depth: int = MAX_DEPTH, seed: int = FORES
         bootstrap=True,
         subsamplingRate=1.0,
         cacheNodeIds=True,
-        **extra,
+        maxMemoryInMB=memory_mb,
     )
 
 

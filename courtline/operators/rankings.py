@@ -121,6 +121,12 @@ def rejects_summary(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("files"), F.min("source_file").alias("example"))
 
 
+def match_id_file_counts(files_with_ids: DataFrame) -> DataFrame:
+    """Accepted files per derived match id and the first file name of each.
+    Unlike a list of names, a row stays small however many files share an id."""
+    return files_with_ids.groupBy("match_id").agg(F.count(F.lit(1)).alias("files"), F.min("source_file").alias("example"))
+
+
 def match_id_collisions(files_with_ids: DataFrame) -> DataFrame:
     """Accepted files sharing one derived match id.  ``file_names`` lists
     every file of the id, so a season token's row holds all of that

@@ -189,26 +189,20 @@ def generate_reports(
 
 
 def store_reports(reports: DataFrame, path: str) -> None:
-    """One stored text per (run_name, request_id), replacing an earlier
-    text of the same pair and leaving other pairs untouched."""
+    """Add report texts to the store.  A text takes the place of an earlier
+    one of the same (run_name, request_id); other pairs are untouched."""
     (
-        reports.select("run_name", "request_id", F.coalesce(F.col("report"), F.lit("")).alias("report"))
-        .repartition("run_name", "request_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", "\n")
-        .partitionBy("run_name", "request_id")
-        .text(path)
+        reports.select("run_name", "request_id", F.coalesce(F.col("report"), F.lit("")).alias("report"), F.current_timestamp().alias("stored_at"))
+        .write.mode("append")
+        .partitionBy("run_name")
+        .parquet(path)
     )
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """Stored texts read back whole.  The text writer ends each record with
-    one line separator, which is removed again here."""
-    raw = spark.read.schema("value string, run_name string, request_id bigint").text(path, wholetext=True)
-    v = F.col("value")
-    text = F.when(v.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(v)
-    return raw.select("run_name", "request_id", text.alias("report"))
+    """The newest stored text of each (run_name, request_id), unchanged."""
+    stored = spark.read.schema("request_id bigint, report string, stored_at timestamp, run_name string").parquet(path)
+    return stored.groupBy("run_name", "request_id").agg(F.max_by("report", "stored_at").alias("report"))
 
 
 def report_content_check(generated: DataFrame, insights: DataFrame) -> DataFrame:

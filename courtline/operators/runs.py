@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..plans.workspace import run_folder
+
 MIN_R2 = 0.7
 WARNING_R2 = 0.75
 EXCELLENT_R2 = 0.8
@@ -94,17 +96,20 @@ def relative_drift(runs: DataFrame, drop: float = RELATIVE_DROP) -> DataFrame:
     )
 
 
-def drift_history(runs: DataFrame, drop: float = RELATIVE_DROP, bucket: str = "month") -> DataFrame:
+def drift_history(runs: DataFrame, drop: float = RELATIVE_DROP) -> DataFrame:
     """Every run against the run just before it in its experiment, ordered
     by (start_time, run_id).
 
     A plain ``lag`` over ``partitionBy(experiment)`` would put a whole
-    experiment in one task.  Runs are instead split by (experiment, time
-    bucket): ``lag`` runs inside each bucket, and the first run of a bucket
-    takes the last run of the closest earlier non-empty bucket, found in a
-    table of one row per (experiment, bucket).  The result is exact."""
-    b = F.date_trunc(bucket, F.col("start_time"))
-    base = runs.select("run_id", "experiment", "start_time", "test_r2", b.alias("_b"))
+    experiment in one task.  Runs are instead dealt out by ranges of that
+    order, so a long experiment spans many ranges of bounded size: ``lag``
+    runs inside each range, and the first run of a range takes the last run of
+    the closest earlier range, found in a table of one row per (experiment,
+    range).  The ranges are written once, as they were drawn."""
+    path = run_folder(runs.sparkSession, "drift-ranges")
+    ordered = runs.select("run_id", "experiment", "start_time", "test_r2").repartitionByRange("experiment", "start_time", "run_id")
+    ordered.withColumn("_b", F.spark_partition_id()).write.parquet(path)
+    base = runs.sparkSession.read.parquet(path)
     w = Window.partitionBy("experiment", "_b").orderBy(F.col("start_time").asc(), F.col("run_id").asc())
     local = base.select(
         "*",

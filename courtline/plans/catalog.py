@@ -160,6 +160,11 @@ def match_id_collisions(spark: SparkSession, d: str) -> DataFrame:
     return rankings.match_id_collisions(boxscore.match_ids(boxscore.accepted(_files(spark, d))))
 
 
+def match_id_file_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Number of accepted files behind each match id, with one example."""
+    return rankings.match_id_file_counts(boxscore.match_ids(boxscore.accepted(_files(spark, d))))
+
+
 def rejects_summary(spark: SparkSession, d: str) -> DataFrame:
     """Rejected files counted by reason, with one example each."""
     return rankings.rejects_summary(boxscore.rejects(_files(spark, d)))
@@ -228,9 +233,9 @@ def scan_processed_csv(spark: SparkSession, d: str) -> DataFrame:
 
 def sink_merged_table(spark: SparkSession, d: str) -> DataFrame:
     """Stores the all-matches table and reads it back."""
-    result = jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest"))
-    merged = spark.read.parquet(f"{result.folder}/merged")
-    return merged.select("source_file", "match_id", "team_key", "row_ord", "name", "possessions", "off_efficiency", "player_impact")
+    path = workspace.store_folder(spark, "merged", d)
+    jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest"), merged=path)
+    return exports.read_merged_table(spark, path).select("source_file", "match_id", "team_key", "row_ord", "name", "possessions", "off_efficiency", "player_impact")
 
 
 def merge_matches(spark: SparkSession, d: str) -> DataFrame:

@@ -40,12 +40,14 @@ def ingest(
     selector: str | None = None,
     team_keys: Sequence[str] | None = boxscore.DEFAULT_TEAM_KEYS,
     require_files: bool = True,
+    merged: str | None = None,
 ) -> IngestResult:
     """Landed files -> box-score table, rejects and merged table.
 
     Fails when no admissible file exists.  The parsed current version of
     every file is written once; box rows and rejects are both read from
-    it, so each body is parsed once per run."""
+    it, so each body is parsed once per run.  ``merged`` names the place of
+    the merged table; it may hold earlier versions."""
     if require_files:
         landing.ensure_nonempty(landing.admissible_landings(match_docs))
     docs = landing.select_match_files(match_docs, selector)
@@ -55,7 +57,7 @@ def ingest(
     boxscore.box_rows(files).write.parquet(f"{out}/box_rows")
     boxscore.rejects(files).write.parquet(f"{out}/rejects")
     rows = spark.read.parquet(f"{out}/box_rows")
-    exports.write_merged_table(rows, f"{out}/merged")
+    exports.write_merged_table(rows, merged or f"{out}/merged")
     return IngestResult(out, files, rows, spark.read.parquet(f"{out}/rejects"))
 
 
@@ -94,7 +96,7 @@ def train(
     n_train, n_test = model.ensure_both_sides(tr)
     scaler = model.fit_scaler(tr.where(F.col("split") == "train"), features)
     data = model.with_vector(tr.withColumn("scaled", scaler.apply(F.col("raw"))))
-    fitted = model.forest(n_trees, max_depth, seed, model.split_stats_budget(spark)).fit(data.where(F.col("split") == "train"))
+    fitted = model.forest(n_trees, max_depth, seed).fit(data.where(F.col("split") == "train"))
     scored = fitted.transform(data)
     q = {r.split: r.r2 for r in model.quality(scored).collect()}
     mae = model.mean_abs_error(scored).collect()[0].mae

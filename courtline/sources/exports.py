@@ -11,6 +11,7 @@ tables give the later ones another name.
 from __future__ import annotations
 
 import contextlib
+import uuid
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -157,6 +158,18 @@ def merge_tables(rows: DataFrame) -> DataFrame:
 
 
 def write_merged_table(rows: DataFrame, path: str) -> None:
-    """Store the all-matches table, replacing the previous one; written for
-    any number of accepted files, one included."""
-    rows.write.mode("overwrite").parquet(path)
+    """Store the all-matches table as the current version at ``path``; written
+    for any number of accepted files, one included.
+
+    A version becomes current once it is complete.  Earlier ones stay, so a
+    crash leaves the last good table and readers at work aren't disturbed."""
+    version = uuid.uuid4().hex
+    rows.write.parquet(f"{path}/tables/{version}")
+    made = rows.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("stored_at"))
+    made.write.mode("append").parquet(f"{path}/versions")
+
+
+def read_merged_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the all-matches table."""
+    current = spark.read.parquet(f"{path}/versions").agg(F.max_by("version", "stored_at")).first()[0]
+    return spark.read.parquet(f"{path}/tables/{current}")

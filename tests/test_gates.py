@@ -73,3 +73,14 @@ def test_relative_drift_rules(history):
 def test_alerts_only_for_finished_runs(history):
     got = {r.run_id: r.reason for r in runs.drift_alerts(history).collect()}
     assert got == {"r2": "below_threshold", "r5": "no_score", "n1": "below_threshold", "n2": "below_threshold"}
+
+
+def test_drift_history_of_one_long_experiment(spark):
+    # Made-up runs of one experiment that start within a minute, with ties.
+    start = dt.datetime(2024, 1, 1)
+    made = [(f"r{i:03}", "one", start + dt.timedelta(seconds=i // 3), (i * 37 % 100) / 100) for i in range(200)]
+    history = spark.createDataFrame(made, "run_id string, experiment string, start_time timestamp, test_r2 double")
+    got = {r.run_id: (r.previous_run_id, r.previous_r2, r.drift) for r in runs.drift_history(history).collect()}
+    for before, own in zip([None, *made], made):
+        want = (before[0], before[3], own[3] < before[3] * 0.9) if before else (None, None, False)
+        assert got[own[0]] == want

@@ -60,6 +60,7 @@ BOX_CASES = {
     "team_efficiency_by_club": boxscore_sql.TEAM_EFFICIENCY_BY_CLUB_SQL,
     "rejects_summary": boxscore_sql.REJECTS_SUMMARY_SQL,
     "match_id_collisions": boxscore_sql.MATCH_ID_COLLISIONS_SQL,
+    "match_id_file_counts": boxscore_sql.MATCH_ID_FILE_COUNTS_SQL,
     "dataset_summary": boxscore_sql.DATASET_SUMMARY_SQL,
     "all_team_rows": boxscore_sql.ALL_TEAM_ROWS_SQL,
     "team_pair_results": boxscore_sql.TEAM_PAIR_RESULTS_SQL,

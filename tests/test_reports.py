@@ -1,5 +1,7 @@
 """Insight formatting, request resolution, prompts and stored reports."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from courtline.operators import reports
@@ -72,3 +74,38 @@ def test_stored_reports_read_back_byte_identical(spark, tmp_path):
     reports.store_reports(spark.createDataFrame([("run_a", 1, "nouveau")], df.schema), path)
     got = {(r.run_name, r.request_id): r.report for r in reports.read_reports(spark, path).collect()}
     assert got[("run_a", 1)] == "nouveau" and got[("run_b", 1)] == texts[2][2]
+    assert got[("run_a", 2)] == texts[1][2]
+
+
+def test_top3_and_insights_match_a_plain_ranking(spark):
+    # Made-up players: a tie within a file, a tie between files, and a match with two players only.
+    players = [
+        ("m1", "b.json", 0, "Ann", 9.0, {"sPoints": 7.0}),
+        ("m1", "a.json", 4, "Bea", 9.0, {"sPoints": 5.0, "sReboundsTotal": 2.0}),
+        ("m1", "a.json", 1, "Cleo", 9.0, {}),
+        ("m1", "a.json", 0, "Dot", 8.5, {"sPoints": 30.0}),
+        ("m2", "c.json", 3, "Eve", -1.0, {"sPoints": 0.0}),
+        ("m2", "c.json", 2, "Fay", 2.0, {"sPoints": 4.0}),
+    ]
+    schema = "match_id string, source_file string, row_ord int, name string, impact_pred double, stats map<string,double>"
+    scored = spark.createDataFrame(players, schema).withColumn("team_key", F.lit("1"))
+    want = {}
+    for p in sorted(players, key=lambda p: (-p[4], p[1], p[2])):
+        own = want.setdefault(p[0], [])
+        if len(own) < 3:
+            own.append((len(own) + 1, p[3], p[4], p[5].get("sPoints"), p[5].get("sReboundsTotal")))
+    top3 = reports.top3_predicted(scored)
+    assert {r.match_id: [tuple(t) for t in r.top3] for r in top3.collect()} == want
+
+    stats = spark.createDataFrame(
+        [("m1", "1", 2.25, 1.005), ("m2", "1", None, 0.5), ("m3", "1", 1.0, None)],
+        "match_id string, team_key string, avg_turnovers double, avg_off_efficiency double",
+    )
+    got = {r.match_id: r for r in reports.match_insights(top3, stats).collect()}
+    texts = {"m1": "Turnovers avg: 2.2, Off Eff: 1.00", "m2": "Turnovers avg: nan, Off Eff: 0.50", "m3": "Turnovers avg: 1.0, Off Eff: nan"}
+    for match_id, text in texts.items():
+        row = got[match_id]
+        assert [tuple(t) for t in row.top3] == want.get(match_id, [])
+        assert row.key_stats == text
+        head, tail = row.insight.removeprefix("Top3: ").rsplit(" | Key Stats: ", 1)
+        assert [r["name"] for r in json.loads(head)] == [t[1] for t in want.get(match_id, [])] and tail == text
