@@ -2,7 +2,9 @@
 
 A line's frequency is relative to its site: pages of the host that hold the
 line, divided by all pages of that host.  Lines above ``ratio`` are
-boilerplate and are dropped from every page of the host.
+boilerplate and are dropped from every page of the host.  The ratio is low,
+since many repeated lines stand in one section of a site only; on small hosts
+``min_pages`` keeps an article that has a few near copies whole.
 
 Pages of one host with equal text count as one page, so an article that was
 fetched many times doesn't turn into boilerplate.  Lines are compared by the
@@ -20,12 +22,16 @@ from pyspark.sql import functions as F
 
 from courtline.plans.workspace import run_folder
 
+#: A line on more than this share of a host's pages, and on so many pages at
+#: least, is boilerplate.
+RATIO, MIN_PAGES = 0.01, 5
+
 
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per host with any: ``host`` and ``lines``, the hashes of lines that
     stand on more than ``ratio`` of its pages and on ``min_pages`` at least.
 
@@ -55,7 +61,7 @@ def boilerplate(pages: DataFrame, host: str = "source", text: str = "text", rati
     )
 
 
-def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, host: str = "source", text: str = "text", ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """``page`` (the row as given), ``clean`` (its text without boilerplate
     lines) and ``n_dropped``.
 

@@ -67,6 +67,16 @@ def test_repeated_lines_go_by_site(spark):
     assert got[91] == (None, 0) and got[92] == ("", 0) and len(got) == len(rows)
 
 
+def test_lines_of_one_section_go_from_every_site(spark):
+    rows = []
+    for site, n in (("a", 100), ("b", 240), ("c", 600)):
+        rows += [(site, f"own {i}\nsubscribe now" if i % 20 == 0 else f"own {i}") for i in range(n)]
+        rows += [(site, f"headline\nlong article\nversion {i}") for i in range(4)]
+    got = lines.drop_boilerplate(spark.createDataFrame(rows, "source string, text string")).select("page.*", "clean").collect()
+    assert len(got) == len(rows)
+    assert all(r.clean == r.text.removesuffix("\nsubscribe now") for r in got)
+
+
 def test_main_text_leaves_out_what_is_no_article():
     # A made-up page.
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href=/>Home</a></nav>
