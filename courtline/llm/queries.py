@@ -93,7 +93,7 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language-model score of every document."""
     scored = ngrams.score(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    return scored.select("doc.doc_id", "n_chars", "log_score", "mean_score")
+    return scored.select("doc.doc_id", "n_words", "log_score", "mean_score")
 
 
 def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

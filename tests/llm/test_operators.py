@@ -161,30 +161,41 @@ def test_bpe_equals_tiktoken_and_decodes(docs):
 
 
 def test_ngram_scores_match_brute_force(docs):
-    texts = {r.doc_id: "\x02\x02" + (r.text or "") for r in docs.collect()}
-    counts = [{}, {}, {}]
-    contexts = {}
+    texts = {r.doc_id: ["<s>", "<s>", *re.findall(r"[^\x20\x09-\x0D]+", r.text or "")] for r in docs.collect()}
+    counts = {}
     for t in texts.values():
         for i in range(2, len(t)):
             for n in range(3):
-                g = t[i - n : i + 1]
-                counts[n][g] = counts[n].get(g, 0) + 1
-            contexts[t[i - 2 : i]] = contexts.get(t[i - 2 : i], 0) + 1
-    firsts = {}
-    for g, n in counts[1].items():
-        firsts[g[0]] = firsts.get(g[0], 0) + n
+                g = tuple(t[i - n : i + 1])
+                counts[g] = counts.get(g, 0) + 1
+        if len(t) > 2:
+            for g in (("<s>",), ("<s>", "<s>")):
+                counts[g] = counts.get(g, 0) + 1
+    n_all = sum(len(t) - 2 for t in texts.values())
 
     def score(g):
-        if counts[2][g] >= ngrams.MIN_COUNT:
-            return counts[2][g] / contexts[g[:2]]
-        if counts[1][g[1:]] >= ngrams.MIN_COUNT:
-            return ngrams.BACKOFF * counts[1][g[1:]] / firsts[g[1]]
-        return ngrams.BACKOFF**2 * counts[0][g[2]] / sum(counts[0].values())
-
-    for r in ngrams.score(docs).select("doc.doc_id", "n_chars", "log_score").collect():
+        if counts[g] >= ngrams.MIN_COUNT:
+            return counts[g] / counts[g[:2]]
+        if counts[g[1:]] >= ngrams.MIN_COUNT:
+            return ngrams.BACKOFF * counts[g[1:]] / counts[g[1:2]]
+        return ngrams.BACKOFF**2 * counts[g[2:]] / n_all
+
+    scored = ngrams.score(docs).select("doc.doc_id", "n_words", "log_score", "mean_score").collect()
+    assert sorted(r.doc_id for r in scored) == sorted(texts)
+    for r in scored:
         t = texts[r.doc_id]
-        want = sum(math.log(score(t[i - 2 : i + 1])) for i in range(2, len(t)))
-        assert r.n_chars == len(t) - 2 and (r.log_score is None if len(t) == 2 else abs(r.log_score - want) < 1e-6 * abs(want) + 1e-9)
+        want = sum(math.log(score(tuple(t[i - 2 : i + 1]))) for i in range(2, len(t)))
+        assert r.n_words == len(t) - 2
+        assert r.log_score is r.mean_score is None if len(t) == 2 else abs(r.log_score - want) < 1e-6 * abs(want) + 1e-9
+    assert ngrams.score(docs.limit(0)).count() == 0
+
+
+def test_fluent_text_scores_above_its_words_shuffled(spark):
+    fluent = _text(60).split()
+    shuffled = random.Random(1).sample(fluent, len(fluent))
+    rows = [(i, " ".join(fluent)) for i in range(600)] + [(600, " ".join(shuffled)), (601, " ".join(fluent * 300))]
+    scores = {r.id: r.mean_score for r in ngrams.score(spark.createDataFrame(rows, "id long, text string")).select("doc.id", "mean_score").collect()}
+    assert len(scores) == 602 and scores[0] == scores[599] > -0.5 and scores[600] < scores[0] - 2
 
 
 def test_near_copies_match_brute_force(spark):
