@@ -7,7 +7,9 @@ similarity of 0.8 or more; a class is what links connect.
 2. Each text gets a ProbMinHash signature.  A shingle that stands ``w`` times
    sends arrivals at rate ``w`` from a Poisson process of its own, each to a
    random register; a register keeps the shingle that came first.  Two
-   registers agree with the probability Jaccard similarity of the texts.
+   registers agree with the probability Jaccard similarity of the texts, which
+   counts repeats.  Links are defined on sets, so a text that repeats a shingle
+   gets a second signature, in which each different shingle stands once.
    Arrivals later than a text's last register filled can't matter, so few
    shingles need more than one.
 3. Texts that agree on a whole band of registers are candidates.
@@ -21,8 +23,8 @@ similarity of 0.8 or more; a class is what links connect.
    their sketches do in bits, so most pairs that aren't similar enough, as among
    many variants of one template, are told apart without their shingles.
 
-With 30 bands of 6 registers, a pair of similarity 0.8 meets in some band with
-a probability of 0.9998.
+With 30 bands of 6 registers, a pair whose sets have a similarity of 0.8 meets
+in some band with a probability of 0.9998, however often passages repeat.
 
 Odd input: documents without a word are alone in their class; texts of fewer
 than five words have one shingle, the whole text; rows with equal ids are one
@@ -170,10 +172,16 @@ def _sketch(batches: Iterator) -> Iterator:
             if not own:
                 continue
             counted = [np.unique(s, return_counts=True) for _, s in own]
-            winners = signatures([e for e, _ in counted], [w for _, w in counted], BANDS * ROWS).reshape(-1, BANDS, ROWS)
+            # Without repeats both signatures are the same, so one will do.
+            repeats = [i for i, (_, w) in enumerate(counted) if w.max() > 1]
+            sets = [(counted[i][0], np.ones(len(counted[i][0]))) for i in repeats]
+            winners = signatures(*zip(*counted, *sets), BANDS * ROWS).reshape(-1, BANDS, ROWS)
             band = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), winners.shape[:2])
             for i in range(ROWS):
                 band = _mix(band * np.uint64(_ODD) + winners[:, :, i])
+            owner = np.concatenate([np.arange(len(own)), np.array(repeats, dtype=np.int64)])
+            band = band[np.argsort(owner, kind="stable")]
+            ends = np.cumsum([0, *(np.bincount(owner) * BANDS)])
             # Shingles in order tell texts apart; place-dependent factors keep the order.
             place = [np.arange(1, len(s) + 1, dtype=np.uint64) for _, s in own]
             a = [int(_mix(s + p * np.uint64(_ODD)).sum(dtype=np.uint64)) for (_, s), p in zip(own, place)]
@@ -182,7 +190,7 @@ def _sketch(batches: Iterator) -> Iterator:
                 pa.array([i for i, _ in own], pa.int64()),
                 pa.array(np.array(a, dtype=np.uint64).view(np.int64)),
                 pa.array(np.array(b, dtype=np.uint64).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, len(own) * BANDS + 1, BANDS), pa.int32()), pa.array(band.reshape(-1).view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(band.reshape(-1).view(np.int64))),
             ]
             yield pa.RecordBatch.from_arrays(columns, schema=schema)
 

@@ -25,3 +25,12 @@ def test_variants_of_a_template_have_the_classes_of_all_pairs(spark):
     assert 1 < len(set(label)) < len(texts)
     docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: r.class_id for r in near_copies.classes(docs).collect()} == dict(enumerate(label))
+
+
+def test_texts_that_differ_in_repeats_alone_are_near_copies(spark):
+    texts = []
+    for i in range(8):
+        once = " ".join(f"t{i}w{j}" for j in range(100))
+        texts += [once, once + f" {' '.join(f't{i}r{j}' for j in range(10))}" * 30]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_copies.classes(docs).collect()} == {i: i // 2 * 2 for i in range(16)}
