@@ -3,7 +3,9 @@
 Paragraphs pass points for their length and commas to the elements around
 them, less the further away, and links count against both.  The element with
 the best score is the article's container; the article or main element
-around it, if any, is taken whole, and so are siblings that score well.
+around it, if any, is taken whole, and so are siblings that score well.  On
+pages without either, siblings count by their own text too, so a lead that
+stands beside the container stays.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
 and reader comments are left out before scoring.
@@ -44,6 +46,9 @@ MARKS = frozenset(
     " cookie cookies dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo related"
     " search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Characters, without spaces, from which a sibling's text counts by itself;
+#: shorter paragraphs have to end like a sentence.
+LONG, ENDS = 80, (".", "!", "?", "…", "。", "！", "？")
 #: What a new element of this kind closes, and where the search for it ends.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -158,7 +163,17 @@ def main_text(page: str | None) -> str:
         around = around.parent
     best = around or best
     least = max(10, 0.2 * best.points)
-    chosen = [e for e in elements if e is best or e.parent is best.parent and e.points * (1 - e.links()) >= least]
+
+    def belongs(e: _Element) -> bool:
+        if e.points * (1 - e.links()) >= least:
+            return True
+        if around or e.tag[0] == "h":
+            return False
+        if e.chars >= LONG:
+            return e.links() < 0.25
+        return e.tag == "p" and not e.linked and "".join(texts[e.first : e.last]).rstrip(" \t\r\n\"'”’»)").endswith(ENDS)
+
+    chosen = [e for e in elements if e is best or e.parent is best.parent and belongs(e)]
     ranges = sorted((e.first, e.last) for e in chosen or [root])
     return " ".join(" ".join("".join(texts[a:b]) for a, b in ranges).split())
 

@@ -88,6 +88,15 @@ def test_main_text_leaves_out_what_is_no_article():
     assert html.main_text("<p>" * 3000 + "deep") == "deep"
 
 
+def test_main_text_keeps_a_lead_beside_its_container():
+    five = "".join(f"<p>Paragraph {i}, with some words, and more of them.</p>" for i in range(5))
+    want = "".join(f" Paragraph {i}, with some words, and more of them." for i in range(5))
+    links = "<p><a href=/a>One link.</a></p><p>By line</p>"
+    assert html.main_text(f"<body><div><p>The lead.</p><div>{five}</div>{links}</div></body>") == "The lead." + want
+    lead = "A longer lead stands in an element of its own and tells what the article is about, in many more words than the other one"
+    assert html.main_text(f"<body><div><div><p>{lead}</p></div><div>{five}</div>{links}</div></body>") == lead + want
+
+
 @pytest.mark.parametrize("capacity", [7, 100, 4096])
 def test_packing_plan_fills_every_sequence_without_gaps(capacity):
     for n in (1, 40, 2000):
