@@ -8,7 +8,10 @@ pages without either, siblings count by their own text too, so a lead that
 stands beside the container stays.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-and reader comments are left out before scoring.
+and reader comments are left out before scoring.  Some are known by a word in
+their class, id or role only, which layouts around a whole page use as well.  If
+the article isn't in what is left, the page is read again with such an element
+that holds it.
 
 Odd input: a null or empty page gives an empty text; unclosed and stray tags
 are put right as a browser would for paragraphs and list items; a page without
@@ -49,6 +52,11 @@ MARKS = frozenset(
 #: Characters, without spaces, from which a sibling's text counts by itself;
 #: shorter paragraphs have to end like a sentence.
 LONG, ENDS = 80, (".", "!", "?", "…", "。", "！", "？")
+#: Names that tell what a page has around the article, as in "no-sidebar".
+_STATES = re.compile(r"\b(?:has|no|with|without)[-_]+[\w-]+", re.I)
+#: Elements that show where an article is.
+_ARTICLE = re.compile(r"<(?:h1|main|article(?![^>]*comment))\b", re.I)
+_PARAGRAPH = re.compile(r"<p\b[^>]*>([^<]*(?:<(?!/?(?:p|div|section|article|li|td)\b)[^<]*)*)", re.I)
 #: What a new element of this kind closes, and where the search for it ends.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -65,19 +73,35 @@ class _Element:
         return self.linked / self.chars if self.chars else 0.0
 
 
-def _unwanted(tag: str, attributes: str) -> bool:
-    if tag in DROPPED:
-        return True
+def _marked(tag: str, attributes: str) -> bool:
     if not attributes or tag in ("html", "body", "main", "article"):
         return tag == "article" and "comment" in attributes.lower()
     names = (a or b or c for _, a, b, c in _NAMES.findall(attributes))
-    return any(word in MARKS for name in names for word in re.split(r"[^a-z]+", name.lower()))
+    return any(word in MARKS for name in names for word in re.split(r"[^a-z]+", _STATES.sub(" ", name).lower()))
 
 
 def main_text(page: str | None) -> str:
     """The article's text: blocks in page order, joined by one space."""
     if not page:
         return ""
+    opened: set[int] = set()
+    while True:
+        text, found, left_out = _read(page, opened)
+        if found or not left_out:
+            return text
+        sizes = {at: sum(len(p) for p in _PARAGRAPH.findall(page, at, end)) for at, end in left_out}
+        at, end = max(left_out, key=lambda x: sizes[x[0]])
+        signs = [sign.lower() for sign in _ARTICLE.findall(page, at, end)]
+        # Several articles without a main heading are teasers of other pages.
+        if sizes[at] <= len(text) or text and not {"<h1", "<main"} & set(signs) and signs != ["<article"]:
+            return text
+        opened.add(at)
+
+
+def _read(page: str, opened: set[int]) -> tuple[str, bool, list[tuple[int, int]]]:
+    """The main text, whether it is that of an article or main element, and
+    where the marked elements left out stand; those at ``opened`` are read."""
+    left_out = []
     texts: list[str] = []  # the wanted text in page order; an element is a range of it
     root = _Element("", None, 0, 0, 0)
     stack, elements = [root], []
@@ -136,8 +160,11 @@ def main_text(page: str | None) -> str:
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else size
             continue
-        if _unwanted(name, tag[3]):
-            at = _skip(page, at, name)
+        if name in DROPPED or at not in opened and _marked(name, tag[3]):
+            end = _skip(page, at, name)
+            if name not in DROPPED:
+                left_out.append((at, end))
+            at = end
             texts.append("\n")
             continue
         if name in BLOCKS:
@@ -175,7 +202,8 @@ def main_text(page: str | None) -> str:
 
     chosen = [e for e in elements if e is best or e.parent is best.parent and belongs(e)]
     ranges = sorted((e.first, e.last) for e in chosen or [root])
-    return " ".join(" ".join("".join(texts[a:b]) for a, b in ranges).split())
+    text = " ".join(" ".join("".join(texts[a:b]) for a, b in ranges).split())
+    return text, bool(text and around), left_out
 
 
 def _skip(page: str, at: int, name: str) -> int:

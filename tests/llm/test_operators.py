@@ -97,6 +97,17 @@ def test_main_text_keeps_a_lead_beside_its_container():
     assert html.main_text(f"<body><div><div><p>{lead}</p></div><div>{five}</div>{links}</div></body>") == lead + want
 
 
+@pytest.mark.parametrize("wrapper", ["layout has-sidebar", "no-sidebar", "page widget", "comments-open"])
+def test_main_text_reads_articles_in_marked_wrappers(wrapper):
+    five = "".join(f"<p>Paragraph {i}, with some words, and more of them.</p>" for i in range(5))
+    want = "".join(f" Paragraph {i}, with some words, and more of them." for i in range(5))
+    aside = f"<div class=sidebar><p>Other news, of today.</p></div><div class=comments>{'<p>I agree, and more so.</p>' * 30}</div>"
+    for article in (f"<article><h1>Title</h1>{five}</article>", f"<div><h1>Title</h1>{five}</div>"):
+        page = f'<body><div>Site name</div><div class="{wrapper}">{article}{aside}</div></body>'
+        assert html.main_text(page) == "Title" + want
+        assert html.main_text(f"<body>{article}{aside}</body>") == "Title" + want
+
+
 @pytest.mark.parametrize("capacity", [7, 100, 4096])
 def test_packing_plan_fills_every_sequence_without_gaps(capacity):
     for n in (1, 40, 2000):
