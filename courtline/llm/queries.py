@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,8 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@F.pandas_udf("string")
-def _decimals(ids):
+def _decimals(ids: pd.Series) -> pd.Series:
     """Token ids as decimal numbers, joined by one space."""
-    import numpy as np
-
     digits = [str(i) for i in range(1 << 16)]
 
     def text(own: bytes) -> str:
@@ -81,11 +80,12 @@ def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document encoded by byte-level BPE and decoded again."""
     ranks = _tokenizer("byte_bpe_50k.tiktoken")
+    decimals = F.pandas_udf(_decimals, "string")
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return bpe.round_trip(docs, ranks).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2(_decimals("ids"), 256).alias("ids_sha256"),
+        F.sha2(decimals("ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
