@@ -14,12 +14,21 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import bpe, html, lines, near_copies, neighbours, ngrams, packing, quality, records
+from courtline.llm import bpe, html, importance, lines, near_copies, neighbours, ngrams, packing, quality, records, search, url_filter
 from courtline.llm.chat import read_chats
 from courtline.plans.workspace import run_folder
 from courtline.sources.tables import read_table
 
 
+#: Parts of the sites whose pages are wanted, or not, whatever else is known of them.
+SITE_RULES = (
+    url_filter.SiteRule("block", "net", "/"),
+    url_filter.SiteRule("allow", "example.net", "/en/"),
+    url_filter.SiteRule("block", "example.com", "/de/"),
+    url_filter.SiteRule("allow", "org", "/fr/"),
+)
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -119,3 +128,23 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to use words as the benchmark does."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    drawn = importance.resample(docs, read_table(spark, sf_dir, "benchmark").select("text"), percent=10, order=1, buckets=10_000)
+    return drawn.select("doc.doc_id", "n_features", "weight", "score", "rank")
+
+
+def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which pages are wanted, by their addresses."""
+    judged = url_filter.judge(read_table(spark, sf_dir, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.select("page.page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark text best."""
+    folder = f"{run_folder(spark, 'search')}/index"
+    search.build_index(read_table(spark, sf_dir, "documents").select("doc_id", "text"), folder)
+    return search.search(spark, folder, read_table(spark, sf_dir, "benchmark").select("item_id", "text"), k=20)
