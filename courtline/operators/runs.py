@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..plans.workspace import run_folder
+from ..sources import landing
+from .running import running_totals
 
 MIN_R2 = 0.7
 WARNING_R2 = 0.75
@@ -312,3 +314,36 @@ def request_run_validation(requests: DataFrame, runs: DataFrame) -> DataFrame:
     )
     unnamed = requests.where(F.col("run_id").isNull()).select("request_id", "run_id", F.lit("no_run").alias("verdict"))
     return j.select("request_id", "run_id", verdict.alias("verdict")).unionByName(unnamed)
+
+
+def data_freshness(runs: DataFrame, match_docs: DataFrame) -> DataFrame:
+    """How many match files each run could know, and how many have arrived or
+    been corrected since it started.
+
+    Landings are turned into events that raise or lower two counts: files known,
+    and known files whose body differs from the newest.  Runs are put among the
+    events by their start, and running totals give both counts for all of them
+    in one sweep over time.  Bodies are compared by SHA-256 digests."""
+    digest = landing.admissible_landings(match_docs).select("source_file", "landed_at", F.sha2("body", 256).alias("digest"))
+    landings = digest.groupBy("source_file", "landed_at").agg(F.first("digest").alias("digest"))
+    in_time = Window.partitionBy("source_file").orderBy("landed_at")
+    newest = F.last("digest").over(in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    states = landings.withColumn("outdated", (F.col("digest") != newest).cast("bigint"))
+    before = F.lag("outdated").over(in_time)
+    events = (
+        states.select(F.col("landed_at").alias("at"), before.isNull().cast("bigint").alias("known"), (F.col("outdated") - F.coalesce(before, F.lit(0))).alias("changed"))
+        .groupBy("at")
+        .agg(F.sum("known").alias("known"), F.sum("changed").alias("changed"))
+        .select(F.lit(None).cast("string").alias("run_id"), "at", "known", "changed")
+    )
+    none = F.lit(0).cast("bigint")
+    asked = runs.select("run_id", F.col("start_time").alias("at"), none.alias("known"), none.alias("changed"))
+    files = digest.select(F.count_distinct("source_file")).first()[0]
+    swept = running_totals(events.union(asked), [], "at", ["known", "changed"])
+    return swept.where(F.col("run_id").isNotNull()).select(
+        "run_id",
+        F.col("at").alias("start_time"),
+        F.col("known_so_far").alias("files_known"),
+        (F.lit(files) - F.col("known_so_far")).alias("files_new"),
+        F.col("changed_so_far").alias("files_changed"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import boxscore, model, rankings, reports, runs
+from ..operators import boxscore, calendar, model, play_by_play, rankings, reports, runs, seasons
 from ..sources import exports, landing, tables
 from . import jobs, workspace
 
@@ -210,6 +210,43 @@ def approx_impact_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return rankings.approx_impact_quantiles(_rows(spark, d, with_club=True))
 
 
+# ---- seasons and play-by-play ----------------------------------------------
+
+def _dated_rows(spark: SparkSession, d: str, team_keys=None) -> DataFrame:
+    """Box-score rows of every file with a dated match, with its season and date."""
+    docs = _docs(spark, d)
+    files = calendar.with_dates(boxscore.resolve_files(docs, team_keys), docs, tables.read_table(spark, d, "fixtures"))
+    return boxscore.box_rows(files, extra=["season", "played_at"], with_club=True)
+
+
+def season_player_form(spark: SparkSession, d: str) -> DataFrame:
+    """Games, mean impact and its trend for every player in each season and club."""
+    return seasons.season_player_form(_dated_rows(spark, d)).select(
+        "season", "club", "player", "games", "avg_impact", "first_played", "last_played", "trend"
+    )
+
+
+def training_focus(spark: SparkSession, d: str) -> DataFrame:
+    """Where each team fell short of its own season so far, for every match."""
+    return seasons.training_focus(_dated_rows(spark, d))
+
+
+def feature_drift(spark: SparkSession, d: str) -> DataFrame:
+    """Distance of each feature's distribution in a season from all earlier seasons."""
+    return seasons.feature_drift(_dated_rows(spark, d, boxscore.DEFAULT_TEAM_KEYS))
+
+
+def game_flow(spark: SparkSession, d: str) -> DataFrame:
+    """Lead changes, largest leads and scoring runs of every match with play-by-play data.
+
+    The table of counting actions is stored beside it."""
+    folder = workspace.run_folder(spark, "game_flow")
+    play_by_play.accepted_actions(_docs(spark, d)).write.parquet(f"{folder}/lists")
+    lists = spark.read.parquet(f"{folder}/lists")
+    play_by_play.action_table(lists).write.parquet(f"{folder}/actions")
+    return play_by_play.game_flow(lists)
+
+
 # ---- exports ---------------------------------------------------------------
 
 def _exported(spark: SparkSession, d: str) -> tuple[str, DataFrame]:
@@ -492,6 +529,11 @@ def model_drift_monitor(spark: SparkSession, d: str) -> DataFrame:
     return jobs.monitor(spark, tables.read_table(spark, d, "train_runs"), workspace.run_folder(spark, "monitor"))
 
 
+def run_data_freshness(spark: SparkSession, d: str) -> DataFrame:
+    """Match files that arrived or were corrected since each training run started."""
+    return runs.data_freshness(_runs(spark, d), _docs(spark, d))
+
+
 def run_history_dedupe(spark: SparkSession, d: str) -> DataFrame:
     """Run ids exported more than once and whether the copies agree."""
     return runs.run_history_dedupe(tables.read_table(spark, d, "train_runs"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("match_docs", "train_runs", "report_requests", "job_configs")
+TABLES = ("match_docs", "train_runs", "report_requests", "job_configs", "fixtures")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
