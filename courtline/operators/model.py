@@ -123,11 +123,15 @@ def training_rows(usable: DataFrame, features: Sequence[str], seed: int = SPLIT_
     )
 
 
+class EmptySideError(ValueError):
+    """A train/test split without rows on one of its sides."""
+
+
 def ensure_both_sides(rows: DataFrame) -> tuple[int, int]:
     counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_train, n_test = counts.get("train", 0), counts.get("test", 0)
     if n_train == 0 or n_test == 0:
-        raise ValueError(f"train/test split has an empty side (train={n_train}, test={n_test})")
+        raise EmptySideError(f"train/test split has an empty side (train={n_train}, test={n_test})")
     return n_train, n_test
 
 
@@ -153,21 +157,29 @@ def with_vector(df: DataFrame, scaled: str = "scaled") -> DataFrame:
     return df.withColumn("vec", array_to_vector(F.col(scaled)))
 
 
-def quality(scored: DataFrame, label: str = "label", pred: str = "pred") -> DataFrame:
-    """R² per split side (1 - SSE/SST; SST 0 gives 1 for an exact fit, else
-    0; fewer than two rows give null) and n."""
+def fit_measures(scored: DataFrame, by: Sequence[str] = ("split",), label: str = "label", pred: str = "pred") -> DataFrame:
+    """Rows, R² and mean absolute error of each group, in one aggregation.
+
+    R² is 1 - SSE/SST; an SST of 0 gives 1 for an exact fit, else 0, and fewer
+    than two rows give null."""
     err = F.col(label) - F.col(pred)
-    g = scored.groupBy("split").agg(
+    g = scored.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(err * err).alias("sse"),
         (F.var_pop(label) * F.count(F.lit(1))).alias("sst"),
+        F.avg(F.abs(err)).alias("mae"),
     )
     r2 = (
         F.when(F.col("n") < 2, F.lit(None).cast("double"))
         .when(F.col("sst") == 0, F.when(F.col("sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(F.lit(1.0) - F.col("sse") / F.col("sst"))
     )
-    return g.select("split", "n", r2.alias("r2"))
+    return g.select(*by, "n", r2.alias("r2"), "mae")
+
+
+def quality(scored: DataFrame, label: str = "label", pred: str = "pred") -> DataFrame:
+    """Rows and R² of each split side."""
+    return fit_measures(scored, label=label, pred=pred).drop("mae")
 
 
 def mean_abs_error(scored: DataFrame, label: str = "label", pred: str = "pred") -> DataFrame:
@@ -212,7 +224,7 @@ def bundle_path(model_root: str, run_id: str) -> str:
     return f"{model_root.rstrip('/')}/run_id={run_id}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def stored(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -222,7 +234,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def load_bundle(spark: SparkSession, model_root: str, run_id: str) -> ModelBundle:
     """Load the bundle of ``run_id``; an unknown run id raises ValueError."""
     path = bundle_path(model_root, run_id)
-    if not run_id or not _exists(spark, f"{path}/forest") or not _exists(spark, f"{path}/scaler"):
+    if not run_id or not stored(spark, f"{path}/forest") or not stored(spark, f"{path}/scaler"):
         raise ValueError(f"no model bundle for run id {run_id!r} under {model_root}")
     forest_model = RandomForestRegressionModel.load(f"{path}/forest")
     rows = sorted(spark.read.parquet(f"{path}/scaler").collect(), key=lambda r: r.position)

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions import metrics
 
@@ -89,7 +90,9 @@ def match_insights(top3: DataFrame, key_stats: DataFrame) -> DataFrame:
     ).withColumn("insight", F.concat(F.lit(INSIGHT_PREFIX), F.to_json("top3"), F.lit(KEY_STATS_SEPARATOR), F.col("key_stats")))
 
 
-def resolve_requests(requests: DataFrame, insights: DataFrame, no_data_template: str = NO_DATA_TEMPLATE) -> DataFrame:
+def resolve_requests(
+    requests: DataFrame, insights: DataFrame, no_data_template: str = NO_DATA_TEMPLATE, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Each request's insight line, or a no-data message when its match_ref
     (compared exactly, untrimmed) names no match id with insights.
 
@@ -111,6 +114,7 @@ def resolve_requests(requests: DataFrame, insights: DataFrame, no_data_template:
         found.alias("found"),
         F.when(found, F.col("_ks")).alias("key_stats"),
         F.when(found, F.col("_ins")).otherwise(F.format_string(no_data_template, F.coalesce(F.col("match_ref"), F.lit("")))).alias("insight"),
+        *keep,
     )
 
 
@@ -161,12 +165,14 @@ def generate_reports(
     temperature: float = TEMPERATURE,
     max_tokens: int = MAX_TOKENS,
     max_parallel_calls: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Report text per prompt through ``complete(prompt, temperature,
     max_tokens)``, called on executors in Arrow batches.  A failed call
     yields a null report and the error text instead of failing the job.
     ``max_parallel_calls`` bounds how many tasks call the service at once
-    (the prompts are spread over that many partitions)."""
+    (the prompts are spread over that many partitions).  Columns in ``keep``
+    are carried along."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -178,14 +184,12 @@ def generate_reports(
                 except Exception as e:  # the error is reported per row
                     reports.append(None)
                     errors.append(f"{type(e).__name__}: {e}")
-            yield pd.DataFrame({"request_id": b["request_id"], "match_ref": b["match_ref"], "prompt": b["prompt"], "report": reports, "error": errors})
+            yield b.assign(report=reports, error=errors)
 
-    rows = prompt_rows.select("request_id", "match_ref", "prompt")
+    rows = prompt_rows.select("request_id", "match_ref", *keep, "prompt")
     if max_parallel_calls is not None:
         rows = rows.repartition(max_parallel_calls)
-    return rows.mapInPandas(
-        run, "request_id bigint, match_ref string, prompt string, report string, error string"
-    )
+    return rows.mapInPandas(run, StructType([*rows.schema, StructField("report", StringType()), StructField("error", StringType())]))
 
 
 def store_reports(reports: DataFrame, path: str) -> None:

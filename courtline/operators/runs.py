@@ -298,8 +298,9 @@ def experiment_leaderboard(runs: DataFrame) -> DataFrame:
     )
 
 
-def request_run_validation(requests: DataFrame, runs: DataFrame) -> DataFrame:
-    """Verdict per report request on the run it names.
+def request_run_validation(requests: DataFrame, runs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Verdict per report request on the run it names; columns in ``keep`` are
+    carried along.
 
     Requests without a run id cannot match and are answered without the
     join, so a large share of null ids never piles up in one partition of
@@ -312,8 +313,8 @@ def request_run_validation(requests: DataFrame, runs: DataFrame) -> DataFrame:
         .when(F.coalesce(F.col("lifecycle") != "FINISHED", F.lit(True)) | F.col("model_path").isNull(), F.lit("not_finished"))
         .otherwise(F.lit("ok"))
     )
-    unnamed = requests.where(F.col("run_id").isNull()).select("request_id", "run_id", F.lit("no_run").alias("verdict"))
-    return j.select("request_id", "run_id", verdict.alias("verdict")).unionByName(unnamed)
+    unnamed = requests.where(F.col("run_id").isNull()).select("request_id", "run_id", *keep, F.lit("no_run").alias("verdict"))
+    return j.select("request_id", "run_id", *keep, verdict.alias("verdict")).unionByName(unnamed)
 
 
 def data_freshness(runs: DataFrame, match_docs: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
 """Named queries over a data folder holding the landing tables.
 
 Every function takes ``(spark, data_dir)``, reads ``match_docs``,
-``train_runs``, ``report_requests`` and ``job_configs`` from that folder
-and returns a DataFrame.  Jobs that must store results write under the
+``train_runs``, ``report_requests``, ``job_configs`` and ``fixtures`` from that
+folder and returns a DataFrame.  Jobs that must store results write under the
 session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import boxscore, calendar, model, play_by_play, rankings, reports, runs, seasons
 from ..sources import exports, landing, tables
-from . import jobs, workspace
+from . import jobs, model_jobs, workspace
 
 DEFAULT_MATCH_REF = "2024"
 DEFAULT_CONFIG_ID = 1
@@ -283,26 +285,26 @@ def merge_matches(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- model -----------------------------------------------------------------
 
-_LATEST: dict[tuple[str, str], jobs.TrainResult] = {}
-
-
 def history_folder(spark: SparkSession, d: str) -> str:
     """The stored run history of a data folder."""
     return workspace.store_folder(spark, "run_history", d)
 
 
 def train_model(spark: SparkSession, d: str) -> jobs.TrainResult:
-    """Train on all matches of the folder and log the run."""
+    """Train on all matches of the folder, store the model and log the run."""
     rows = jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest")).rows
-    models = workspace.store_folder(spark, "models")
-    result = jobs.train(spark, rows, workspace.run_folder(spark, "train"), models, history_folder(spark, d))
-    _LATEST[spark.sparkContext.applicationId, d] = result
-    return result
+    return jobs.train(spark, rows, workspace.run_folder(spark, "train"), model_store(spark), history_folder(spark, d))
 
 
-def trained_model(spark: SparkSession, d: str) -> jobs.TrainResult:
-    """The session's newest model for the folder; trains one if there is none."""
-    return _LATEST.get((spark.sparkContext.applicationId, d)) or train_model(spark, d)
+def model_store(spark: SparkSession) -> str:
+    return workspace.store_folder(spark, "models")
+
+
+def stored_model(spark: SparkSession, d: str, run_id: str | None = None) -> model.ModelBundle:
+    """The model of ``run_id``; by default that of the newest training run in
+    the folder's run history, trained now if there is none."""
+    run_id = run_id or jobs.newest_model_run(spark, history_folder(spark, d), model_store(spark))
+    return model.load_bundle(spark, model_store(spark), run_id) if run_id else train_model(spark, d).bundle
 
 
 def impact_model_training(spark: SparkSession, d: str) -> DataFrame:
@@ -361,42 +363,64 @@ def training_set_build(spark: SparkSession, d: str) -> DataFrame:
 
 
 def fit_forest(spark: SparkSession, d: str) -> DataFrame:
-    """Train and test quality of the fitted forest."""
-    return trained_model(spark, d).run.select("n_train", "n_test", "train_r2", "test_r2", "mae")
-
+    """Fits the forest on the folder's matches and returns its train and test quality."""
+    return train_model(spark, d).run.select("n_train", "n_test", "train_r2", "test_r2", "mae")
 
-def _scored(spark: SparkSession, d: str) -> DataFrame:
-    bundle = trained_model(spark, d).bundle
-    return bundle.score(rankings.dedupe_players(_rows(spark, d)))
 
+def predict_impact(spark: SparkSession, d: str, run_id: str | None = None) -> DataFrame:
+    """Predicted impact of every de-duplicated player with a stored model."""
+    scored = stored_model(spark, d, run_id).score(rankings.dedupe_players(_rows(spark, d)))
+    return scored.select("match_id", "source_file", "team_key", "row_ord", "name", "player_impact", "impact_pred")
 
-def predict_impact(spark: SparkSession, d: str) -> DataFrame:
-    """Predicted impact of every de-duplicated player with the trained model."""
-    return _scored(spark, d).select("match_id", "source_file", "team_key", "row_ord", "name", "player_impact", "impact_pred")
 
+def match_scoring(spark: SparkSession, d: str, run_id: str | None = None) -> DataFrame:
+    """Scores every match with a stored model and stores the predictions."""
+    return jobs.score_matches(spark, _rows(spark, d), stored_model(spark, d, run_id), f"{workspace.run_folder(spark, 'scoring')}/predictions")
 
-def match_scoring(spark: SparkSession, d: str) -> DataFrame:
-    """Scores every match with a bundle loaded by run id and stores the predictions."""
-    result = trained_model(spark, d)
-    bundle = model.load_bundle(spark, workspace.store_folder(spark, "models"), result.run_id)
-    return jobs.score_matches(spark, _rows(spark, d), bundle, f"{workspace.run_folder(spark, 'scoring')}/predictions")
 
-
-def feature_importance(spark: SparkSession, d: str) -> DataFrame:
-    """Impurity importance of each model feature."""
-    return trained_model(spark, d).importances
+def feature_importance(spark: SparkSession, d: str, run_id: str | None = None) -> DataFrame:
+    """Impurity importance of each feature of a stored model."""
+    return stored_model(spark, d, run_id).importances(spark)
 
 
 def model_round_trip(spark: SparkSession, d: str) -> DataFrame:
-    """Predictions before saving and after reloading the bundle by run id."""
-    result = trained_model(spark, d)
-    loaded = model.load_bundle(spark, workspace.store_folder(spark, "models"), result.run_id)
+    """Predictions of a new model before saving and after loading it by its run id."""
+    result = train_model(spark, d)
+    loaded = model.load_bundle(spark, model_store(spark), result.run_id)
     deduped = rankings.dedupe_players(_rows(spark, d))
     before = result.bundle.score(deduped, "pred_before")
     both = loaded.score(before, "pred_after")
     return both.select("source_file", "team_key", "row_ord", "pred_before", "pred_after")
 
 
+def season_retraining(spark: SparkSession, d: str) -> DataFrame:
+    """A model after each season, trained on all matches so far and checked for drift."""
+    folder = workspace.run_folder(spark, "seasons")
+    _dated_rows(spark, d, boxscore.DEFAULT_TEAM_KEYS).write.parquet(f"{folder}/rows")
+    return model_jobs.retrain_by_season(spark, spark.read.parquet(f"{folder}/rows"), folder, model_store(spark), history_folder(spark, d))
+
+
+def impact_model_tuning(spark: SparkSession, d: str, settings: Sequence[tuple[int, int]] = model_jobs.SETTINGS) -> DataFrame:
+    """Compares forest settings on held-out matches and refits the best one."""
+    return model_jobs.tune(spark, _stored_rows(spark, d), workspace.run_folder(spark, "tuning"), model_store(spark), history_folder(spark, d), settings)
+
+
+def model_change_review(spark: SparkSession, d: str, current_run: str | None = None, new_run: str | None = None) -> DataFrame:
+    """How every match's report would change if the new model took the current one's place.
+
+    A run id that isn't given stands for a model trained now: the new one with the
+    usual settings, the current one smaller."""
+    rows = _stored_rows(spark, d)
+    small = {"n_trees": 50, "max_depth": 5}
+
+    def trained(**settings: int) -> str:
+        experiment = f"{jobs.EXPERIMENT}_review"
+        return jobs.train(spark, rows, workspace.run_folder(spark, "train"), model_store(spark), history_folder(spark, d), experiment, **settings).run_id
+
+    bundles = [model.load_bundle(spark, model_store(spark), run) for run in (current_run or trained(**small), new_run or trained())]
+    return model_jobs.review_change(spark, rows, *bundles, workspace.run_folder(spark, "review"))
+
+
 def r2_score(spark: SparkSession, d: str) -> DataFrame:
     """R² of a deterministic stand-in prediction on each split side."""
     tr, _ = _training_rows(spark, d)
@@ -470,20 +494,21 @@ def coaching_report_batch(spark: SparkSession, d: str, run_id: str | None = None
     """Whole report job: score, build insight and prompt, generate and store a report per request.
 
     ``run_id`` names the stored model to score with, else it is the newest."""
-    bundle = model.load_bundle(spark, workspace.store_folder(spark, "models"), run_id) if run_id else trained_model(spark, d).bundle
-    rows = jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest")).rows
-    return jobs.report_batch(
-        spark, rows, _requests(spark, d), tables.read_table(spark, d, "train_runs"), bundle, workspace.run_folder(spark, "report_batch")
-    )
+    return _report_batch(spark, d, run_id)[0]
+
+
+def _report_batch(spark: SparkSession, d: str, run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Generated reports and the match insights they were made from."""
+    folder = workspace.run_folder(spark, "report_batch")
+    rows = jobs.ingest(spark, _docs(spark, d), f"{folder}/ingest").rows
+    jobs.insights(rows, stored_model(spark, d, run_id), folder).write.parquet(f"{folder}/insights")
+    insights = spark.read.parquet(f"{folder}/insights")
+    return jobs.report_batch(spark, insights, _requests(spark, d), tables.read_table(spark, d, "train_runs"), folder), insights
 
 
 def report_content_check(spark: SparkSession, d: str) -> DataFrame:
     """Whether each generated report names its match's top-3 players and quotes both key statistics."""
-    generated = coaching_report_batch(spark, d)
-    result = trained_model(spark, d)
-    rows = jobs.ingest(spark, _docs(spark, d), workspace.run_folder(spark, "ingest")).rows
-    insights = jobs.insights(rows, result.bundle, workspace.run_folder(spark, "insights"))
-    return reports.report_content_check(generated, insights)
+    return reports.report_content_check(*_report_batch(spark, d))
 
 
 def end_to_end_daily_run(spark: SparkSession, d: str, config_id: int = DEFAULT_CONFIG_ID) -> DataFrame:
@@ -494,7 +519,7 @@ def end_to_end_daily_run(spark: SparkSession, d: str, config_id: int = DEFAULT_C
         tables.read_table(spark, d, "job_configs"),
         config_id,
         workspace.run_folder(spark, "daily"),
-        workspace.store_folder(spark, "models"),
+        model_store(spark),
         history_folder(spark, d),
     )
 

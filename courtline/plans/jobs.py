@@ -97,26 +97,29 @@ def train(
     scaler = model.fit_scaler(tr.where(F.col("split") == "train"), features)
     data = model.with_vector(tr.withColumn("scaled", scaler.apply(F.col("raw"))))
     fitted = model.forest(n_trees, max_depth, seed).fit(data.where(F.col("split") == "train"))
-    scored = fitted.transform(data)
-    q = {r.split: r.r2 for r in model.quality(scored).collect()}
-    mae = model.mean_abs_error(scored).collect()[0].mae
+    measured = {r.split: r for r in model.fit_measures(fitted.transform(data)).collect()}
     bundle = model.ModelBundle(run_id, fitted, scaler)
     bundle.save(spark, model_root)
     imp = bundle.importances(spark)
     imp.write.parquet(f"{model.bundle_path(model_root, run_id)}/importances")
-    test_r2 = q.get("test")
-    status = "production_ready" if test_r2 is not None and test_r2 == test_r2 and test_r2 >= threshold else "needs_tuning"
+    test_r2, mae = measured["test"].r2, measured["test"].mae
     run = spark.createDataFrame(
-        [(run_id, experiment, run_name, start, (n_trees, max_depth, seed), n_train, n_test, q.get("train"), test_r2, mae, status, list(features))],
+        [(run_id, experiment, run_name, start, (n_trees, max_depth, seed), n_train, n_test, measured["train"].r2, test_r2, mae, status_of(test_r2, threshold), features)],
         RUN_SCHEMA,
     )
-    logged = run.withColumns(
-        {"end_time": F.current_timestamp(), "lifecycle": F.lit("FINISHED"), "model_path": F.lit(model.bundle_path(model_root, run_id))}
-    )
-    runs.append_new_runs(spark, logged, history)
+    log_runs(spark, run.withColumn("model_path", F.lit(model.bundle_path(model_root, run_id))), history)
     return TrainResult(run, bundle, run_id, test_r2, imp)
 
 
+def status_of(test_r2: float | None, threshold: float = runs.MIN_R2) -> str:
+    return "production_ready" if test_r2 is not None and test_r2 == test_r2 and test_r2 >= threshold else "needs_tuning"
+
+
+def log_runs(spark: SparkSession, finished: DataFrame, history: str) -> DataFrame:
+    """Append finished runs to the run history and return it."""
+    return runs.append_new_runs(spark, finished.withColumns({"end_time": F.current_timestamp(), "lifecycle": F.lit("FINISHED")}), history)
+
+
 def score_matches(spark: SparkSession, rows: DataFrame, bundle: model.ModelBundle, out: str) -> DataFrame:
     """Score every match's de-duplicated players in one pass and store the
     predictions."""
@@ -152,28 +155,24 @@ def report_prompts(requests: DataFrame, match_insights: DataFrame) -> DataFrame:
 
 def report_batch(
     spark: SparkSession,
-    rows: DataFrame,
+    match_insights: DataFrame,
     requests: DataFrame,
     train_runs: DataFrame,
-    bundle: model.ModelBundle | None,
     out: str,
     complete: reports.Completion = reports.echo_completion,
 ) -> DataFrame:
-    """For every report request: score, build insight and prompt, generate
-    the report once and store it under the request's run name."""
-    verdicts = runs.request_run_validation(requests, runs.run_history(train_runs))
-    prompts = report_prompts(requests, insights(rows, bundle, f"{out}/insights"))
-    generated = reports.generate_reports(prompts, complete)
-    generated.write.parquet(f"{out}/generated")
-    generated = spark.read.parquet(f"{out}/generated")
-    named = generated.join(requests.select("request_id", "run_id"), "request_id").join(
-        verdicts.select("request_id", F.col("verdict").alias("run_verdict")), "request_id"
-    )
-    named = named.withColumn("run_name", F.concat(F.lit("run_"), F.coalesce(F.col("run_id"), F.lit("none"))))
-    reports.store_reports(named, f"{out}/reports")
-    return named.join(prompts.select("request_id", "found"), "request_id").select(
-        "request_id", "match_ref", "run_id", "run_verdict", "found", "run_name", "prompt", "report", "error"
-    )
+    """For every report request: build the prompt from its match's insights,
+    generate the report once and store it under the request's run name.
+
+    What is known of a request travels with it, up to the stored report."""
+    known = ("run_id", "run_verdict", "found")
+    judged = runs.request_run_validation(requests, runs.run_history(train_runs), keep=("match_ref",)).withColumnRenamed("verdict", "run_verdict")
+    resolved = reports.resolve_requests(judged, match_insights, keep=known[:2])
+    prompts = reports.prompts(reports.report_inputs(resolved, keep=known), keep=known)
+    reports.generate_reports(prompts, complete, keep=known).write.parquet(f"{out}/generated")
+    generated = spark.read.parquet(f"{out}/generated").withColumn("run_name", F.concat(F.lit("run_"), F.coalesce(F.col("run_id"), F.lit("none"))))
+    reports.store_reports(generated, f"{out}/reports")
+    return generated.select("request_id", "match_ref", "run_id", "run_verdict", "found", "run_name", "prompt", "report", "error")
 
 
 def monitor(spark: SparkSession, train_runs: DataFrame, out: str) -> DataFrame:
@@ -225,3 +224,13 @@ def daily_run(
         [row],
         "config_id bigint, files_accepted bigint, files_rejected bigint, run_id string, test_r2 double, status string, reports bigint, success boolean",
     )
+
+
+def newest_model_run(spark: SparkSession, history: str, model_root: str) -> str | None:
+    """Run id of the newest training run in the run history whose model is in
+    the store; None if there is none.  Trials, reviews and models of single
+    seasons are logged as experiments of their own and don't count."""
+    if not model.stored(spark, history):
+        return None
+    ours = spark.read.parquet(history).where((F.col("experiment") == EXPERIMENT) & F.col("model_path").startswith(model_root))
+    return ours.agg(F.max_by("run_id", "start_time")).first()[0]
