@@ -639,7 +639,7 @@ def match_ingest_stream(spark: SparkSession, d: str) -> DataFrame:
     log = landing_log.LandingLog(spark, folder)
     q = landing_log.run_ingest_stream(spark, landing_log.landing_stream(spark, d), log, f"{folder}/checkpoint")
     q.awaitTermination()
-    rows, _ = log.materialize()
+    rows, _ = log.tables()
     return rows.drop("landed_at")
 
 

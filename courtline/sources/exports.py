@@ -10,29 +10,23 @@ tables give the later ones another name.
 
 from __future__ import annotations
 
-import contextlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import metrics
+from ..plans.workspace import run_folder
 
 LEAD_COLUMNS = ["source_file", "match_id", "team_key", "row_kind", "row_ord", "team", "name", "shirt"]
 TAIL_COLUMNS = ["possessions", "off_efficiency", "player_impact"]
 TEXT_COLUMNS = ("source_file", "match_id", "team_key", "row_kind", "team", "name", "shirt")
 PARTITION_COLUMN = "match"
-
-
-@contextlib.contextmanager
-def case_sensitive(spark: SparkSession) -> Iterator[None]:
-    old = spark.conf.get("spark.sql.caseSensitive")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", old)
+#: Rows of one exported file.
+ROWS_PER_FILE = 1_000_000
+#: What stands for an empty text while CSV is read, to tell it from null.
+EMPTY = "\x00"
 
 
 def column_names(keys: Iterable[str]) -> dict[str, str]:
@@ -59,60 +53,76 @@ def widen(rows: DataFrame, keys: Iterable[str], named: dict[str, str] | None = N
     return rows.select(*LEAD_COLUMNS, *stats, *TAIL_COLUMNS)
 
 
-def key_signatures(rows: DataFrame) -> DataFrame:
-    """Sorted statistic key set of every match id (one small row per id)."""
-    keys = rows.select("match_id", F.explode(F.map_keys("stats")).alias("k")).distinct()
-    return keys.groupBy("match_id").agg(F.array_sort(F.collect_list("k")).alias("keys"))
+def match_headers(rows: DataFrame) -> DataFrame:
+    """``match_id``, its statistic ``keys`` in order and its number of rows ``n``.
+    Rows are counted beside their keys, under a null key."""
+    keys = rows.select("match_id", F.explode(F.concat(F.array(F.lit(None).cast("string")), F.map_keys("stats"))).alias("k"))
+    counts = keys.groupBy("match_id", "k").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("match_id").agg(F.array_sort(F.collect_list("k")).alias("keys"), F.max(F.when(F.col("k").isNull(), F.col("n"))).alias("n"))
+
 
+def csv_cell(text: Column) -> Column:
+    """A CSV cell: nothing for null, quotes alone for an empty text."""
+    special = (text == "") | text.rlike(r'[",\r\n]|^\s|\s\z')
+    return F.when(text.isNull(), F.lit("")).when(special, F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
 
-def signature_groups(rows: DataFrame) -> list[list[str]]:
-    """Distinct key sets over all match ids: metadata of the documents'
-    vocabulary, not rows."""
-    return [list(r["keys"]) for r in key_signatures(rows).select("keys").distinct().collect()]
 
+def _line(cells: Sequence[Column], keys: Callable[[Column], Column], last: Sequence[Column]) -> Column:
+    """A CSV line: ``cells``, one for each statistic key, then ``last``."""
+    return F.array_join(F.concat(F.array(*cells), F.transform("keys", keys), F.array(*last)), ",")
 
-def write_match_csv(spark: SparkSession, rows: DataFrame, path: str) -> None:
+
+def write_match_csv(spark: SparkSession, rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """One CSV output per match id under ``<path>/match=<id>/``, with a
     header and the columns present among that id's rows.  Dynamic
     partition overwrite replaces exactly the ids written.
 
-    Match ids sharing a key set are written by one CSV job; the number of
-    jobs is the number of distinct key sets, not of matches."""
-    sig = key_signatures(rows)
-    tagged = rows.join(sig, "match_id").persist()
-    try:
-        _write_groups(spark, tagged, signature_groups(rows), path)
-    finally:
-        tagged.unpersist()
-
-
-def _write_groups(spark: SparkSession, tagged: DataFrame, groups: list[list[str]], path: str) -> None:
-    for keys in groups:
-        part = tagged.where(F.col("keys") == F.array(*[F.lit(k) for k in keys])).drop("keys")
-        # Rebalancing on the output partition column gathers each match id
-        # into few, evenly sized files; adaptive execution splits hot ids.
-        out = widen(part, keys).withColumn(PARTITION_COLUMN, F.col("match_id")).hint("rebalance", PARTITION_COLUMN)
-        with case_sensitive(spark):
-            (
-                out.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .option("header", True)
-                .option("ignoreLeadingWhiteSpace", False)
-                .option("ignoreTrailingWhiteSpace", False)
-                .partitionBy(PARTITION_COLUMN)
-                .csv(path)
-            )
+    One job writes all of them, whatever columns they have: lines are put
+    together as text, with a header line for each file.  A match id with many
+    rows is dealt over several files, each in a task of its own."""
+    folder = run_folder(spark, "export-headers")
+    match_headers(rows).withColumn("files", F.ceil(F.col("n") / rows_per_file).cast("int")).write.parquet(folder)
+    heads = spark.read.parquet(folder)
+    most = heads.agg(F.max("files")).first()[0] or 1
+    tasks = max(most, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    place = ["source_file", "team_key", "row_ord"]
+    stat = lambda k: F.coalesce(metrics.stat(F.col("stats"), k).cast("string"), F.lit(""))
+    number = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
+    data = _line([csv_cell(F.col(c).cast("string")) for c in LEAD_COLUMNS], stat, [number(c) for c in TAIL_COLUMNS])
+    header = _line([F.lit(c) for c in LEAD_COLUMNS], csv_cell, [F.lit(c) for c in TAIL_COLUMNS])
+    file = F.pmod(F.xxhash64(*place), F.col("files")).cast("int")
+    lines = rows.join(heads, "match_id").select("match_id", file.alias("file"), F.lit(True).alias("data"), *place, data.alias("line"))
+    none = [F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in place]
+    first = heads.select("match_id", F.explode(F.sequence(F.lit(0), F.col("files") - 1)).alias("file"), F.lit(False).alias("data"), *none, header.alias("line"))
+    # Not null, so that Spark writes the lines in the order given.
+    match = F.coalesce("match_id", F.lit("")).alias(PARTITION_COLUMN)
+    (
+        first.union(lines)
+        .withColumn("task", F.pmod(F.hash("match_id").cast("bigint") + F.col("file"), F.lit(tasks)).cast("int"))
+        .select(match, "task", "data", *place, "line")
+        .repartitionById(tasks, F.col("task"))
+        .sortWithinPartitions(PARTITION_COLUMN, "data", *place)
+        .select(PARTITION_COLUMN, "line")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .text(path)
+    )
 
 
 def _cells(spark: SparkSession, path: str, width: int) -> DataFrame:
     """Every line of exported CSV as text cells ``c0, c1, ...``, headers
-    included.  A line break inside a quoted cell doesn't end the line."""
+    included; an empty text is ``EMPTY``.  A line break inside a quoted cell
+    doesn't end the line."""
     return (
         spark.read.schema(", ".join(f"c{i} string" for i in range(width)))
         .option("multiLine", True)
         .option("recursiveFileLookup", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("emptyValue", EMPTY)
         .csv(path)
     )
 
@@ -132,20 +142,20 @@ def read_match_csv(spark: SparkSession, path: str) -> DataFrame:
     double, with empty cells and ``N/A`` as null.  Columns are called as
     ``column_names`` says."""
     heads = spark.read.option("recursiveFileLookup", True).text(path).where(F.col("value").startswith(f"{LEAD_COLUMNS[0]},{LEAD_COLUMNS[1]},"))
-    headers = [r["h"] for r in heads.select(F.split("value", ",").alias("h")).distinct().collect()]  # the statistic vocabulary
-    width = max(map(len, headers), default=len(LEAD_COLUMNS))
+    width = heads.agg(F.max(F.size(F.split("value", ",")))).first()[0] or len(LEAD_COLUMNS)
     lines = _cells(spark, path, width).select(F.col("_metadata.file_path").alias("file"), F.array(*[f"c{i}" for i in range(width)]).alias("cells"))
     names = lines.where(F.col("cells")[0] == LEAD_COLUMNS[0]).select("file", F.filter("cells", lambda c: c.isNotNull()).alias("names"))
+    found = [r.k for r in names.select(F.explode("names").alias("k")).distinct().collect()]  # the statistic vocabulary
     data = lines.where(F.col("cells")[0] != LEAD_COLUMNS[0]).join(names, "file")
     cell = data.select(F.map_from_arrays("names", F.slice("cells", F.lit(1), F.size("names"))).alias("cell"))
 
     def typed(key: str) -> Column:
         text = F.try_element_at(F.col("cell"), F.lit(key))
         if key in TEXT_COLUMNS:
-            return text
+            return F.when(text == EMPTY, F.lit("")).otherwise(text)
         return text.cast("int") if key == "row_ord" else F.when(text != "N/A", text.try_cast("double"))
 
-    keys = {k for header in headers for k in header} - {*LEAD_COLUMNS, *TAIL_COLUMNS}
+    keys = {*found} - {*LEAD_COLUMNS, *TAIL_COLUMNS}
     named = column_names(keys)
     return cell.select(*[typed(k).alias(named.get(k, k)) for k in [*LEAD_COLUMNS, *sorted(keys), *TAIL_COLUMNS]])
 
