@@ -21,13 +21,15 @@ any paragraph gives what is left of its body.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
 from html import unescape
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>""", re.S)
+#: A tag ends before the next ``<`` outside quotes.  So one that is never closed
+#: is text, and no search for an end runs through the whole page again and again.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>"']*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements without content.
@@ -55,8 +57,8 @@ LONG, ENDS = 80, (".", "!", "?", "…", "。", "！", "？")
 #: Names that tell what a page has around the article, as in "no-sidebar".
 _STATES = re.compile(r"\b(?:has|no|with|without)[-_]+[\w-]+", re.I)
 #: Elements that show where an article is.
-_ARTICLE = re.compile(r"<(?:h1|main|article(?![^>]*comment))\b", re.I)
-_PARAGRAPH = re.compile(r"<p\b[^>]*>([^<]*(?:<(?!/?(?:p|div|section|article|li|td)\b)[^<]*)*)", re.I)
+_ARTICLE = re.compile(r"<(?:h1|main|article(?![^<>]*comment))\b", re.I)
+_PARAGRAPH = re.compile(r"<p\b[^<>]*>([^<]*(?:<(?!/?(?:p|div|section|article|li|td)\b)[^<]*)*)", re.I)
 #: What a new element of this kind closes, and where the search for it ends.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -106,6 +108,7 @@ def _read(page: str, opened: set[int]) -> tuple[str, bool, list[tuple[int, int]]
     root = _Element("", None, 0, 0, 0)
     stack, elements = [root], []
     chars = linked = links = 0
+    open_tags: Counter[str] = Counter()  # so that nothing is looked for that isn't open
     at, size = 0, len(page)
 
     def close(depth: int) -> None:
@@ -113,6 +116,7 @@ def _read(page: str, opened: set[int]) -> tuple[str, bool, list[tuple[int, int]]
         nonlocal links
         while len(stack) > depth:
             e = stack.pop()
+            open_tags[e.tag] -= 1
             e.last, e.chars, e.linked = len(texts), chars - e.chars, linked - e.linked
             links -= e.tag == "a"
             if e.tag in BLOCKS:
@@ -126,7 +130,7 @@ def _read(page: str, opened: set[int]) -> tuple[str, bool, list[tuple[int, int]]
                 elements.append(e)
 
     def find(tags, ends) -> int:
-        for depth in range(len(stack) - 1, 0, -1):
+        for depth in range(len(stack) - 1 if any(open_tags[t] for t in tags) else 0, 0, -1):
             if stack[depth].tag in tags:
                 return depth
             if stack[depth].tag in ends:
@@ -157,7 +161,7 @@ def _read(page: str, opened: set[int]) -> tuple[str, bool, list[tuple[int, int]]
             texts.append("\n" if name in ("br", "hr") else "")
             continue
         if name in RAW:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{name}\b[^<>]*>", re.I).search(page, at)
             at = end.end() if end else size
             continue
         if name in DROPPED or at not in opened and _marked(name, tag[3]):
@@ -178,6 +182,7 @@ def _read(page: str, opened: set[int]) -> tuple[str, bool, list[tuple[int, int]]
                     break
                 outer.inner = True
         links += name == "a"
+        open_tags[name] += 1
         stack.append(_Element(name, stack[-1], len(texts), chars, linked))
     close(1)
     root.last, root.chars, root.linked = len(texts), chars, linked
@@ -211,7 +216,7 @@ def _skip(page: str, at: int, name: str) -> int:
     depth = 1
     for tag in _TAG.finditer(page, at):
         if tag[2] and (own := tag[2].lower()) in RAW and not tag[1] and tag.start() >= at:
-            end = re.compile(rf"</{own}\b[^>]*>", re.I).search(page, tag.end())
+            end = re.compile(rf"</{own}\b[^<>]*>", re.I).search(page, tag.end())
             at = end.end() if end else len(page)
         elif tag[2] and own == name and tag.start() >= at:
             depth += -1 if tag[1] else 1

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -268,3 +269,21 @@ def test_nearest_neighbours_are_exact(spark):
         best = [int(i) for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         assert sorted(got.pop(q)) == list(enumerate(best, 1))
     assert not got
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a", '<a "', "<!", "<p ", "<article ", "<b>x</i>", "<b><p>x</p>", "<script", '<div class="sidebar">', "<td><tr>"])
+def test_main_text_of_a_damaged_page_takes_seconds(part):
+    lead = "This paragraph is long enough, with a comma, to be the text of a page."
+    started = time.monotonic()
+    text = html.main_text(f"<p>{lead}</p>" + part * ((1 << 20) // len(part)))
+    assert lead in text and time.monotonic() - started < 30
+
+
+def test_main_text_of_a_table_of_pages(spark):
+    lead = "A first sentence, and a second part of it that makes it long enough."
+    page = f"<nav>menu</nav><article><p>{lead}</p></article>"
+    rows = [(1, None, "clash"), (2, "", "clash"), (3, page, "clash"), (3, page, "clash"), (4, f"<p>{lead}</p>" * 20_000, "clash")]
+    pages = spark.createDataFrame(rows, "page_id long, html string, text string")
+    found = [(r.page.page_id, r.page.text, r.text) for r in html.extract(pages).collect()]
+    assert found == [(1, "clash", ""), (2, "clash", ""), (3, "clash", lead), (3, "clash", lead), (4, "clash", " ".join([lead] * 20_000))]
+    assert html.extract(pages.limit(0)).count() == 0
