@@ -10,8 +10,8 @@ A record file is a run of frames::
 All numbers are little-endian.  Ids take two bytes if the vocabulary has at
 most 65,536 tokens, else four.  Documents stand in ascending order of their
 id, within a file and from file to file.  The index is a Parquet table with
-one row per record (id, file, byte offset), so a reader can fetch records in
-any order without scanning the files.
+one row per record (id, file, byte offset, bytes of a token id), so records can be
+fetched by id, in any order, without scanning the files.
 
 Each task writes a file of its own under a new name and reports it in the
 index.  A file left by a task that was lost or run twice is in no index, so it
@@ -30,10 +30,14 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from courtline.llm.tokens import PartEncoder, read_tokenizer
 
+#: Up to so many tokens, an id takes two bytes.
+SHORT_IDS = 1 << 16
+
 
 def masked(data: bytes) -> int:
     """CRC-32, rotated and shifted so that data holding checksums of itself
@@ -72,7 +76,7 @@ def write_records(
 
     ``folder`` must be new and open to all executors."""
     model = read_tokenizer(docs.sparkSession, tokenizer)
-    width = 2 if len(json.loads(model)["model"]["vocab"]) <= 1 << 16 else 4
+    width = 2 if len(json.loads(model)["model"]["vocab"]) <= SHORT_IDS else 4
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator) -> Iterator:
@@ -103,29 +107,39 @@ def write_records(
             out.close()
 
     names = ["id", "part", "file", "nth", "byte_offset", "n_bytes", "n_tokens"]
+    stored_width = F.lit(width).alias("id_width")
     schema = "id long, part long, file string, nth long, byte_offset long, n_bytes long, n_tokens long"
     (
         docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
         .repartitionByRange("id")
         .sortWithinPartitions("id")
         .mapInArrow(run, schema)
+        .select("*", stored_width)
         .write.option("parquet.compression", "zstd")
         .parquet(f"{folder}/index")
     )
 
 
-def read_records(spark: SparkSession, folder: str, width: int = 2) -> DataFrame:
+def _record(payload: bytes, width: int) -> tuple[int | None, int, bytes]:
+    """Id, number of tokens and token ids (unsigned 32-bit) of a payload."""
+    import numpy as np
+
+    has_id, key = struct.unpack_from("<Bq", payload)
+    ids = np.frombuffer(payload, dtype=f"<u{width}", offset=9)
+    return key if has_id else None, len(ids), ids.astype("<u4").tobytes()
+
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a record folder, read from its files: ``id``,
     ``start`` (tokens of all documents before it), ``n_tokens`` and ``ids``
-    (little-endian unsigned 32-bit).  ``width`` is the bytes of an id."""
+    (little-endian unsigned 32-bit)."""
     index = spark.read.parquet(f"{folder}/index")
-    files = index.groupBy("part", "file").agg(F.sum("n_tokens").alias("n"))
+    files = index.groupBy("part", "file").agg(F.sum("n_tokens").alias("n"), F.first("id_width").alias("width"))
     # One row per file: a short table, even where the files are large.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    starts = files.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), "width")
 
     def run(batches: Iterator) -> Iterator:
-        import numpy as np
         import pyarrow as pa
 
         store, root = _open(folder)
@@ -135,14 +149,13 @@ def read_records(spark: SparkSession, folder: str, width: int = 2) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["id", "start", "n_tokens", "ids"])
 
         for given in batches:
-            for name, start in zip(given.column(0).to_pylist(), given.column(1).to_pylist()):
+            for name, start, width in zip(*(c.to_pylist() for c in given.columns)):
                 rows = []
                 with store.open_input_stream(f"{root}/files/{name}", buffer_size=1 << 20) as stream:
                     for payload in unframe(stream):
-                        has_id, key = struct.unpack_from("<Bq", payload)
-                        ids = np.frombuffer(payload, dtype=f"<u{width}", offset=9)
-                        rows.append((key if has_id else None, start, len(ids), ids.astype("<u4").tobytes()))
-                        start += len(ids)
+                        key, n, ids = _record(payload, width)
+                        rows.append((key, start, n, ids))
+                        start += n
                         if len(rows) == 1000:
                             yield batch(rows)
                             rows = []
@@ -151,3 +164,40 @@ def read_records(spark: SparkSession, folder: str, width: int = 2) -> DataFrame:
 
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return starts.repartition(tasks, "file").mapInArrow(run, "id long, start long, n_tokens long, ids binary")
+
+
+def fetch_records(spark: SparkSession, folder: str, wanted: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The records named by ``wanted``, as ``id``, ``n_tokens`` and ``ids``, and
+    whatever else ``wanted`` says of them in ``wanted``.
+
+    The index tells where each record stands, so only its own bytes are read.  To
+    read a corpus in shuffled order, number the ids at random and take one range
+    of numbers after another.  An id that is repeated is fetched each time; one
+    that isn't in the index gives no row."""
+    index = spark.read.parquet(f"{folder}/index").select("id", "file", "byte_offset", "n_bytes", "id_width")
+    asked = wanted.select(F.col(key).cast("long").alias("id"), F.struct(*[F.col(f"`{c}`") for c in wanted.columns]).alias("wanted"))
+    places = asked.join(index, "id").select("wanted", "file", "byte_offset", "n_bytes", "id_width")
+
+    def run(batches: Iterator) -> Iterator:
+        import io
+
+        import pyarrow as pa
+
+        store, root = _open(folder)
+        for given in batches:
+            if not given.num_rows:
+                continue
+            found, name, file = [], None, None
+            for own, offset, size, width in zip(*(c.to_pylist() for c in given.columns[1:])):
+                if own != name:
+                    if file:
+                        file.close()
+                    name, file = own, store.open_input_file(f"{root}/files/{own}")
+                file.seek(offset)
+                found.append(_record(next(unframe(io.BytesIO(file.read(size)))), width))
+            file.close()
+            columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.binary()))]
+            yield pa.RecordBatch.from_arrays([given.column(0), *columns], ["wanted", "id", "n_tokens", "ids"])
+
+    fields = [StructField("id", LongType()), StructField("n_tokens", LongType()), StructField("ids", BinaryType())]
+    return places.sortWithinPartitions("file", "byte_offset").mapInArrow(run, StructType([places.schema["wanted"], *fields]))

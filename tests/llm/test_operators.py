@@ -287,3 +287,21 @@ def test_main_text_of_a_table_of_pages(spark):
     found = [(r.page.page_id, r.page.text, r.text) for r in html.extract(pages).collect()]
     assert found == [(1, "clash", ""), (2, "clash", ""), (3, "clash", lead), (3, "clash", lead), (4, "clash", " ".join([lead] * 20_000))]
     assert html.extract(pages.limit(0)).count() == 0
+
+
+def test_records_are_fetched_by_id_with_either_width(spark, docs, monkeypatch, tmp_path):
+    tokenizer = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    rows = docs.union(docs.where("doc_id = 3")).union(docs.where("doc_id = 5").withColumn("doc_id", F.lit(None).cast("long")))
+    wanted = spark.createDataFrame([(7, "a"), (3, "b"), (7, "c"), (99, "d"), (None, "e")], "doc_id long, ids string")
+    found = []
+    for n, limit in enumerate((1 << 16, 1)):
+        monkeypatch.setattr(records, "SHORT_IDS", limit)
+        records.write_records(rows, f"{tmp_path}/{n}", tokenizer)
+        whole = {(r.id, r.n_tokens, bytes(r.ids)) for r in records.read_records(spark, f"{tmp_path}/{n}").collect()}
+        some = [(r.wanted.ids, r.id, r.n_tokens, bytes(r.ids)) for r in records.fetch_records(spark, f"{tmp_path}/{n}", wanted).collect()]
+        assert sorted(x[0] for x in some) == ["a", "b", "b", "c"] and {x[1:] for x in some} <= whole
+        assert spark.read.parquet(f"{tmp_path}/{n}/index").first().id_width == (4 if n else 2)
+        found.append((whole, sorted(some)))
+    assert found[0] == found[1] and any(i is None for i, _, _ in found[0][0])
+    records.write_records(docs.limit(0), f"{tmp_path}/none", tokenizer)
+    assert records.read_records(spark, f"{tmp_path}/none").count() == 0
