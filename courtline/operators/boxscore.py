@@ -58,12 +58,14 @@ def _team(team_v: Column, ordered_pl: Column, key: Column) -> Column:
     team_obj = values.as_object(team_v)
     sorted_pl = values.as_object(F.try_element_at(team_obj, F.lit("pl")))
     pl = F.when(sorted_pl.isNotNull(), ordered_pl)
+    score = F.try_element_at(team_obj, F.lit("score"))
     return F.struct(
         key.alias("team_key"),
         team_v.isNotNull().alias("present"),
         F.coalesce(F.map_contains_key(team_obj, "name"), F.lit(False)).alias("has_name"),
         values.as_string(F.try_element_at(team_obj, F.lit("name"))).alias("team"),
         sorted_pl.isNotNull().alias("has_pl"),
+        F.when(values.is_numeric(score), values.as_double(score)).alias("score"),
         values.numeric_stats(team_obj, "tot_s").alias("stats"),
         _players(pl).alias("players"),
     )

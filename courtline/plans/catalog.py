@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import boxscore, calendar, model, play_by_play, rankings, reports, runs, seasons
+from ..operators import audit, boxscore, calendar, model, play_by_play, rankings, ratings, reports, runs, seasons
 from ..sources import exports, landing, tables
 from . import jobs, model_jobs, workspace
 
@@ -238,6 +238,24 @@ def feature_drift(spark: SparkSession, d: str) -> DataFrame:
     return seasons.feature_drift(_dated_rows(spark, d, boxscore.DEFAULT_TEAM_KEYS))
 
 
+def team_ratings(spark: SparkSession, d: str) -> DataFrame:
+    """Every club's rating in each season, from its margins and its opponents' strength."""
+    docs = _docs(spark, d)
+    files = calendar.with_dates(_files(spark, d, team_keys=None), docs, tables.read_table(spark, d, "fixtures"))
+    return ratings.team_ratings(ratings.match_margins(files))
+
+
+def box_score_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Feed totals of every team against its players and its score.
+
+    Files that contradict themselves are stored in a quarantine table."""
+    folder = workspace.run_folder(spark, "audit")
+    audit.box_score_audit(_files(spark, d, team_keys=None)).write.parquet(f"{folder}/audit")
+    checked = spark.read.parquet(f"{folder}/audit")
+    audit.quarantine(checked).write.parquet(f"{folder}/quarantine")
+    return checked
+
+
 def game_flow(spark: SparkSession, d: str) -> DataFrame:
     """Lead changes, largest leads and scoring runs of every match with play-by-play data.
 

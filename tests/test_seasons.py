@@ -211,3 +211,49 @@ def test_freshness_of_restored_and_simultaneous_landings(spark):
     docs = spark.createDataFrame(landed, "source_file string, folder string, landed_at timestamp, body string")
     asked = spark.createDataFrame(list(starts.items()), "run_id string, start_time timestamp")
     assert rounded(runs.data_freshness(asked, docs).collect()) == rounded(freshness(starts, landed))
+
+
+def documents(folder):
+    for name, (landed, body) in brute.current(landings(folder)).items():
+        reason, doc = brute.reason(body)
+        if reason is None:
+            usable = {k: t for k, t in doc["tm"].items() if k == "1" or isinstance(t, dict) and "name" in t and isinstance(t.get("pl"), dict)}
+            yield name, landed, usable
+
+
+def test_box_score_audit(spark, folder):
+    expected = []
+    for name, _, teams in documents(folder):
+        for key, t in teams.items():
+            totals, players = brute.num_stats(t, "tot_s"), [brute.num_stats(p, "s") for p in t["pl"].values()]
+            rows = []
+            for k, total in totals.items():
+                own = [p[k[4:]] for p in players if k[4:] in p]
+                if own and not k.endswith("Percentage"):
+                    rows.append((k[4:], total, sum(own) + (totals.get("tot_sReboundsTeam", 0) if k == "tot_sReboundsTotal" else 0), len(players) - len(own)))
+            if brute.is_num(t.get("score")) and "tot_sPoints" in totals:
+                rows.append(("score", totals["tot_sPoints"], float(t["score"]), 0))
+            for s, total, counted, missing in rows:
+                verdict = "ok" if abs(total - counted) <= 1e-6 else "incomplete" if missing else "conflict"
+                expected.append((name, key, s, total, counted, missing, verdict))
+    assert len({e[-1] for e in expected}) == 3
+    assert rounded(catalog.box_score_audit(spark, folder).collect()) == rounded(expected)
+
+
+def test_team_ratings_solve_their_equations(spark, folder):
+    calendar, games = dates(folder), {}
+    for name, landed, teams in documents(folder):
+        number = next((t for t in re.split("[_.]", name) if re.fullmatch("[0-9]+", t)), None)
+        sides = [(t.get("name"), brute.num_stats(t, "tot_s").get("tot_sPoints")) for t in (teams.get("1", {}), teams.get("2", {}))]
+        if number in calendar and None not in (*sides[0], *sides[1]) and sides[0][0] != sides[1][0]:
+            games[number] = max(games.get(number, (dt.datetime.min,)), (landed, name, sides))
+    results = defaultdict(list)
+    for number, (_, _, ((a, x), (b, y))) in games.items():
+        results[calendar[number][0], a].append((x - y, b))
+        results[calendar[number][0], b].append((y - x, a))
+    found = {(r.season, r.club): r for r in catalog.team_ratings(spark, folder).collect()}
+    assert set(found) == set(results) and len(found) > 20
+    for (season, club), own in results.items():
+        r = found[season, club]
+        assert (r.matches, r.wins) == (len(own), sum(m > 0 for m, _ in own)) and r.avg_margin == pytest.approx(sum(m for m, _ in own) / len(own))
+        assert r.rating == pytest.approx((100 + sum(m + found[season, o].rating for m, o in own)) / (len(own) + 1), abs=1e-6)
