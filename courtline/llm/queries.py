@@ -100,8 +100,8 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Language-model score of every document."""
-    scored = ngrams.score(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    """Language-model score of every document, by phrases that others use too."""
+    scored = ngrams.score(read_table(spark, sf_dir, "documents").select("doc_id", "text"), order=3, min_docs=2)
     return scored.select("doc.doc_id", "n_words", "log_score", "mean_score")
 
 

@@ -9,6 +9,7 @@ import os
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -181,33 +182,33 @@ def test_bpe_equals_tiktoken_and_decodes(docs):
         assert bytes(r.decoded) == (r.text or "").encode()
 
 
-def test_ngram_scores_match_brute_force(docs):
-    texts = {r.doc_id: ["<s>", "<s>", *re.findall(r"[^\x20\x09-\x0D]+", r.text or "")] for r in docs.collect()}
-    counts = {}
-    for t in texts.values():
-        for i in range(2, len(t)):
-            for n in range(3):
-                g = tuple(t[i - n : i + 1])
-                counts[g] = counts.get(g, 0) + 1
-        if len(t) > 2:
-            for g in (("<s>",), ("<s>", "<s>")):
-                counts[g] = counts.get(g, 0) + 1
-    n_all = sum(len(t) - 2 for t in texts.values())
-
-    def score(g):
-        if counts[g] >= ngrams.MIN_COUNT:
-            return counts[g] / counts[g[:2]]
-        if counts[g[1:]] >= ngrams.MIN_COUNT:
-            return ngrams.BACKOFF * counts[g[1:]] / counts[g[1:2]]
-        return ngrams.BACKOFF**2 * counts[g[2:]] / n_all
-
-    scored = ngrams.score(docs).select("doc.doc_id", "n_words", "log_score", "mean_score").collect()
+@pytest.mark.parametrize("order,min_docs", [(1, 1), (2, 2), (3, 1), (3, 2)])
+def test_ngram_scores_match_brute_force(docs, order, min_docs):
+    texts = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", r.text or "") for r in docs.collect()}
+    grams = {d: Counter(tuple(t[i : i + n]) for n in range(1, order + 1) for i in range(len(t) - n + 1)) for d, t in texts.items()}
+    counts, holders = sum(grams.values(), Counter()), Counter(g for own in grams.values() for g in own)
+    n_all = sum(map(len, texts.values()))
+
+    def score(t, i):
+        for n in range(min(order, i + 1), 1, -1):
+            g = tuple(t[i - n + 1 : i + 1])
+            if holders[g] >= min_docs:
+                return ngrams.BACKOFF ** (order - n) * counts[g] / counts[g[:-1]]
+        return ngrams.BACKOFF ** (order - 1) * counts[(t[i],)] / n_all
+
+    scored = ngrams.score(docs, order=order, min_docs=min_docs).select("doc.doc_id", "n_words", "log_score", "mean_score").collect()
     assert sorted(r.doc_id for r in scored) == sorted(texts)
     for r in scored:
         t = texts[r.doc_id]
-        want = sum(math.log(score(tuple(t[i - 2 : i + 1]))) for i in range(2, len(t)))
-        assert r.n_words == len(t) - 2
-        assert r.log_score is r.mean_score is None if len(t) == 2 else abs(r.log_score - want) < 1e-6 * abs(want) + 1e-9
+        want = sum(math.log(score(t, i)) for i in range(len(t)))
+        assert r.n_words == len(t)
+        assert r.log_score is r.mean_score is None if not t else abs(r.log_score - want) < 1e-6 * abs(want) + 1e-9
+
+
+def test_ngram_scores_of_repeated_rows_and_empty_tables(spark, docs):
+    rows = spark.createDataFrame([(None, "a b a"), (None, "a b a"), (None, None), (None, None)], "id long, text string")
+    scored = [(r.doc.id, r.n_words, r.log_score) for r in ngrams.score(rows).collect()]
+    assert len(scored) == 4 and len(set(scored)) == 2 and {n for _, n, _ in scored} == {0, 3}
     assert ngrams.score(docs.limit(0)).count() == 0
 
 
@@ -215,8 +216,9 @@ def test_fluent_text_scores_above_its_words_shuffled(spark):
     fluent = _text(60).split()
     shuffled = random.Random(1).sample(fluent, len(fluent))
     rows = [(i, " ".join(fluent)) for i in range(600)] + [(600, " ".join(shuffled)), (601, " ".join(fluent * 300))]
-    scores = {r.id: r.mean_score for r in ngrams.score(spark.createDataFrame(rows, "id long, text string")).select("doc.id", "mean_score").collect()}
-    assert len(scores) == 602 and scores[0] == scores[599] > -0.5 and scores[600] < scores[0] - 2
+    scored = ngrams.score(spark.createDataFrame(rows, "id long, text string"), min_docs=2).select("doc.id", "mean_score")
+    scores = {r.id: r.mean_score for r in scored.collect()}
+    assert len(scores) == 602 and abs(scores[0] - scores[599]) < 1e-9 and scores[0] > -0.5 and scores[600] < scores[0] - 2
 
 
 def test_near_copies_match_brute_force(spark):
