@@ -12,7 +12,8 @@ Words repeat, so a Python worker runs the query on words it hasn't met before
 (see ``tokens``).
 
 Odd input: null and empty texts have no tokens and decode to no bytes;
-repeated rows are encoded each on its own; an empty table stays empty.
+repeated rows are encoded each on its own; an empty table stays empty; a column
+that has the name of a new one is replaced.
 """
 
 from __future__ import annotations
@@ -181,10 +182,12 @@ def _columns(docs: DataFrame, ranks: str, given: str, steps: list[tuple[str, Cal
                 for _, run in steps:
                     values = run(tables, values)
                     made.append(pa.array(values, pa.binary()))
-                yield pa.RecordBatch.from_arrays([*some.columns, *made], names)
+                yield pa.RecordBatch.from_arrays([*(some.column(i) for i in kept), *made], schema.names)
 
-    place, names = docs.columns.index(given), [*docs.columns, *(name for name, _ in steps)]
-    return docs.mapInArrow(convert, StructType([*docs.schema.fields, *(StructField(name, BinaryType()) for name, _ in steps)]))
+    new = {name.lower() for name, _ in steps}
+    place, kept = docs.columns.index(given), [i for i, name in enumerate(docs.columns) if name.lower() not in new]
+    schema = StructType([*(docs.schema.fields[i] for i in kept), *(StructField(name, BinaryType()) for name, _ in steps)])
+    return docs.mapInArrow(convert, schema)
 
 
 def encode(docs: DataFrame, ranks: str, text: str = "text", ids: str = "ids") -> DataFrame:
