@@ -8,12 +8,16 @@ the original vectors in double precision and merged by a heap per query.  The
 result is exact.
 
 Every block of queries meets every block of candidates once, in a join on the
-candidate block's number.  A tile's result is ``k`` rows a query at most, so
-what is merged at the end is short whatever the blocks hold.
+candidate block's number.  Blocks of candidates are dealt over the tasks once
+and stay there; blocks of queries are sent to them.  A tile's result is ``k``
+rows a query at most, so what is merged at the end is short whatever the blocks
+hold.
 
 Odd input: vectors that are null, zero, or hold null or non-finite numbers, and
 rows without an id, take no part; only vectors of the same length are compared;
-ties go to the smaller id; rows with the query's own id are no candidates.
+ties go to the smaller id; rows with the query's own id are no candidates.  Rows
+that share an id are candidates each on its own; as queries they share one list
+of the ``k`` best pairs, so a candidate can stand in it once for each of them.
 """
 
 from __future__ import annotations
@@ -139,9 +143,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["query_id", "score", "id"])
 
     # Each block of queries is sent to every block of candidates with vectors of its length.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     blocks = candidates.groupBy("size").agg(F.collect_list("block").alias("blocks"))
     sent = queries.join(blocks, F.col("query_size") == F.col("size")).select(F.explode("blocks").alias("block"), "query_ids", "query_vectors")
-    tiles = candidates.join(sent, "block").select("size", "ids", "vectors", "query_ids", "query_vectors")
-    found = tiles.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))).mapInArrow(run, "query_id long, score double, id long")
+    tiles = candidates.repartition(tasks, "block").join(sent.repartition(tasks, "block").hint("shuffle_hash"), "block")
+    found = tiles.select("size", "ids", "vectors", "query_ids", "query_vectors").mapInArrow(run, "query_id long, score double, id long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
