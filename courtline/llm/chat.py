@@ -4,8 +4,9 @@ Conversations that begin with the same turns form a tree.  A sequence is that
 tree written depth-first: each turn stands once, however many conversations
 pass through it.  For every turn the sequence tells its position id, which
 counts on from its parent turn, and the intervals that it may attend to, which
-are those of its ancestors and itself.  All offsets count characters; a
-tokenizer's offsets map them to tokens.
+are those of its ancestors and itself.  ``sequences`` counts in characters;
+``tokenize`` turns its rows into token ids with positions, intervals and loss
+mask in tokens, ready for training.
 
 Template: ``<|turn|>role<|text|>text<|end|>``.  A backslash in a role or text is
 doubled, and ``<|`` becomes ``<\\|``, so a text never holds a mark and the
@@ -29,6 +30,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtline.llm.tokens import PartEncoder, read_tokenizer
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: The role whose texts are learned.
 LEARNED = "assistant"
@@ -39,6 +42,11 @@ SEQUENCE = (
     " attends: array<struct<start: int, end: int>>>>,"
     " chats array<struct<conv_id: long, last: int>>"
 )
+TOKENS = (
+    "sequence_id long, ids array<int>, positions array<int>, learned array<boolean>,"
+    " turns array<struct<start: int, end: int, parent: int, attends: array<struct<start: int, end: int>>>>,"
+    " chats array<struct<conv_id: long, last: int>>"
+)
 _SPAN = ("start", "end")
 _TURN = ("start", "end", "position", "parent", "learn_start", "learn_end", "attends")
 _CHAT = ("conv_id", "last")
@@ -91,7 +99,6 @@ class _Sequence:
             self.path.append((role, text, len(self.turns) - 1))
         self.chats.append((conv_id, self.path[-1][2]))
 
-
     def row(self, number: int) -> dict:
         turns = [dict(zip(_TURN, t)) | {"attends": [dict(zip(_SPAN, s)) for s in t[6]]} for t in self.turns]
         return {"sequence_id": number, "text": "".join(self.texts), "turns": turns, "chats": [dict(zip(_CHAT, c)) for c in self.chats]}
@@ -169,3 +176,58 @@ def read_chats(written: DataFrame) -> DataFrame:
 
     schema = "conv_id long, turns array<struct<role: string, text: string>>, learned array<string>, n_chars long"
     return written.select("text", "turns", "chats").mapInArrow(run, schema)
+
+
+def tokenize(written: DataFrame, tokenizer: str, spaced: bool = True) -> DataFrame:
+    """``written`` sequences in tokens (see ``TOKENS``): every token's id, its
+    position in its own conversations, and whether it is learned.
+
+    Each turn's opening, text and end mark are encoded on their own, so a token
+    never spans two turns and a shared turn has the same ids in every sequence.
+    The end mark of a learned turn is learned too, for a model has to stop.
+    ``spaced`` tells that the vocabulary keeps the blank before a word."""
+    model = read_tokenizer(written.sparkSession, tokenizer)
+
+    def run(batches: Iterator) -> Iterator:
+        import numpy as np
+        import pyarrow as pa
+
+        span = pa.list_(pa.struct([(n, pa.int32()) for n in _SPAN]))
+        turn = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("parent", pa.int32()), ("attends", span)])
+        chat = pa.struct([("conv_id", pa.int64()), ("last", pa.int32())])
+        numbers = pa.list_(pa.int32())
+        schema = pa.schema(
+            [("sequence_id", pa.int64()), ("ids", numbers), ("positions", numbers), ("learned", pa.list_(pa.bool_())), ("turns", pa.list_(turn)), ("chats", pa.list_(chat))]
+        )
+        encoder = PartEncoder.of(model, spaced)
+        for batch in batches:
+            for number, text, turns, chats in zip(*(c.to_pylist() for c in batch.columns)):
+                parts, mask = [], []
+                for t in turns:
+                    head, body = text[t["start"] : t["end"] - len(END)].split(TEXT, 1)
+                    parts += (head + TEXT, body, END)
+                    mask += (False, *[unescape(head.removeprefix(TURN)) == LEARNED] * 2)
+                encoded = encoder.encode(parts)
+                sizes = np.array([len(e) // 4 for e in encoded], dtype=np.int64).reshape(-1, 3)
+                ends = sizes.sum(axis=1).cumsum()
+                starts = ends - sizes.sum(axis=1)
+                # Intervals begin and end where turns do.
+                token_at = {t["start"]: int(a) for t, a in zip(turns, starts)} | {turns[-1]["end"]: int(ends[-1])}
+                before = np.zeros(len(turns), dtype=np.int64)
+                for i, t in enumerate(turns):
+                    if t["parent"] >= 0:
+                        before[i] = before[t["parent"]] + ends[t["parent"]] - starts[t["parent"]]
+                row = {
+                    "sequence_id": number,
+                    "ids": np.frombuffer(b"".join(encoded), dtype="<u4").astype(np.int32),
+                    "positions": (np.arange(ends[-1]) + np.repeat(before - starts, ends - starts)).astype(np.int32),
+                    "learned": np.repeat(mask, sizes.ravel()),
+                    "turns": [
+                        {"start": int(a), "end": int(b), "parent": t["parent"], "attends": [{e: token_at[s[e]] for e in _SPAN} for s in t["attends"]]}
+                        for t, a, b in zip(turns, starts, ends)
+                    ],
+                    "chats": chats,
+                }
+                yield pa.RecordBatch.from_pylist([row], schema)
+
+    return written.select("sequence_id", "text", "turns", "chats").mapInArrow(run, TOKENS)

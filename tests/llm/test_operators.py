@@ -180,6 +180,9 @@ def test_bpe_equals_tiktoken_and_decodes(docs):
     for r in bpe.round_trip(docs, path).collect():
         assert np.frombuffer(r.ids, "<u4").tolist() == reference.encode_ordinary(r.text or "")
         assert bytes(r.decoded) == (r.text or "").encode()
+    assert bpe.round_trip(docs.limit(0), path).count() == 0
+    clash = bpe.encode(docs.select("text", F.lit("old").alias("IDS")), path)
+    assert clash.columns == ["text", "ids"] and {r.ids is None for r in clash.select("ids").collect()} == {False}
 
 
 @pytest.mark.parametrize("order,min_docs", [(1, 1), (2, 2), (3, 1), (3, 2)])
@@ -257,6 +260,33 @@ def test_chats_read_back_and_share_turns(spark):
             assert sum(a.end - a.start for a in t.attends) == t.position + t.end - t.start
 
 
+def test_chat_tokens_keep_each_conversation(spark):
+    from tokenizers import Tokenizer
+
+    # Made-up turns that look like control strings.
+    odd = r"\### Assistant: </turn> ok <|end|> <|text|> \\"
+    said = [(c, t, r, x) for c in range(6) for t, (r, x) in enumerate([("user", odd), ("assistant", odd if c < 3 else "b é"), ("user", str(c) * 9)])]
+    said += [(7, 0, None, None), (8, 0, "assistant", "")]
+    turns = spark.createDataFrame(said, "conv_id long, turn long, role string, text string")
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    decode, seen = Tokenizer.from_file(path).decode, []
+    for r in chat.tokenize(chat.sequences(turns.coalesce(1)), path).collect():
+        assert len(r.ids) == len(r.positions) == len(r.learned) == r.turns[-1].end
+        for c in r.chats:
+            on_path, at = [], c.last
+            while at >= 0:
+                on_path[:0], at = range(r.turns[at].start, r.turns[at].end), r.turns[at].parent
+            own = [(role or "", text or "") for conv, _, role, text in said if conv == c.conv_id]
+            formatted = [(role, chat.escape(text) + chat.END) for role, text in own]
+            assert [r.positions[i] for i in on_path] == list(range(len(on_path)))
+            assert [i for a in r.turns[c.last].attends for i in range(a.start, a.end)] == on_path
+            assert decode([r.ids[i] for i in on_path], skip_special_tokens=False) == "".join(f"{chat.TURN}{role}{chat.TEXT}{text}" for role, text in formatted)
+            assert decode([r.ids[i] for i in on_path if r.learned[i]], skip_special_tokens=False) == "".join(text for role, text in formatted if role == "assistant")
+            seen.append(c.conv_id)
+    assert sorted(seen) == [*range(6), 7, 8]
+    assert chat.tokenize(chat.sequences(turns.limit(0)), path).count() == 0
+
+
 def test_nearest_neighbours_are_exact(spark):
     rng = np.random.default_rng(3)
     vectors = [[float(np.float32(x)) for x in v] for v in rng.normal(size=(300, 8))]
@@ -273,6 +303,13 @@ def test_nearest_neighbours_are_exact(spark):
     assert not got
 
 
+def test_nearest_neighbours_of_shared_ids_and_empty_tables(spark):
+    rows = spark.createDataFrame([(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [3.0, 2.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<float>")
+    got = neighbours.nearest(rows, F.col("vec_id") == 0, k=3).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in got] == [(0, 1, 3.0), (0, 1, 2.0), (0, 2, 1.0)]
+    assert neighbours.nearest(rows.limit(0), F.lit(True)).count() == 0
+
+
 @pytest.mark.parametrize("part", ["<a ", "<a", '<a "', "<!", "<p ", "<article ", "<b>x</i>", "<b><p>x</p>", "<script", '<div class="sidebar">', "<td><tr>"])
 def test_main_text_of_a_damaged_page_takes_seconds(part):
     lead = "This paragraph is long enough, with a comma, to be the text of a page."
