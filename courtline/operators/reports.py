@@ -194,18 +194,22 @@ def generate_reports(
 
 def store_reports(reports: DataFrame, path: str) -> None:
     """Add report texts to the store.  A text takes the place of an earlier
-    one of the same (run_name, request_id); other pairs are untouched."""
+    one of the same (run_name, request_id); other pairs are untouched.
+
+    There are about as many run names as reports, so the name is a column and
+    not a folder: the number of files follows the tasks that write.  Files are
+    sorted, which lets a search for one run skip most of each."""
     (
         reports.select("run_name", "request_id", F.coalesce(F.col("report"), F.lit("")).alias("report"), F.current_timestamp().alias("stored_at"))
+        .sortWithinPartitions("run_name", "request_id")
         .write.mode("append")
-        .partitionBy("run_name")
         .parquet(path)
     )
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """The newest stored text of each (run_name, request_id), unchanged."""
-    stored = spark.read.schema("request_id bigint, report string, stored_at timestamp, run_name string").parquet(path)
+    stored = spark.read.schema("run_name string, request_id bigint, report string, stored_at timestamp").parquet(path)
     return stored.groupBy("run_name", "request_id").agg(F.max_by("report", "stored_at").alias("report"))
 
 

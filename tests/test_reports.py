@@ -77,6 +77,13 @@ def test_stored_reports_read_back_byte_identical(spark, tmp_path):
     assert got[("run_a", 2)] == texts[1][2]
 
 
+def test_the_report_store_has_no_file_for_each_run_name(spark, tmp_path):
+    df = spark.range(0, 500, 1, 2).selectExpr("concat('run_', id) AS run_name", "id AS request_id", "'text' AS report")
+    reports.store_reports(df, str(tmp_path / "reports"))
+    assert len(list((tmp_path / "reports").rglob("*.parquet"))) <= 2
+    assert {r.run_name for r in reports.read_reports(spark, str(tmp_path / "reports")).collect()} == {f"run_{i}" for i in range(500)}
+
+
 def test_top3_and_insights_match_a_plain_ranking(spark):
     # Made-up players: a tie within a file, a tie between files, and a match with two players only.
     players = [
