@@ -70,6 +70,18 @@ def test_tuning_predicts_every_training_row_once_for_each_setting(spark, rows, t
     assert model.load_bundle(spark, models, best.run_id).forest.getNumTrees == found[0].n_estimators
 
 
+def test_training_rows_are_dealt_evenly_to_the_cores(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    uneven = spark.range(0, 8000, 1, 1).union(spark.range(0, 80, 1, 3 * cores)).selectExpr("double(id) AS label", "array(double(id)) AS scaled")
+    uneven = model.with_vector(uneven)
+    sizes = lambda df: df.rdd.glom().map(len).collect()
+    whole, shared = sizes(model.dealt_evenly(uneven, 8080)), sizes(model.dealt_evenly(uneven, 8080, at_once=cores))
+    assert len(whole) == cores and max(whole) - min(whole) <= 4 * cores and sum(whole) == 8080
+    assert shared == [8080]
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 8000 // cores)
+    assert len(sizes(model.dealt_evenly(uneven, 8080))) == 2 * cores
+
+
 def test_review_compares_the_reports_of_two_models(spark, rows, tmp_path):
     args = (str(tmp_path / "models"), str(tmp_path / "history"), "review")
     runs = [jobs.train(spark, rows, str(tmp_path / f"w{i}"), *args, n_trees=5, max_depth=d).run_id for i, d in enumerate((1, 6))]
