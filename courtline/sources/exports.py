@@ -23,8 +23,9 @@ LEAD_COLUMNS = ["source_file", "match_id", "team_key", "row_kind", "row_ord", "t
 TAIL_COLUMNS = ["possessions", "off_efficiency", "player_impact"]
 TEXT_COLUMNS = ("source_file", "match_id", "team_key", "row_kind", "team", "name", "shirt")
 PARTITION_COLUMN = "match"
-#: Rows of one exported file.
-ROWS_PER_FILE = 1_000_000
+#: Rows of one exported file.  One task writes a file, and one reads it, since a
+#: cell may hold line breaks.
+ROWS_PER_FILE = 50_000
 #: What stands for an empty text while CSV is read, to tell it from null.
 EMPTY = "\x00"
 
@@ -144,7 +145,9 @@ def read_match_csv(spark: SparkSession, path: str) -> DataFrame:
     heads = spark.read.option("recursiveFileLookup", True).text(path).where(F.col("value").startswith(f"{LEAD_COLUMNS[0]},{LEAD_COLUMNS[1]},"))
     width = heads.agg(F.max(F.size(F.split("value", ",")))).first()[0] or len(LEAD_COLUMNS)
     lines = _cells(spark, path, width).select(F.col("_metadata.file_path").alias("file"), F.array(*[f"c{i}" for i in range(width)]).alias("cells"))
-    names = lines.where(F.col("cells")[0] == LEAD_COLUMNS[0]).select("file", F.filter("cells", lambda c: c.isNotNull()).alias("names"))
+    folder = run_folder(spark, "import-headers")
+    lines.where(F.col("cells")[0] == LEAD_COLUMNS[0]).select("file", F.filter("cells", lambda c: c.isNotNull()).alias("names")).write.parquet(folder)
+    names = spark.read.parquet(folder)
     found = [r.k for r in names.select(F.explode("names").alias("k")).distinct().collect()]  # the statistic vocabulary
     data = lines.where(F.col("cells")[0] != LEAD_COLUMNS[0]).join(names, "file")
     cell = data.select(F.map_from_arrays("names", F.slice("cells", F.lit(1), F.size("names"))).alias("cell"))
