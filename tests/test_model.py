@@ -86,3 +86,25 @@ def test_r2_edge_cases(spark):
     )
     got = {r.split: r.r2 for r in model.quality(df).collect()}
     assert got == {"a": 1.0, "b": 0.0, "c": None}
+
+
+def test_features_that_never_vary_cost_nothing_and_change_nothing(spark):
+    rows = spark.range(400, numPartitions=1).select(
+        F.array(F.lit(0.0), (F.col("id") % 20).cast("double"), F.lit(3.0), (F.col("id") % 7).cast("double")).alias("raw"),
+        (F.col("id") % 20 * 2 + F.col("id") % 7).cast("double").alias("label"),
+    )
+    scaler = model.fit_scaler(rows, ["tot_sPoints", "sPoints", "sSame", "possessions"])
+    narrow, every = model.forest_rows(rows, scaler), model.with_vector(rows.withColumn("scaled", scaler.apply(F.col("raw"))))
+    bundles = [model.ModelBundle("made_up", model.forest(5, 4).fit(r), scaler) for r in (narrow, every)]
+    assert [b.forest.numFeatures for b in bundles] == [2, 4]
+    importances = [[r.importance for r in b.importances(spark).collect()] for b in bundles]
+    assert importances[0] == pytest.approx(importances[1]) and importances[0][0] == importances[0][2] == 0.0
+    players = rows.select(F.create_map(F.lit("sPoints"), F.col("raw")[1]).alias("stats"), F.col("raw")[3].alias("possessions"), F.lit(None).cast("double").alias("off_efficiency"), F.lit("7").alias("shirt"))
+    both = bundles[1].score(bundles[0].score(players, "narrow"), "every").select("narrow", "every").collect()
+    assert all(r.narrow == r.every for r in both) and len({r.narrow for r in both}) > 10
+
+
+def test_features_keep_their_order(spark):
+    row = spark.createDataFrame([({"sA": 1.0, "sB": None}, 5.0, None, "9")], "stats map<string,double>, possessions double, off_efficiency double, shirt string")
+    features = ["possessions", "sB", "sA", "shirt", "off_efficiency", "sC", "sA"]
+    assert row.select(model.feature_vector(features)).first()[0] == [5.0, 0.0, 1.0, 9.0, 0.0, 0.0, 1.0]
