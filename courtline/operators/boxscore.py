@@ -107,7 +107,7 @@ def parse_documents(files: DataFrame, team_keys: Sequence[str] | None = DEFAULT_
         F.try_parse_json(body).alias("_v"),
         F.from_json(body, FIRST_TEAM_SCHEMA)["tm"]["1"]["pl"].alias("_t1pl"),
         (F.lit(None).cast("map<string,string>") if all_teams is None else all_teams).alias("_otm"),
-        (single & body.rlike(r"\}\s*$")).alias("_closed"),
+        (single & F.rtrim(body, F.lit(" \t\n\r")).endswith("}")).alias("_closed"),
     )
     step2 = step1.select("source_file", *keep, "_closed", values.as_object(F.col("_v")).alias("_top"), "_otm", "_t1pl")
     bad = F.col("_top").isNull() | ~F.col("_closed")
