@@ -94,8 +94,8 @@ def test_features_that_never_vary_cost_nothing_and_change_nothing(spark):
         (F.col("id") % 20 * 2 + F.col("id") % 7).cast("double").alias("label"),
     )
     scaler = model.fit_scaler(rows, ["tot_sPoints", "sPoints", "sSame", "possessions"])
-    narrow, every = model.forest_rows(rows, scaler), model.with_vector(rows.withColumn("scaled", scaler.apply(F.col("raw"))))
-    bundles = [model.ModelBundle("made_up", model.forest(5, 4).fit(r), scaler) for r in (narrow, every)]
+    every = model.with_vector(rows.withColumn("scaled", scaler.apply(F.col("raw"))))
+    bundles = [model.ModelBundle("made_up", model.forest(5, 4).fit(r), scaler) for r in (model.only_varying(every, scaler), every)]
     assert [b.forest.numFeatures for b in bundles] == [2, 4]
     importances = [[r.importance for r in b.importances(spark).collect()] for b in bundles]
     assert importances[0] == pytest.approx(importances[1]) and importances[0][0] == importances[0][2] == 0.0
