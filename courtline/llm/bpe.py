@@ -99,12 +99,14 @@ FROM tokens JOIN vocabulary USING (token) GROUP BY doc
 class BpeTables(PartEncoder):
     """A vocabulary of ranks as DuckDB tables, and its encoder and decoder."""
 
+    max_parts = 250_000  # the tables take memory too
+
     def __init__(self, model: str, spaced: bool) -> None:
         import duckdb
         import pyarrow as pa
         import regex
 
-        self.spaced, self.known = spaced, {}
+        self.spaced, self.known, self.earlier = spaced, {}, {}
         self.words = regex.compile(WORDS).findall
         self.ranks = {base64.b64decode(a): int(b) for a, b in (line.split() for line in model.splitlines() if line)}
         pairs = [
